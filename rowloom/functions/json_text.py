@@ -1,0 +1,144 @@
+"""Typed values from the text of a JSON record, using built-in string functions only.
+
+A *record* is one JSON object in compact form: no white space between tokens, and nested objects
+and arrays emptied to ``{}`` and ``[]``. In that form ``"name":`` can only be the start of a
+top-level field, so reading a field is a substring search. A *value* is text that starts with a
+JSON token; whatever follows the token is ignored.
+
+``from_json`` is not used because it turns numbers and objects into strings, overlooks text after
+the first value and returns parts of invalid objects. ``parse_json`` with a type check per field
+takes about twice as long as these expressions.
+"""
+
+import re
+
+from rowloom.functions.sql import literal
+
+# The tokens of strict JSON (RFC 8259). Quantifiers are possessive, so matching never backtracks
+# and needs no stack for long strings.
+NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+_SPACE = r"[ \t]*+"
+_CHARS = r'[^"\\\x00-\x1f]*+'
+_NAME = f'"{_CHARS}"'
+_STRING = rf'"{_CHARS}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_CHARS})*+"'
+_SCALAR = f"(?:{_STRING}|{NUMBER}|true|false|null)"
+
+
+def _items(item: str, closer: str) -> str:
+    return f"{_SPACE}(?:{item}{_SPACE}(?:,{_SPACE}(?!{closer})|(?={closer})))*+"
+
+
+def _containers(value: str, bracket: str = "{}") -> str:
+    """An array or an object of ``value``, each bracket wrapped in the ``bracket`` template."""
+    member = f"{_STRING}{_SPACE}:{_SPACE}{value}"
+    return "|".join(
+        bracket.format(opener) + _items(item, closer) + bracket.format(closer)
+        for opener, item, closer in ((r"\[", value, r"\]"), (r"\{", member, r"\}"))
+    )
+
+
+def _value(depth: int) -> str:
+    return f"(?:{_SCALAR}|{_containers(_value(depth - 1))})" if depth else _SCALAR
+
+
+_DEPTH = 2
+_COMPACT_LINE = rf"^\{{{_NAME}:{_SCALAR}(?:,{_NAME}:{_SCALAR})*+\}}\z"
+_LOOSE_FIELDS = _items(f"{_NAME}{_SPACE}:{_SPACE}{_value(_DEPTH)}", r"\}")
+_LOOSE_LINE = rf"^{_SPACE}\{{{_LOOSE_FIELDS}\}}{_SPACE}\z"
+_LOOSE_FIELD = (
+    f"{_SPACE}([{{,]){_SPACE}({_NAME}){_SPACE}:{_SPACE}"
+    f"(?:({_SCALAR})|{_containers(_value(_DEPTH - 1), '({})')}){_SPACE}"
+)
+_COMPACT_FIELD = rf"({_STRING}):({_STRING}|\{{\}}|[^,}}]++)"
+_SEARCHABLE_NAME = re.compile(r'(?![,:}])[^"\\\x00-\x1f]+')
+
+
+def compact_record(line: str) -> str:
+    """The record of a line that is one object with shallow values, else null."""
+    compacted = f"regexp_replace({line}, {literal(_LOOSE_FIELD)}, '$1$2:$3$4$5$6$7')"
+    return (
+        f"CASE WHEN {line} RLIKE {literal(_COMPACT_LINE)} THEN {line} "
+        f"WHEN {line} RLIKE {literal(_LOOSE_LINE)} THEN {compacted} END"
+    )
+
+
+def field_names(record: str) -> str:
+    """The names in a record as JSON strings, in order and with repeats."""
+    return f"regexp_extract_all({record}, {literal(_COMPACT_FIELD)}, 1)"
+
+
+def field_values(record: str) -> str:
+    """The values that go with :func:`field_names`."""
+    return f"regexp_extract_all({record}, {literal(_COMPACT_FIELD)}, 2)"
+
+
+def field_value(record: str, name: str) -> str:
+    """The last value of a field. An absent field reads as an object, which no column accepts."""
+    if _SEARCHABLE_NAME.fullmatch(name):
+        marker = literal(f'"{name}":')
+        return f"substring_index({record}, {marker}, -1)"
+    wanted = f"(n, v) -> if({as_string('n')} = {literal(name)}, v, NULL)"
+    found = f"array_compact(zip_with({field_names(record)}, {field_values(record)}, {wanted}))"
+    return f"coalesce(try_element_at({found}, -1), '{{}}')"
+
+
+def _is_number(value: str) -> str:
+    """Numbers are the values that start with a minus or a digit, which sort from - up to :."""
+    return f"({value} >= '-' AND {value} < ':')"
+
+
+def as_bigint(value: str) -> str:
+    """An integer token within 64 bits, else null: ``7.0``, ``1e2`` and ``"7"`` do not count."""
+    digits = f"regexp_extract({value}, '^-?[0-9]++(?![.eE])', 0)"
+    return f"if({_is_number(value)}, try_cast({digits} AS BIGINT), NULL)"
+
+
+def as_double(value: str) -> str:
+    """Any number token, else null."""
+    token = f"substring_index(substring_index({value}, ',', 1), '}}', 1)"
+    return f"if({_is_number(value)}, try_cast({token} AS DOUBLE), NULL)"
+
+
+def as_boolean(value: str) -> str:
+    """The token ``true`` or ``false``, else null."""
+    return f"CASE WHEN startswith({value}, 't') THEN true WHEN startswith({value}, 'f') THEN false END"
+
+
+def as_string(value: str) -> str:
+    """A string token, unescaped, else null."""
+    token = f"regexp_extract({value}, {literal('^' + _STRING)}, 0)"
+    return (
+        f"""CASE WHEN NOT startswith({value}, '"') THEN NULL """
+        rf"WHEN contains({value}, '\\') THEN CAST(parse_json({token}) AS STRING) "
+        f"""ELSE substring_index(substring_index({value}, '"', 2), '"', -1) END"""
+    )
+
+
+def non_scalar_kind(value: str) -> str:
+    """``null``, ``object`` or ``array`` for the values that a flat load drops, else null."""
+    return (
+        f"CASE substr({value}, 1, 1) "
+        "WHEN 'n' THEN 'null' WHEN '{' THEN 'object' WHEN '[' THEN 'array' END"
+    )
+
+
+def as_variant(value: str) -> str:
+    """Any scalar token with its own type, else null."""
+    token = f"regexp_extract({value}, {literal('^' + _SCALAR)}, 0)"
+    return f"if({non_scalar_kind(value)} IS NULL, parse_json({token}), NULL)"
+
+
+_READERS = {
+    "bigint": as_bigint,
+    "double": as_double,
+    "string": as_string,
+    "boolean": as_boolean,
+    "variant": as_variant,
+}
+
+
+def as_type(value: str, column_type: str) -> str:
+    """The value if its token fits the column type, else null."""
+    if column_type not in _READERS:
+        raise ValueError(f"a JSON field is one of {', '.join(_READERS)}, not {column_type}")
+    return _READERS[column_type](value)
