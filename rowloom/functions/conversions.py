@@ -6,10 +6,10 @@ A plain cast is too forgiving for that: it cuts 1.5 to 1 and accepts ``yes``, ``
 
 from pyspark.sql import types as T
 
-from rowloom.functions.json_text import NUMBER
 from rowloom.functions.sql import literal
 
-# The accepted spellings of whole numbers and of times.
+# The accepted spellings of numbers and of times.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _INTEGER = r"-?[0-9]++(?:\.0++)?"
 _FRACTION = r"(?:\.[0-9]{1,6})?"
 _EPOCH_SECONDS = "[0-9]{1,10}" + _FRACTION
@@ -33,7 +33,7 @@ def _text_to_bigint(text: str) -> str:
 
 
 def _text_to_double(text: str) -> str:
-    return f"if({_matches(text, NUMBER)}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    return f"if({_matches(text, _NUMBER)}, {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
 
 
 def _text_to_boolean(text: str) -> str:

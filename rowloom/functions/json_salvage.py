@@ -1,4 +1,4 @@
-"""Recovery of irregular lines: cut off, wrapped in arrays, concatenated or followed by junk.
+"""Recovery of irregular lines: cut off, wrapped in arrays, concatenated, or with stray types.
 
 No built-in function says how far a line was valid, so these lines, and only these, visit Python.
 The module imports nothing from the package and is shipped by value, which spares executors from
@@ -8,6 +8,7 @@ having the package installed.
 import json
 import re
 import sys
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,23 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_RESULT = pa.struct(
-    [("status", pa.string()), ("record", pa.string()), ("objects", pa.list_(pa.string()))]
-)
 _SPACE = re.compile(r"[ \t\r\n]*")
 _LEADING_ZERO = re.compile(r"-?0[0-9]")
 _DEPTH_CHANGE = {"[": 1, ",": 0, "]": -1}
+_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
 
-class _Number(str):
-    """A number kept as written, so that ``7.0`` stays apart from ``7``."""
+def _integer(token: str) -> int | float:
+    """An integer beyond 64 bits is a double, like any other number."""
+    return int(token) if len(token) <= 20 and -(2**63) <= int(token) < 2**63 else float(token)
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def complete_objects(line: str, decoder: json.JSONDecoder) -> tuple[list[dict], bool]:
+def _complete_objects(line: str, decoder: json.JSONDecoder) -> tuple[list[dict], bool]:
     """The outermost objects finished before the first error, and whether there was no error."""
     objects, depth, at, previous = [], 0, 0, ""
     while (at := _SPACE.match(line, at).end()) < len(line):
@@ -54,50 +54,85 @@ def complete_objects(line: str, decoder: json.JSONDecoder) -> tuple[list[dict],
     return objects, depth == 0
 
 
+def _fold(objects: list[dict]) -> dict:
+    """The record of a line: the last scalar of each field."""
+    scalars = (str, int, float)
+    return {name: v for fields in objects for name, v in fields.items() if isinstance(v, scalars)}
+
+
 def _token(value: object) -> str:
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, str):
-        # In a compact record a quote inside a name must not look like the start of another name.
-        return '"' + json.encoder.encode_basestring(value)[1:-1].replace('\\"', "\\u0022") + '"'
-    return {dict: "{}", list: "[]"}.get(type(value)) or json.dumps(value)
+    """A value as JSON, with objects and arrays emptied."""
+    if isinstance(value, float):
+        return repr(value).replace("inf", "1e999")
+    return json.dumps(type(value)() if isinstance(value, (dict, list)) else value)
+
+
+def _object_text(fields: dict) -> str:
+    return "{" + ",".join(f"{_token(name)}:{_token(value)}" for name, value in fields.items()) + "}"
 
 
-def _compact(fields: dict) -> bytes:
-    text = ",".join(f"{_token(name)}:{_token(value)}" for name, value in fields.items())
-    return f"{{{text}}}".encode(errors="replace")
+def _fit(value: object, column_type: str) -> object:
+    match column_type, value:
+        case "variant", _ if value is not None:
+            return _token(value)
+        case _, bool():
+            return value if column_type == "boolean" else None
+        case "string", str():
+            return value.encode(errors="replace")
+        case "bigint", int():
+            return value
+        case "double", int() | float():
+            return float(value)
+    return None
 
 
-def _salvage_line(line: str, decoder: json.JSONDecoder) -> tuple:
-    objects, whole = complete_objects(line, decoder)
-    if whole:
-        status = "blank" if _SPACE.fullmatch(line) else "valid"
-    else:
-        status = "salvaged" if objects else "broken"
-    scalars = {
-        name: value
-        for fields in objects
-        for name, value in fields.items()
-        if isinstance(value, (str, bool))
-    }
-    return status, _compact(scalars), [_compact(fields) for fields in objects]
+def _salvage(line: Column, result: Callable, result_type: pa.DataType) -> Column:
+    """``result(line, objects, whole)`` for every line that is not null, in Arrow batches."""
 
+    def salvage(lines: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=_integer, parse_constant=_refuse)
+        results = [
+            None if text is None else result(text, *_complete_objects(text, decoder))
+            for text in lines.to_pylist()
+        ]
+        return pa.array(results, result_type)
 
-def _salvage_lines(lines: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    results = [None if line is None else _salvage_line(line, decoder) for line in lines.to_pylist()]
-    return pa.array(results, _RESULT)
+    return F.arrow_udf(salvage, from_arrow_type(result_type))(line)
 
 
-def salvage(line: Column) -> Column:
-    """``struct<status, record, objects>`` for a line, and null for null.
+def salvage_fields(line: Column, fields: Mapping[str, str]) -> Column:
+    """A struct of ``status``, ``object_count``, and ``value<i>`` and ``has<i>`` per declared field.
 
-    ``objects`` are the line's completed objects in compact form. ``record`` folds them into one,
-    in which the last scalar of each field wins.
+    ``has<i>`` says whether the record has the field, in any type. A variant comes as JSON text.
     """
-    # The function is pure. Without this flag Spark would copy it, and the parsing ahead of it, into
-    # every filter on a parsed column.
-    return F.arrow_udf(_salvage_lines, from_arrow_type(_RESULT)).asNondeterministic()(line)
+    fields = dict(fields)
+
+    def result(text: str, objects: list[dict], whole: bool) -> tuple:
+        if whole:
+            status = "blank" if _SPACE.fullmatch(text) else "valid"
+        else:
+            status = "salvaged" if objects else "broken"
+        record = _fold(objects)
+        values = (_fit(record.get(name), column_type) for name, column_type in fields.items())
+        return status, len(objects), *values, *(name in record for name in fields)
+
+    types = [_ARROW_TYPES.get(column_type, pa.string()) for column_type in fields.values()]
+    columns = [
+        ("status", pa.string()),
+        ("object_count", pa.int64()),
+        *((f"value{index}", arrow_type) for index, arrow_type in enumerate(types)),
+        *((f"has{index}", pa.bool_()) for index in range(len(fields))),
+    ]
+    return _salvage(line, result, pa.struct(columns))
+
+
+def salvage_objects(line: Column, *, fold: bool) -> Column:
+    """A line's completed objects, or with ``fold`` its one record, as a list of JSON texts."""
+
+    def result(_text: str, objects: list[dict], _whole: bool) -> list[str]:
+        return [_object_text(fields) for fields in ([_fold(objects)] if fold else objects)]
+
+    return _salvage(line, result, pa.list_(pa.string()))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,41 +5,39 @@ at top level or inside arrays, feeds the record. Null, object and array values a
 the remaining values the last one of each field wins.
 
 The operators take a frame with a ``line`` column, keep its other columns, do not shuffle, and
-work on streams as well.
+work on streams as well. They scan the input once: regular lines are parsed in the JVM, and Python
+gets a null in their place.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.functions import json_text
-from rowloom.functions.json_salvage import salvage
+from rowloom.functions import json_lines
+from rowloom.functions.json_salvage import salvage_fields, salvage_objects
 from rowloom.functions.sql import literal, prefixed, quoted, require_distinct
 
 LINE_STATUSES = ("blank", "valid", "salvaged", "broken")
 KEY_STATUSES = ("ok", "bad", "missing")
+VALUE_TYPES = ("long", "double", "string", "boolean")
+_IS_DROPPED = "kind IN ('null', 'object', 'array')"
 
 
 def _carried(lines: DataFrame) -> list[str]:
     return [quoted(name) for name in lines.columns if name != "line"]
 
 
-def read_records(lines: DataFrame) -> DataFrame:
-    """Add ``line_status``, the compact ``record`` and the ``objects`` it was folded from.
+def _line_unless(regular: str) -> Column:
+    return F.expr(f"if({regular}, NULL, make_valid_utf8(coalesce(line, '')))")
 
-    The input is scanned once. Regular lines are handled in the JVM; Python gets a null for them.
-    """
-    return (
-        lines.selectExpr("*", f"{json_text.compact_record('line')} AS _regular")
-        .withColumn("_rest", salvage(F.expr("if(_regular IS NULL, coalesce(line, ''), NULL)")))
-        .selectExpr(
-            "* EXCEPT (_regular, _rest)",
-            "coalesce(_rest.status, 'valid') AS line_status",
-            "coalesce(_rest.record, _regular) AS record",
-            "coalesce(_rest.objects, array(_regular)) AS objects",
-        )
-    )
+
+def _typed_value(index: int, column_type: str) -> str:
+    parsed = json_lines.declared_value(f"_parsed.value{index}", column_type)
+    salvaged = f"_salvaged.value{index}"
+    if column_type == "variant":
+        salvaged = f"parse_json({salvaged})"
+    return f"if(_salvaged IS NULL, {parsed}, {salvaged})"
 
 
 def parse_records(
@@ -50,8 +48,9 @@ def parse_records(
     key: str | None = None,
     ids: Sequence[str] = (),
     strict: bool = False,
+    columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add a typed column ``<namespace>_<field>`` for each declared field.
+    """Add a typed column for each declared field, named ``<namespace>_<field>`` or by ``columns``.
 
     ``fields`` maps case-sensitive field names to ``bigint``, ``double``, ``string``, ``boolean``
     or ``variant``. A missing value, or one of another type, is null. ``line_status`` and
@@ -61,47 +60,55 @@ def parse_records(
     any other scalar, else ``missing``. Further ``ids`` get the same as ``<field>_status``. With
     ``strict`` a bad value in any of them fails the job.
     """
-    checked = {f"{field}_status": field for field in ids} | ({"key_status": key} if key else {})
-    columns = {field: prefixed(namespace, field) for field in fields}
-    values = {field: f"_value{index}" for index, field in enumerate(fields)}
-    typed = {field: json_text.as_type(values[field], fields[field]) for field in fields}
-    notes = {"line_status": "line_status", "object_count": "bigint(size(objects))"}
-    records = read_records(lines).selectExpr(
-        "*", *(f"{json_text.field_value('record', field)} AS {values[field]}" for field in fields)
-    )
-    for status, field in checked.items():
-        if fields.get(field) != "bigint":
-            raise ValueError(f"{field} serves as a key or id and must be a declared bigint field")
-        integer = json_text.as_bigint(values[field])
-        absent = f"{json_text.non_scalar_kind(values[field])} IS NOT NULL"
-        notes[status] = f"if({integer} IS NOT NULL, 'ok', if({absent}, 'missing', 'bad'))"
+    salvaged = salvage_fields(_line_unless(json_lines.is_regular("_parsed")), fields)
+    records = lines.selectExpr("*", f"{json_lines.parse_declared('line', fields)} AS _parsed")
+    # A one-row generator keeps Spark from copying all the parsing into later filters.
+    records = records.withColumn("_salvaged", F.explode_outer(F.array(salvaged)))
+
+    columns = columns or {name: prefixed(namespace, name) for name in fields}
+    typed = {name: _typed_value(index, fields[name]) for index, name in enumerate(fields)}
+    notes = {
+        "line_status": "coalesce(_salvaged.status, 'valid')",
+        "object_count": "coalesce(_salvaged.object_count, 1)",
+    }
+    checked = {f"{name}_status": name for name in ids} | ({"key_status": key} if key else {})
+    for status, name in checked.items():
+        if fields.get(name) != "bigint":
+            raise ValueError(f"{name} serves as a key or id and must be a declared bigint field")
+        index = list(fields).index(name)
+        is_bad = f"_salvaged.has{index} AND _salvaged.value{index} IS NULL"
+        notes[status] = f"if({is_bad}, 'bad', if({typed[name]} IS NULL, 'missing', 'ok'))"
         if strict:
             # The check is in the column and in a filter. Pruning the column would otherwise skip
             # it, and so would the null test that a join pushes ahead of other filters.
-            message = literal(f"{columns[field]} is not a 64-bit integer in: ")
-            failure = f"if({absent}, NULL, raise_error(concat({message}, line)))"
-            typed[field] = f"coalesce({integer}, {failure})"
-            records = records.where(f"{typed[field]} IS NOT NULL OR {absent}")
-    require_distinct([*lines.columns, *notes, *columns.values()])
-    return records.selectExpr(
-        *map(quoted, lines.columns),
-        *(f"{note} AS {quoted(name)}" for name, note in notes.items()),
-        *(f"{typed[field]} AS {quoted(columns[field])}" for field in fields),
-    )
-
-
-def _explode_fields(rows: DataFrame, record: str, keep: list[str]) -> DataFrame:
-    """One row of ``field`` and ``_value`` per name in a compact object, with its last value."""
+            message = literal(f"{columns[name]} is not a 64-bit integer in: ")
+            failure = f"raise_error(concat({message}, line))"
+            typed[name] = f"if({is_bad}, {failure}, {typed[name]})"
+            records = records.where(f"if({is_bad}, {failure} IS NULL, true)")
+    names = [*lines.columns, *notes, *(columns[name] for name in fields)]
+    require_distinct(names)
+    added = [*notes.values(), *typed.values()]
+    aliased = (f"{value} AS _column{index}" for index, value in enumerate(added))
+    return records.selectExpr("* EXCEPT (_parsed, _salvaged)", *aliased).toDF(*names)
+
+
+def _fields(lines: DataFrame, *, fold: bool) -> DataFrame:
+    """A row of ``field``, ``kind`` and variant ``_value`` per field of each record or each object."""
+    keep, marker = _carried(lines), literal(json_lines.END_MARKER)
+    regular = f"try_element_at(_parsed, {marker}) IS NOT NULL"
+    fields = "if(_objects IS NULL, _parsed, CAST(parse_json(_object) AS MAP<STRING, VARIANT>))"
     return (
-        rows.selectExpr(
+        lines.selectExpr("*", f"{json_lines.parse_undeclared('line')} AS _parsed")
+        .withColumn("_objects", salvage_objects(_line_unless(regular), fold=fold))
+        .selectExpr("*", "explode_outer(_objects) AS _object")
+        .selectExpr(
             *keep,
-            f"reverse({json_text.field_names(record)}) AS _names",
-            f"reverse({json_text.field_values(record)}) AS _values",
+            "coalesce(array_size(_objects), 1) AS object_count",
+            f"explode_outer({fields}) AS (field, _value)",
         )
-        .selectExpr("*", "size(array_distinct(_names)) = size(_names) AS _no_repeats")
-        .selectExpr("*", "posexplode(_values) AS (_at, _value)")
-        .where("_no_repeats OR array_position(_names, _names[_at]) = _at + 1")
-        .selectExpr(*keep, f"{json_text.as_string('_names[_at]')} AS field", "_value")
+        .where(f"field != {marker}")
+        .selectExpr("*", "stack(1, schema_of_variant(_value)) AS _type")
+        .selectExpr("*", f"{json_lines.token_kind('_type')} AS kind")
     )
 
 
@@ -111,41 +118,22 @@ def scalar_fields(lines: DataFrame) -> DataFrame:
     ``value_type`` is ``long``, ``double``, ``string`` or ``boolean`` and names the one of the four
     ``*_value`` columns that is filled.
     """
-    keep = _carried(lines)
-    # Fractions are set aside first because a failing cast is slow.
-    whole = f"if(contains(_value, '.'), NULL, {json_text.as_bigint('_value')})"
     return (
-        _explode_fields(read_records(lines), "record", keep)
-        .where(f"{json_text.non_scalar_kind('_value')} IS NULL")
-        .selectExpr("*", f"{whole} AS long_value")
+        _fields(lines, fold=True)
+        .where(f"NOT {_IS_DROPPED}")
         .selectExpr(
-            *keep,
+            *_carried(lines),
             "field",
-            """CASE WHEN long_value IS NOT NULL THEN 'long'
-                    WHEN startswith(_value, '"') THEN 'string'
-                    WHEN _value IN ('true', 'false') THEN 'boolean'
-                    ELSE 'double' END AS value_type""",
-            "long_value",
-            f"if(long_value IS NULL, {json_text.as_double('_value')}, NULL) AS double_value",
-            f"{json_text.as_string('_value')} AS string_value",
-            f"{json_text.as_boolean('_value')} AS boolean_value",
+            "kind AS value_type",
+            *(f"if(kind = '{t}', CAST(_value AS {t}), NULL) AS {t}_value" for t in VALUE_TYPES),
         )
     )
 
 
 def dropped_fields(lines: DataFrame) -> DataFrame:
     """One row of ``field`` and ``kind`` per null, object or array value that a load leaves out."""
-    keep = _carried(lines)
-    objects = (
-        read_records(lines)
-        .selectExpr(*keep, "size(objects) AS object_count", "explode(objects) AS _object")
-        .where("_object LIKE ANY ('%:null%', '%:[]%', '%:{}%')")
-    )
-    return (
-        _explode_fields(objects, "_object", [*keep, "object_count"])
-        .selectExpr("* EXCEPT (_value)", f"{json_text.non_scalar_kind('_value')} AS kind")
-        .where("kind IS NOT NULL")
-    )
+    dropped = _fields(lines, fold=False).where(_IS_DROPPED)
+    return dropped.selectExpr(*_carried(lines), "object_count", "field", "kind")
 
 
 def health_counts(ids: Sequence[str] = ()) -> list[str]:

@@ -95,8 +95,8 @@ def target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda records: materialize(table.of(records, persons.RECORD_ORDER), "persons"),
         [
-            persons.person_records(register.table("pessoa")),
-            persons.change_records(register.table("pessoa_changes")),
+            persons.person_records(register.lines("pessoa")),
+            persons.change_records(register.lines("pessoa_changes")),
         ],
     )
     # Only the persons that a change names can differ.

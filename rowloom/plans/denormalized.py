@@ -46,7 +46,7 @@ def write_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job in append mode: first the older deliveries, then the newest scores."""
     register, target = Register(spark, data_dir), scratch_target(spark, "person-scores")
     older = f"batch_no < {register.newest_delivery('pessoa', 'score1')}"
-    people, scores = register.table("pessoa"), register.table("score1")
+    people, scores = register.lines("pessoa"), register.lines("score1")
     for folder in (
         lay_out(spark, pessoa=people.where(older), score1=scores.where(older)),
         lay_out(spark, pessoa=people, score1=scores.where(f"NOT {older}")),
@@ -59,7 +59,7 @@ def incremental_join_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the older deliveries, refreshed with the newest; ``is_new`` marks what it added."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
     newest = register.newest_delivery("pessoa", "score1")
-    people, scores = register.table("pessoa"), register.table("score1")
+    people, scores = register.lines("pessoa"), register.lines("score1")
     for delivery in (newest - 1, newest):
         refresh_pairs(target, people, scores, delivery)
     return target.read().selectExpr(
@@ -71,8 +71,8 @@ def incremental_join_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_person_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, after all change records have been merged into the stored table."""
     register, target = Register(spark, data_dir), scratch_target(spark, "persons")
-    persons.load_persons(target, register.table("pessoa"))
-    persons.merge_changes(target, register.table("pessoa_changes"))
+    persons.load_persons(target, register.lines("pessoa"))
+    persons.merge_changes(target, register.lines("pessoa_changes"))
     return target.read().selectExpr("pessoa_id", *persons.COLUMNS, "inserted")
 
 
@@ -80,5 +80,5 @@ def payments_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its account, the lender's name and the holder's record."""
     register, target = Register(spark, data_dir), scratch_target(spark, "wide-payments")
     payments, accounts = register.table("payments"), register.table("accounts")
-    widen_payments(target, payments, accounts, register.lender_names(), register.table("pessoa"))
+    widen_payments(target, payments, accounts, register.lender_names(), register.lines("pessoa"))
     return target.read()

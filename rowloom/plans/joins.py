@@ -45,7 +45,7 @@ def merge_right_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [f"pessoa_{field}" for field in fields]
 
     def side(export: str, line_id: str) -> DataFrame:
-        records = parse_records(register.table(export), fields, "pessoa")
+        records = parse_records(register.lines(export), fields, "pessoa")
         return records.selectExpr(f"line_id AS {line_id}", *columns)
 
     persons, changes = side("pessoa", "left_line_id"), side("pessoa_changes", "right_line_id")

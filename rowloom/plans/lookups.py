@@ -19,12 +19,12 @@ _PERSON_IDS = fields_of("pessoa", "city", "birth_city", "occupation")
 
 def load_lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary of city names. Ids with conflicting names are logged and left out."""
-    return load_dictionary(Register(spark, data_dir).table("city"), CITY_NAMES)
+    return load_dictionary(Register(spark, data_dir).lines("city"), CITY_NAMES)
 
 
 def dictionary_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """City ids that are repeated, have conflicting names or have none, for repair at the source."""
-    ids = audit_dictionary(Register(spark, data_dir).table("city"), CITY_NAMES)
+    ids = audit_dictionary(Register(spark, data_dir).lines("city"), CITY_NAMES)
     return ids.where("record_count > 1 OR fault IS NOT NULL").selectExpr(
         "id", "coalesce(fault, 'repeated') AS fault", "record_count"
     )
@@ -50,9 +50,9 @@ def lookup_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     register = Register(spark, data_dir)
     lookups = [CITY_NAMES, OCCUPATION_TITLES, Lookup("city", KEY, "code", ("birth_city",))]
     persons = apply_lookups(
-        parse_records(register.table("pessoa"), _PERSON_IDS, "pessoa"),
+        parse_records(register.lines("pessoa"), _PERSON_IDS, "pessoa"),
         lookups,
-        lambda lookup: build_dictionary(register.table(lookup.table), lookup),
+        lambda lookup: build_dictionary(register.lines(lookup.table), lookup),
         namespace="pessoa",
         key=KEY,
     )
@@ -62,7 +62,7 @@ def lookup_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_large_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holder and guarantor of each account by name, from a dictionary as large as the persons."""
     register = Register(spark, data_dir)
-    names = build_dictionary(register.table("pessoa"), Lookup("pessoa", KEY, "nome"))
+    names = build_dictionary(register.lines("pessoa"), Lookup("pessoa", KEY, "nome"))
     accounts = register.table("accounts").selectExpr(
         "account_id", "person_id AS holder", "guarantor_id AS guarantor"
     )
@@ -72,5 +72,5 @@ def lookup_large_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """City and occupation ids that persons use but that have no label, and why."""
     register = Register(spark, data_dir)
-    persons = parse_records(register.table("pessoa"), _PERSON_IDS)
-    return lookup_misses(persons, [CITY_NAMES, OCCUPATION_TITLES], register.table)
+    persons = parse_records(register.lines("pessoa"), _PERSON_IDS)
+    return lookup_misses(persons, [CITY_NAMES, OCCUPATION_TITLES], register.lines)

@@ -38,7 +38,7 @@ def score_summary_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(score1) AS outside_count",
         "sum(double(score1)) AS outside_sum",
     )
-    states = build_dictionary(register.table("city"), Lookup("city", KEY, "state"))
+    states = build_dictionary(register.lines("city"), Lookup("city", KEY, "state"))
     placed = attach(attach(persons, KEY, scores), "city_id", states.toDF("city_id", "state"), "left")
     figures = (
         "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END AS grain",
@@ -73,7 +73,7 @@ def score_band_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the outside score for each scoring model, from a mergeable sketch."""
-    lines = Register(spark, data_dir).table("score1")
+    lines = Register(spark, data_dir).lines("score1")
     scores = parse_records(lines, fields_of("score1", "model", "score1")).where("model IS NOT NULL")
     estimates = percentiles(scores, "model", "score1", PERCENTILES)
     return estimates.selectExpr("model", "pct", "value_count", "estimate AS score_estimate")

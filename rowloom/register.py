@@ -11,7 +11,7 @@ from rowloom.operators.records import parse_records
 from rowloom.session import side_by_side
 from rowloom.sources.exports import write_lines
 from rowloom.sources.scratch import scratch_path
-from rowloom.sources.tables import read_table, stream_table
+from rowloom.sources.tables import parsing_tasks, read_table, stream_table
 
 KEY = "id"
 
@@ -113,24 +113,31 @@ class Register:
         """A table as a stream of the files it has and will get."""
         return stream_table(self.spark, self.folder, name, TABLE_SCHEMAS[name])
 
+    def lines(self, export: str, *, streaming: bool = False) -> DataFrame:
+        """An export's lines, in enough partitions to parse them on all cores."""
+        stored = self.table(export)
+        lines, tasks = self.stream(export) if streaming else stored, parsing_tasks(stored)
+        return lines.repartition(tasks, "line_id") if tasks else lines
+
     def records(self, export: str, *names: str, namespace: str | None = None) -> DataFrame:
         """The records of an export that have a usable key, with the named fields."""
-        return keyed_records(self.table(export), export, *names, namespace=namespace)
+        return keyed_records(self.lines(export), export, *names, namespace=namespace)
 
     def lines_of(self, *exports: str) -> DataFrame:
         """The lines of several exports together, each with its ``source_table``."""
         tagged = (
-            self.table(name).selectExpr(f"{literal(name)} AS source_table", "*") for name in exports
+            self.lines(name).selectExpr(f"{literal(name)} AS source_table", "*") for name in exports
         )
         return reduce(DataFrame.union, tagged)
 
     def newest_delivery(self, *exports: str) -> int:
         """The greatest ``batch_no`` in some exports; 0 if they are empty."""
-        return self.lines_of(*exports).selectExpr("coalesce(max(batch_no), 0)").first()[0]
+        lines = reduce(DataFrame.union, map(self.table, exports))
+        return lines.selectExpr("coalesce(max(batch_no), 0)").first()[0]
 
     def lay_out(self, *exports: str) -> str:
         """A folder with the whole of some exports as JSON-lines files."""
-        return lay_out(self.spark, **{name: self.table(name) for name in exports})
+        return lay_out(self.spark, **{name: self.lines(name) for name in exports})
 
     def lender_names(self) -> DataFrame:
         """The lenders as a dictionary."""

@@ -6,6 +6,8 @@ from rowloom.functions.schemas import Schema
 
 # A backlog is worked off in micro-batches of this much input per core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_SMALLEST_SPLIT = 4 * 2**20
+_BYTES_WORTH_A_TASK = 256 * 2**10
 
 
 def read_table(spark: SparkSession, folder: str, table: str, schema: Schema) -> DataFrame:
@@ -19,3 +21,14 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema: Schema) -
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A stream accepts a single file only through a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
+
+
+def parsing_tasks(table: DataFrame) -> int | None:
+    """Over how many tasks to spread a table that is too small for Spark to split; else ``None``.
+
+    Spark gives a task at least 4 MB of a file, which for compressed JSON is seconds of parsing
+    while the other cores idle. Any table with enough splits for half of the cores is left alone.
+    """
+    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(size // _BYTES_WORTH_A_TASK, table.sparkSession.sparkContext.defaultParallelism)
+    return tasks if tasks > 2 * (size // _SMALLEST_SPLIT + 1) else None

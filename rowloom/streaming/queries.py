@@ -16,23 +16,23 @@ from rowloom.streaming import jobs
 def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed person records, loaded as they arrive and labelled with their city."""
     register, target = Register(spark, data_dir), scratch_target(spark, "persons")
-    city_names = load_dictionary(register.table("city"), CITY_NAMES)
+    city_names = load_dictionary(register.lines("city"), CITY_NAMES)
     quarantine = scratch_target(spark, "quarantine")
-    jobs.ingest_persons(register.stream("pessoa"), city_names, target, quarantine).awaitTermination()
+    jobs.ingest_persons(register.lines("pessoa", streaming=True), city_names, target, quarantine).awaitTermination()
     return target.read()
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of blank, malformed and badly keyed score lines per delivery."""
     target = scratch_target(spark, "line-health")
-    jobs.count_line_health(Register(spark, data_dir).stream("score1"), target).awaitTermination()
+    jobs.count_line_health(Register(spark, data_dir).lines("score1", streaming=True), target).awaitTermination()
     return target.read()
 
 
 def stream_denormalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs, appended as scores arrive for persons who are already known."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
-    scores, persons = register.stream("score1"), register.table("pessoa")
+    scores, persons = register.lines("score1", streaming=True), register.lines("pessoa")
     jobs.join_arriving_scores(scores, persons, target).awaitTermination()
     return target.read().drop("pessoa_batch_no", "score1_batch_no")
 
@@ -40,7 +40,7 @@ def stream_denormalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs of two streams, with the deliveries that a score had to wait."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
-    persons, scores = register.stream("pessoa"), register.stream("score1")
+    persons, scores = register.lines("pessoa", streaming=True), register.lines("score1", streaming=True)
     jobs.join_both_streams(persons, scores, target).awaitTermination()
     return target.read().selectExpr(
         "* EXCEPT (pessoa_batch_no, score1_batch_no)",
@@ -51,7 +51,7 @@ def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current persons under a stream of changes that may be late, repeated or out of order."""
     register, target = Register(spark, data_dir), scratch_target(spark, "persons")
-    changes, persons = register.stream("pessoa_changes"), register.table("pessoa")
+    changes, persons = register.lines("pessoa_changes", streaming=True), register.lines("pessoa")
     jobs.follow_changes(changes, persons, target).awaitTermination()
     return target.read().selectExpr("pessoa_id", *COLUMNS, "change_count", "last_changed_at")
 
@@ -59,7 +59,7 @@ def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and range of the distinct scores of each UTC day and model."""
     target = scratch_target(spark, "daily-scores")
-    jobs.total_daily_scores(Register(spark, data_dir).stream("score1"), target).awaitTermination()
+    jobs.total_daily_scores(Register(spark, data_dir).lines("score1", streaming=True), target).awaitTermination()
     return target.read()
 
 
