@@ -27,9 +27,9 @@ def splittable(key: str) -> str:
     """An integer join key for a side that was just aggregated by that key.
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. Adding zero keeps Spark from reusing the aggregate's partitioning, so that they do.
+    shuffle. This no-op keeps Spark from reusing the aggregate's partitioning, so that they do.
     """
-    return f"({key} + 0)"
+    return f"({key} | 0)"
 
 
 def number_in_task(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

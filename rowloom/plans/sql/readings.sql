@@ -15,7 +15,7 @@ readings AS (
                 THEN try_cast(t AS DOUBLE) END AS double_value,
            CASE lower(t) WHEN 'true' THEN true WHEN 'false' THEN false END AS boolean_value,
            CASE WHEN t ~ '\d{1,10}(\.\d{1,6})?'
-                THEN make_timestamp((t::DECIMAL(30, 6) * 1000000)::BIGINT)
+                THEN make_timestamp((try_cast(t AS DECIMAL(16, 6))::DECIMAL(30, 6) * 1000000)::BIGINT)
                 WHEN iso.day >= '0001' AND zone_minutes <= 18 * 60
                 THEN try_cast(iso.day || ' ' || iso.time AS TIMESTAMP)
                      - to_minutes(if(iso.sign = '-', -zone_minutes, zone_minutes))

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from rowloom.session import build_session
+from rowloom.sources.targets import Target
+from tests.registers import awkward_tables, write_register
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def target(spark, tmp_path) -> Target:
+    return Target(spark, tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def awkward_register(spark, tmp_path_factory) -> Path:
+    return write_register(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_register(spark, tmp_path_factory) -> Path:
+    return write_register(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def sample_register(data_root) -> Path:
+    return data_root / "sf0.01"

@@ -11,6 +11,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rowloom.functions.schemas import as_struct
 from rowloom.register import TABLE_SCHEMAS
+from rowloom.sources.targets import Target
+
+# Make small inputs take the plans of large ones.
+SHUFFLED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+SKEW_SENSITIVE = SHUFFLED | {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+class Crash(Exception):
+    pass
+
+
+class CrashingTarget(Target):
+    """Dies with its data written: just before the commit, or with ``late`` just after it."""
+
+    def __init__(self, target: Target, late: bool = False):
+        super().__init__(target.spark, target.path)
+        self._late = late
+
+    def _commit(self, *arguments, **changes):
+        if self._late:
+            super()._commit(*arguments, **changes)
+        raise Crash
 
 
 def arrow_table(rows, schema) -> pa.Table:
@@ -41,6 +71,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_partition(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = bag(rows.selectExpr("spark_partition_id()"))
+    return max(sizes.values()) / sizes.total()
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a register folder."""
     with duckdb.connect() as connection:
