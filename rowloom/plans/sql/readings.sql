@@ -10,11 +10,11 @@ readings AS (
               UNION ALL SELECT unnest(flatten([[d.amount, d.settled] FOR d IN debts])) FROM dossiers)
     )
     SELECT text,
-           CASE WHEN t ~ '-?\d+(\.0+)?' THEN try_cast(split_part(t, '.', 1) AS BIGINT) END AS long_value,
-           CASE WHEN t ~ '-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?' AND isfinite(try_cast(t AS DOUBLE))
+           CASE WHEN regexp_full_match(t, '-?\d+(\.0+)?') THEN try_cast(split_part(t, '.', 1) AS BIGINT) END AS long_value,
+           CASE WHEN regexp_full_match(t, '-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?') AND isfinite(try_cast(t AS DOUBLE))
                 THEN try_cast(t AS DOUBLE) END AS double_value,
            CASE lower(t) WHEN 'true' THEN true WHEN 'false' THEN false END AS boolean_value,
-           CASE WHEN t ~ '\d{1,10}(\.\d{1,6})?'
+           CASE WHEN regexp_full_match(t, '\d{1,10}(\.\d{1,6})?')
                 THEN make_timestamp((try_cast(t AS DECIMAL(16, 6))::DECIMAL(30, 6) * 1000000)::BIGINT)
                 WHEN iso.day >= '0001' AND zone_minutes <= 18 * 60
                 THEN try_cast(iso.day || ' ' || iso.time AS TIMESTAMP)

@@ -95,7 +95,7 @@ def test_persons_with_identical_name_and_document_are_matched(spark, sample_regi
     canonical = {row.pessoa_id: row.canonical_id for row in rows}
     twins = with_views("""
         SELECT list(DISTINCT id) AS ids FROM pessoa_records
-        WHERE id IS NOT NULL AND nome ~ '.*[a-z].*' AND doc ~ '.*[1-9].*'
+        WHERE id IS NOT NULL AND regexp_matches(nome, '[a-z]') AND regexp_matches(doc, '[1-9]')
         GROUP BY nome, doc HAVING len(ids) > 1""")
     groups = run_sql(sample_register, twins)["ids"].to_pylist()
     assert groups and len(canonical) == len(rows)
