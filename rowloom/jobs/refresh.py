@@ -6,6 +6,7 @@ from rowloom.operators.columns import with_namespace
 from rowloom.operators.joins import inner_join, join_increment
 from rowloom.register import keyed_records
 from rowloom.session import side_by_side
+from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
 
 TRACED_PAIRS = """pessoa_line_id BIGINT, score1_line_id BIGINT, pessoa_id BIGINT,
@@ -13,7 +14,6 @@ TRACED_PAIRS = """pessoa_line_id BIGINT, score1_line_id BIGINT, pessoa_id BIGINT
     pessoa_batch_no INT, score1_batch_no INT"""
 
 _PAIR_FIELDS = {"pessoa": ("nome", "doc", "score"), "score1": ("score1",)}
-_WRITER = "deliveries"
 
 
 def traced_records(lines: DataFrame, export: str) -> DataFrame:
@@ -21,35 +21,46 @@ def traced_records(lines: DataFrame, export: str) -> DataFrame:
     return with_namespace(keyed_records(lines, export, *_PAIR_FIELDS[export]), export)
 
 
-def _parsed_history(target: Target, export: str, lines: DataFrame, load: Load) -> DataFrame:
-    """The records of all deliveries so far. Each line is parsed once and then kept as a record."""
+def _remember(target: Target, export: str, lines: DataFrame, load: Load) -> DataFrame:
+    """Store the records of the lines not seen yet, and return the records of all loads so far."""
     history = Target(target.spark, f"{target.path}/records/{export}")
-    stored = history.last_load(_WRITER)
-    fresh = lines.where(f"batch_no <= {load.number}")
+    stored = history.last_load(load.writer)
+    unseen = lines.where(f"load_no <= {load.number}")
     if stored is not None:
-        fresh = fresh.where(f"batch_no > {stored}")
-    history.write(traced_records(fresh, export), overwrite=False, load=load)
-    return history.read().where(f"{export}_batch_no <= {load.number}")
+        unseen = unseen.where(f"load_no > {stored}")
+    history.write(traced_records(unseen, export), overwrite=False, load=load)
+    return history.read().where(f"{export}_load_no <= {load.number}")
 
 
-def refresh_pairs(target: Target, persons: DataFrame, scores: DataFrame, delivery: int) -> None:
-    """Add the pairs that the deliveries up to ``delivery`` have brought since the last refresh.
+def add_pairs(target: Target, persons: DataFrame, scores: DataFrame, load: Load) -> None:
+    """Add the pairs that lines with a ``load_no`` up to that of ``load`` have newly brought.
 
-    ``persons`` and ``scores`` are lines with a ``line_id`` and a ``batch_no``, and need only hold the
-    new deliveries. Stored pairs are neither read nor rewritten. Repeating a refresh, whether it
+    Each line is parsed once. Its record is kept in a narrow table inside the target, where it waits
+    for later partners. Stored pairs are neither read nor rewritten. Repeating a load, whether it
     finished or not, adds no row twice.
     """
-    load, done = Load(_WRITER, delivery), target.last_load(_WRITER)
-    if done is not None and delivery <= done:
+    done = target.last_load(load.writer)
+    if done is not None and load.number <= done:
         return
-    lines = {"pessoa": persons, "score1": scores}
-    sides = side_by_side(target.spark, lambda e: _parsed_history(target, e, lines[e], load), lines)
-    if done is None:
-        pairs = inner_join(*sides, "pessoa_id", "score1_id")
-    else:
-        old_and_new = (
-            (side.where(f"{export}_batch_no <= {done}"), side.where(f"{export}_batch_no > {done}"))
-            for export, side in zip(lines, sides)
-        )
-        pairs = join_increment(*old_and_new, "pessoa_id", "score1_id")
-    target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+    spark, lines = target.spark, {"pessoa": persons, "score1": scores}
+    records = side_by_side(spark, lambda name: _remember(target, name, lines[name], load), lines)
+    sides = dict(zip(lines, records))
+
+    def old_and_new(export: str) -> tuple[DataFrame, DataFrame]:
+        is_new = f"{export}_load_no > {done}"
+        # Stored apart, the new records have a known size and can be broadcast if they are few.
+        return sides[export].where(f"NOT {is_new}"), materialize(sides[export].where(is_new), export)
+
+    with scratch_scope(spark):
+        if done is None:
+            pairs = inner_join(*sides.values(), "pessoa_id", "score1_id")
+        else:
+            parts = side_by_side(spark, old_and_new, sides)
+            pairs = join_increment(*parts, "pessoa_id", "score1_id")
+        target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+
+
+def refresh_pairs(target: Target, persons: DataFrame, scores: DataFrame, delivery: int) -> None:
+    """Bring the pairs up to a delivery. The lines need only cover the deliveries since the last."""
+    numbered = (lines.selectExpr("*", "batch_no AS load_no") for lines in (persons, scores))
+    add_pairs(target, *numbered, Load("deliveries", delivery))

@@ -6,12 +6,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+_SKETCH_MERGE_TASKS = 512
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` with both given as SQL expressions."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+def partial_sketches(rows: DataFrame, keys: Sequence[str], *sketches: str) -> DataFrame:
+    """Like :func:`aggregate`, but leaving a bounded number of rows per group for the caller to merge.
+
+    In a single step, one task would have to merge a group's sketches from every input split.
+    """
+    lanes = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_MERGE_TASKS} AS _lane")
+    return aggregate(lanes, [*keys, "_lane"], *sketches).drop("_lane")
+
+
 class Meter:
     """Aggregates taken from ``rows`` while they pass to their first action, at no extra scan."""
 

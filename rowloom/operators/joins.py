@@ -80,9 +80,9 @@ def inner_join(
     condition = f"l.{quoted(left_key)} = r.{quoted(right_key)}"
     grids = pairs_per_task and _grids(left, right, left_key, right_key, pairs_per_task)
     if grids:
-        left = on_grid(_with_grid(left, left_key, grids), "left", _row_hash(left))
-        right = on_grid(_with_grid(right, right_key, grids), "right", _row_hash(right))
-        condition += " AND l._cell = r._cell"
+        left = _on_grid(left, left_key, grids, own="_left", other="_right")
+        right = _on_grid(right, right_key, grids, own="_right", other="_left")
+        condition += " AND l._left_shard = r._left_shard AND l._right_shard = r._right_shard"
     return left.alias("l").join(right.alias("r"), F.expr(condition)).selectExpr(*columns)
 
 
@@ -119,41 +119,26 @@ def _grids(
     return F.broadcast(spark.createDataFrame(grids)) if grids.num_rows else None
 
 
-def _with_grid(rows: DataFrame, key: str, grids: DataFrame) -> DataFrame:
-    located = rows.selectExpr("*", "spark_partition_id() AS _origin")
-    sized = located.join(grids, F.expr(f"{quoted(key)} = _heavy_key"), "left")
-    return sized.fillna(1, ["_left_shards", "_right_shards"])
+def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one shard of its own side, and copy it to every shard of the other side.
 
-
-def _row_hash(rows: DataFrame) -> str:
-    """Stays the same when a task is retried, yet parts copies of a row from different splits."""
+    Any left and right row then meet exactly once. The salt stays the same when a task is retried,
+    yet parts copies of a row that come from different input splits.
+    """
     scalars = (
         field.name
         for field in rows.schema
         if isinstance(field.dataType, T.AtomicType) and field.dataType != T.VariantType()
     )
-    return f"xxhash64(_origin, {name_list(scalars)})"
-
-
-def on_grid(
-    rows: DataFrame,
-    side: str,
-    salt: str,
-    left_shards: str | int = "_left_shards",
-    right_shards: str | int = "_right_shards",
-) -> DataFrame:
-    """Add the ``_cell`` column that spreads the pairs of one key over a grid of tasks.
-
-    ``salt`` puts each left row on one line of the grid and each right row in one column, and the
-    row is copied along it. So any left and right row meet in exactly one cell.
-    """
-    if side == "left":
-        first = f"pmod({salt}, {left_shards}) * {right_shards}"
-        cells = f"sequence({first}, {first} + {right_shards} - 1)"
-    else:
-        last = f"{left_shards} * {right_shards} - 1"
-        cells = f"sequence(pmod({salt}, {right_shards}), {last}, {right_shards})"
-    return rows.selectExpr("*", f"explode({cells}) AS _cell")
+    return (
+        rows.selectExpr("*", f"xxhash64(spark_partition_id(), {name_list(scalars)}) AS _salt")
+        .join(grids, F.expr(f"{quoted(key)} = _heavy_key"), "left")
+        .selectExpr(
+            "*",
+            f"pmod(_salt, coalesce({own}_shards, 1)) AS {own}_shard",
+            f"explode(sequence(0, coalesce({other}_shards, 1) - 1)) AS {other}_shard",
+        )
+    )
 
 
 def attach(rows: DataFrame, key: str, facts: DataFrame, how: str = "inner") -> DataFrame:

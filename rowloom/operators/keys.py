@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.sql import labels_where, quoted
-from rowloom.operators.aggregates import aggregate
+from rowloom.operators.aggregates import aggregate, partial_sketches
 from rowloom.operators.joins import key_by, key_counts
 
 
@@ -69,8 +69,13 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     name = quoted(key)
     reported, tracked = round(4 / share), round(20 / share)
-    summary = key_by(rows, key).selectExpr(
-        f"approx_top_k({name}, {reported}, {tracked}) AS top", "count(*) AS keyed_rows"
+    sketch = f"approx_top_k_accumulate({name}, {tracked}) AS sketch"
+    # With a constant group no empty input reaches approx_top_k_combine, which would fail on it.
+    summary = aggregate(
+        partial_sketches(key_by(rows, key), [], sketch, "count(*) AS seen"),
+        ["'all' AS scope"],
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top",
+        "sum(seen) AS keyed_rows",
     )
     return summary.selectExpr(f"inline(top) AS ({name}, row_estimate)", "keyed_rows").where(
         f"row_estimate >= {0.75 * share}D * keyed_rows"

@@ -16,7 +16,13 @@ from rowloom.functions.lists import Chunking, collect_in_order, length_or_zero
 from rowloom.functions.sql import name_list, quoted, require_distinct
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.joins import key_by, require_integer
-from rowloom.operators.skew import HOT_KEY_ROWS, heaviest, number_across_tasks, number_in_task
+from rowloom.operators.skew import (
+    HOT_KEY_ROWS,
+    heaviest,
+    number_across_tasks,
+    number_in_task,
+    splittable,
+)
 from rowloom.session import shuffle_partitions
 from rowloom.sources.scratch import materialize
 
@@ -199,21 +205,24 @@ def extend_chunks(
     another starts. No other stored chunk is in the result.
     """
     key, name = quoted(children.key), quoted(children.name)
-    touched = stored.join(children.rows.select(key).distinct(), children.key, "left_semi")
+    end = f"{chunking.start_of('chunk_no')} + {length_or_zero(name)}"
+    # A full chunk never changes, so its children are left behind before any shuffle.
+    has_room = f"{end} < {chunking.start_of('(chunk_no + 1)')}"
+    ends = stored.selectExpr(key, f"{end} AS _end", f"if({has_room}, {name}, NULL) AS _tail")
+    parents = materialize(children.rows.select(key).distinct(), "parents")
     tails = aggregate(
-        touched,
-        [f"{key} AS _key"],
-        "max(chunk_no) AS _last",
-        f"max_by({name}, chunk_no) AS _tail",
+        ends.join(parents, children.key, "left_semi"),
+        [f"{splittable(key)} AS _key"],
+        "max(_end) AS _filled",
+        "any_value(_tail, true) AS _tail",
     )
-    filled = f"{chunking.start_of('coalesce(_last, 0)')} + {length_or_zero('_tail')}"
-    chunk = chunking.chunk_of(f"{filled} + _position")
+    chunk = chunking.chunk_of("coalesce(_filled, 0) + _position")
     parts = (
         aggregate(
             lane.children.join(lane.parents, "_key", "left").selectExpr(
                 "* EXCEPT (_tail)",
                 f"{chunk} AS chunk_no",
-                f"if(_position = 0 AND {chunk} = _last, _tail, NULL) AS _tail",
+                "if(_position = 0, _tail, NULL) AS _tail",
             ),
             ["_key", "chunk_no"],
             "any_value(_tail, true) AS _old",

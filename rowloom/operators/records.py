@@ -132,7 +132,9 @@ def scalar_fields(lines: DataFrame) -> DataFrame:
 
 def dropped_fields(lines: DataFrame) -> DataFrame:
     """One row of ``field`` and ``kind`` per null, object or array value that a load leaves out."""
-    dropped = _fields(lines, fold=False).where(_IS_DROPPED)
+    # Most lines visibly have no such value and need no parsing.
+    suspects = "contains(line, 'null') OR contains(line, '[') OR locate('{', line, 2) > 0"
+    dropped = _fields(lines.where(suspects), fold=False).where(_IS_DROPPED)
     return dropped.selectExpr(*_carried(lines), "object_count", "field", "kind")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.conversions import finite
@@ -14,6 +14,7 @@ from rowloom.functions.sql import quoted
 # Just enough to keep the weights finite when a rare feature separates the classes.
 _PENALTY = 1e-6
 _MAX_LOG_ODDS = 20
+_QUANTILES = [0.0, 0.02, 0.5, 0.98, 1.0]
 
 
 def _number(column: str) -> str:
@@ -24,22 +25,22 @@ def _constant(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def _features(column: str, profile: Row, row_count: int) -> list[str]:
+def _features(column: str, quantiles: Sequence[float], has_gaps: bool) -> list[str]:
     """A column as its usual range and, where needed, flags and sizes for what lies outside it.
 
     Together they span the plain column under any choice of fill value, but a wild value cannot
     flatten the rest of the column.
     """
-    if not profile.filled:
+    if not quantiles:
         return []
     value = _number(column)
-    least, low, middle, high, greatest = profile.points
+    least, low, middle, high, greatest = quantiles
     spread = high - low or 1.0
     floor, ceiling = max(least, low - spread), min(greatest, high + spread)
     filled = f"coalesce({value}, {_constant(middle)})"
     usual = f"least(greatest({filled}, {_constant(floor)}), {_constant(ceiling)})"
     features = [f"({usual} - {_constant(middle)}) / {_constant(spread)}"] if floor < ceiling else []
-    if profile.filled < row_count:
+    if has_gaps:
         features.append(f"double({value} IS NULL)")
     for beyond, fence, extreme in (("<", floor, least), (">", ceiling, greatest)):
         if extreme != fence:
@@ -56,16 +57,17 @@ def fit_probability(rows: DataFrame, label: str, columns: Sequence[str]) -> str:
     probability lies strictly between 0 and 1 for any values, null and non-finite ones too.
     """
     labelled = rows.where(f"{quoted(label)} IS NOT NULL")
-    total, positives, *profiles = labelled.selectExpr(
-        "count(*)",
-        f"count_if({quoted(label)})",
-        *(
-            f"struct(count({value}) AS filled, "
-            f"percentile_approx({value}, array(0, 0.02, 0.5, 0.98, 1), 1000) AS points)"
-            for value in map(_number, columns)
-        ),
+    numbers = labelled.selectExpr(*(f"{_number(c)} AS x{index}" for index, c in enumerate(columns)))
+    spreads = numbers.approxQuantile(numbers.columns, _QUANTILES, 0.005)
+    counts = (f"count({_number(column)})" for column in columns)
+    total, positives, *filled = labelled.selectExpr(
+        "count(*)", f"count_if({quoted(label)})", *counts
     ).first()
-    features = [f for pair in zip(columns, profiles) for f in _features(*pair, total)]
+    features = [
+        feature
+        for column, quantiles, count in zip(columns, spreads, filled)
+        for feature in _features(column, quantiles, has_gaps=count < total)
+    ]
     if features and 0 < positives < total:
         vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
         examples = labelled.select(F.expr(f"double({quoted(label)}) AS label"), vector)

@@ -24,10 +24,10 @@ def heaviest(counts: DataFrame, weight: str, above: int) -> DataFrame:
 
 
 def splittable(key: str) -> str:
-    """An integer join key for a side that was just aggregated by that key.
+    """An integer key for an aggregate that comes just before or after a join on that key.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a
-    shuffle. This no-op keeps Spark from reusing the aggregate's partitioning, so that they do.
+    Adaptive execution splits a hot join partition only if the join shares its shuffles with no
+    other step. This no-op keeps Spark from seeing that the two could share one.
     """
     return f"({key} | 0)"
 

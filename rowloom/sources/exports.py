@@ -1,7 +1,15 @@
-"""JSON-lines exports: table ``t`` of a folder is the file, or folder of files, ``t.json``."""
+"""JSON-lines exports: table ``t`` of a folder is the file, or folder of files, ``t.json``.
+
+An export written by this library has a subfolder per edition instead. ``_editions`` lists the
+finished ones and the last of them is the export, so replacing it neither deletes nor risks data.
+"""
+
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowloom.sources.folders import Folder
+
 _ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # One strict JSON object per row: nulls left out, times in UTC to the microsecond.
 _JSON_OPTIONS = {
@@ -19,7 +27,10 @@ def export_path(folder: str, table: str) -> str:
 
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Every ``line`` of an export, blank and broken ones too."""
-    return spark.read.schema("line STRING").text(export_path(folder, table))
+    export = Folder(spark, export_path(folder, table))
+    editions = export.names_in("_editions")
+    path = export.child(export.read_text(f"_editions/{editions[-1]}")) if editions else export.path
+    return spark.read.schema("line STRING").text(path)
 
 
 def write_lines(lines: DataFrame, folder: str, table: str) -> None:
@@ -29,4 +40,6 @@ def write_lines(lines: DataFrame, folder: str, table: str) -> None:
 
 def write_export(rows: DataFrame, folder: str, table: str) -> None:
     """Export rows as JSON lines named by their columns, in place of any earlier export."""
-    rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(export_path(folder, table))
+    export, edition = Folder(rows.sparkSession, export_path(folder, table)), f"edition-{uuid4().hex}"
+    rows.write.options(**_JSON_OPTIONS).json(export.child(edition))
+    export.create_text(f"_editions/{len(export.names_in('_editions')):012d}", edition)

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_DRAFT = ".draft"
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
@@ -26,9 +28,10 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def names_in(self, name: str) -> list[str]:
-        """The entries of a subfolder; none if it is missing."""
+        """The finished entries of a subfolder, in order; none if it is missing."""
         entries = self._files.listStatus(self._entry(name)) if self.has(name) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.endswith(_DRAFT))
 
     def size_of(self, name: str) -> int:
         """The bytes stored under an entry."""
@@ -41,7 +44,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
-        draft = self._entry(f"{name}.{uuid4().hex}.draft")
+        draft = self._entry(f"{name}.{uuid4().hex}{_DRAFT}")
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
         if self.has(name) or not self._files.rename(draft, self._entry(name)):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.sources.folders import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -31,12 +31,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.conf.get("spark.app.id")
-    if application not in _application_folders:
-        folder = Folder(spark, shared_root(spark)).temporary("rowloom")
+    root = shared_root(spark)
+    owner = (spark.conf.get("spark.app.id"), root)
+    if owner not in _application_folders:
+        folder = Folder(spark, root).temporary("rowloom")
         folder.remove_on_exit()
-        _application_folders[application] = folder.path
-    return _application_folders[application]
+        _application_folders[owner] = folder.path
+    return _application_folders[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowloom.functions.schemas import Schema
 
 # A backlog is worked off in micro-batches of this much input per core.
-_BATCH_BYTES_PER_CORE = 128 * 2**20
+_BATCH_BYTES_PER_CORE = 2**30
 _SMALLEST_SPLIT = 4 * 2**20
 _BYTES_WORTH_A_TASK = 256 * 2**10
 

@@ -13,16 +13,16 @@ from rowloom.functions.lists import Chunking
 from rowloom.functions.times import plausible_seconds, utc_date
 from rowloom.jobs.payments import add_to_ledger
 from rowloom.jobs.persons import COLUMNS, RECORD_ORDER, change_records, person_records
-from rowloom.jobs.refresh import TRACED_PAIRS, traced_records
+from rowloom.jobs.refresh import TRACED_PAIRS, add_pairs, traced_records
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.changes import LatestValues
-from rowloom.operators.joins import inner_join, on_grid
+from rowloom.operators.joins import inner_join
 from rowloom.operators.lookups import replace_ids
 from rowloom.operators.records import health_counts, parse_records
 from rowloom.register import KEY, fields_of, keyed_records
 from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
-from rowloom.streaming.runner import start_stream
+from rowloom.streaming.runner import first_arrivals, start_stream
 
 INGESTED_PERSONS = """line_id BIGINT, batch_no INT, pessoa_id BIGINT, pessoa_nome STRING,
     pessoa_doc STRING, pessoa_score BIGINT, pessoa_city STRING"""
@@ -72,43 +72,38 @@ def count_line_health(lines: DataFrame, target: Target, *, every: str | None = N
     return start_stream(counts, target, write, mode="update", every=every)
 
 
-def _append_pairs(pairs: DataFrame, target: Target, **options) -> StreamingQuery:
-    def write(batch: DataFrame, load: Load) -> None:
-        target.write(batch, TRACED_PAIRS, overwrite=False, load=load)
-
-    return start_stream(pairs, target, write, **options)
-
-
 def join_arriving_scores(
     score_lines: DataFrame, person_lines: DataFrame, target: Target, *, every: str | None = None
 ) -> StreamingQuery:
     """Append the pairs of a score stream and a static person export, which is parsed only once."""
     persons = materialize(traced_records(person_lines, "pessoa"), "persons")
-    pairs = inner_join(traced_records(score_lines, "score1"), persons, "score1_id", "pessoa_id")
-    return _append_pairs(pairs, target, every=every)
+
+    def write(batch: DataFrame, load: Load) -> None:
+        pairs = inner_join(persons, batch, "pessoa_id", "score1_id")
+        target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+
+    return start_stream(traced_records(score_lines, "score1"), target, write, every=every)
 
 
 def join_both_streams(
-    person_lines: DataFrame,
-    score_lines: DataFrame,
-    target: Target,
-    *,
-    person_shards: int = 1,
-    score_shards: int = 8,
-    every: str | None = None,
+    person_lines: DataFrame, score_lines: DataFrame, target: Target, *, every: str | None = None
 ) -> StreamingQuery:
     """Append each person-score pair once its second line has arrived, however late that is.
 
-    Adaptive execution does not reach into join state, so the key is salted. One id's scores are
-    spread over ``score_shards`` state partitions, at the price of that many copies of each person,
-    and ``person_shards`` does the reverse. Neither may change when a stream is resumed.
+    Every record has to wait for partners forever. A stream-stream join would keep all of one id's
+    records in a single state partition, so they wait in Parquet instead. A micro-batch then costs
+    a scan of the waiting records, in a join whose hot keys Spark can split.
     """
-    grid = (person_shards, score_shards)
-    persons = on_grid(traced_records(person_lines, "pessoa"), "left", "hash(pessoa_line_id)", *grid)
-    scores = on_grid(traced_records(score_lines, "score1"), "right", "hash(score1_line_id)", *grid)
-    same_cell = F.expr("pessoa_id = score1_id AND p._cell = s._cell")
-    pairs = persons.alias("p").join(scores.alias("s"), same_cell).drop("_cell")
-    return _append_pairs(pairs, target, large_state=True, every=every)
+    lines = person_lines.selectExpr("*", "true AS is_person").unionByName(
+        score_lines.selectExpr("*", "false AS is_person")
+    )
+
+    def write(batch: DataFrame, load: Load) -> None:
+        batch = batch.selectExpr("*", f"{load.number}L AS load_no")
+        sides = (batch.where(test).drop("is_person") for test in ("is_person", "NOT is_person"))
+        add_pairs(target, *sides, load)
+
+    return start_stream(lines, target, write, every=every)
 
 
 def follow_changes(
@@ -135,10 +130,9 @@ def total_daily_scores(
         keyed_records(score_lines, "score1", "model", "scored_at", "score1")
         .where(f"score1 IS NOT NULL AND {plausible_seconds('scored_at')} IS NOT NULL")
         .selectExpr(KEY, "model", "scored_at", "score1")
-        .dropDuplicates()
     )
     days = aggregate(
-        scores,
+        first_arrivals(scores, scores.columns),
         [f"{utc_date('timestamp_seconds(scored_at)')} AS scored_day", "model"],
         "count(*) AS score_count",
         "sum(score1) AS score_sum",
@@ -156,7 +150,7 @@ def pack_payments(
     payments: DataFrame, target: Target, chunking: Chunking = Chunking(), *, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's payments in nested rows of bounded length, storing each payment once."""
-    unseen = payments.where("account_id IS NOT NULL").dropDuplicates(["payment_id"])
+    unseen = first_arrivals(payments.where("account_id IS NOT NULL"), ["payment_id"])
 
     def write(batch: DataFrame, load: Load) -> None:
         # Nesting reads its input more than once, and the state must be updated only once.

@@ -1,7 +1,8 @@
 """Run a stream into a target table, with every micro-batch taking effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,23 @@ LARGE_STATE = {
 }
 
 
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each key, however much later the key comes again.
+
+    Streaming deduplication has no map-side step, so a flood of copies would all reach one task.
+    Repeats within an Arrow batch are therefore dropped ahead of the shuffle.
+    """
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
+
+
 def start_stream(
     rows: DataFrame,
     target: Target,

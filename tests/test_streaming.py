@@ -81,10 +81,7 @@ def test_scores_meet_static_persons(static, run_with_crashes, assert_target_equa
 
 
 def test_records_wait_for_their_partners_across_restarts(run_with_crashes, assert_target_equals):
-    def join(persons, scores, target):
-        return jobs.join_both_streams(persons, scores, target, person_shards=2, score_shards=3)
-
-    run_with_crashes(join, "pessoa", "score1")
+    run_with_crashes(jobs.join_both_streams, "pessoa", "score1")
     assert_target_equals("stream_denormalize_scores")
 
 
