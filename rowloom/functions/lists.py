@@ -37,7 +37,8 @@ class Chunking:
         """A chunk of a list; null if the list has no element in it."""
         start = self.start_of(chunk)
         length = f"{self.limit} + if({chunk} = 0, {self._extra}, 0)"
-        return f"if(size({elements}) > {start}, slice({elements}, int({start}) + 1, {length}), NULL)"
+        part = f"slice({elements}, int({start}) + 1, {length})"
+        return f"if(size({elements}) > {start}, {part}, NULL)"
 
 
 def null_if_empty(elements: str) -> str:

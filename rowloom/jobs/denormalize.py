@@ -28,7 +28,12 @@ NESTED_SCORES = """pessoa_id BIGINT, pessoa_nome STRING, chunk_no BIGINT,
 
 
 def person_scores(
-    spark: SparkSession, folder: str, target: Target, overwrite: bool = True, *, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: Target,
+    overwrite: bool = True,
+    *,
+    strict: bool = False,
 ) -> Report:
     """One row per pair of a person record and a score record with the same id."""
     loader = Loader(spark, folder, strict=strict)
@@ -40,7 +45,12 @@ def person_scores(
 
 
 def labelled_scores(
-    spark: SparkSession, folder: str, target: Target, overwrite: bool = True, *, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: Target,
+    overwrite: bool = True,
+    *,
+    strict: bool = False,
 ) -> Report:
     """The person-score pairs, with names for the person's cities and a title for the occupation."""
     loader = Loader(spark, folder, strict=strict)
@@ -53,7 +63,12 @@ def labelled_scores(
 
 
 def city_scores(
-    spark: SparkSession, folder: str, target: Target, overwrite: bool = True, *, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: Target,
+    overwrite: bool = True,
+    *,
+    strict: bool = False,
 ) -> Report:
     """The person-score pairs, each with every record of the person's city.
 

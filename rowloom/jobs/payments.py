@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowloom.functions.lists import Chunking
 from rowloom.operators.columns import with_namespace
-from rowloom.operators.joins import inner_join, key_by
+from rowloom.operators.joins import inner_join
 from rowloom.operators.lookups import replace_ids
 from rowloom.operators.nesting import Children, cogroup, extend_chunks
 from rowloom.register import keyed_records
@@ -28,7 +28,7 @@ def widen_payments(
     Accounts are completed first, so that payments take part in a single join.
     """
     accounts = with_namespace(accounts.withColumnRenamed("lender_id", "lender"), "accounts")
-    labelled = replace_ids(key_by(accounts, "accounts_person_id"), {"accounts_lender": lender_names})
+    labelled = replace_ids(accounts, {"accounts_lender": lender_names})
     persons = keyed_records(person_lines, "pessoa", "nome", "score", namespace="pessoa")
     held = inner_join(labelled, persons, "accounts_person_id", "pessoa_id")
     payments = with_namespace(payments, "payments")
@@ -37,7 +37,11 @@ def widen_payments(
 
 
 def add_to_ledger(
-    target: Target, payments: DataFrame, chunking: Chunking = Chunking(), *, load: Load | None = None
+    target: Target,
+    payments: DataFrame,
+    chunking: Chunking = Chunking(),
+    *,
+    load: Load | None = None,
 ) -> None:
     """Add payments, in booking order, to the ends of their accounts' lists in a nested table.
 

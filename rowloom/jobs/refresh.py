@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from rowloom.operators.columns import with_namespace
-from rowloom.operators.joins import inner_join, join_increment
+from rowloom.operators.joins import join_increment
 from rowloom.register import keyed_records
 from rowloom.session import side_by_side
-from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
 
 TRACED_PAIRS = """pessoa_line_id BIGINT, score1_line_id BIGINT, pessoa_id BIGINT,
@@ -21,15 +20,23 @@ def traced_records(lines: DataFrame, export: str) -> DataFrame:
     return with_namespace(keyed_records(lines, export, *_PAIR_FIELDS[export]), export)
 
 
-def _remember(target: Target, export: str, lines: DataFrame, load: Load) -> DataFrame:
-    """Store the records of the lines not seen yet, and return the records of all loads so far."""
+def _after(number: int | None, column: str) -> str:
+    return "true" if number is None else f"{column} > {number}"
+
+
+def _old_and_new(
+    target: Target, export: str, lines: DataFrame, load: Load, done: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Store the records of unseen lines; return those up to load ``done`` and those after it."""
     history = Target(target.spark, f"{target.path}/records/{export}")
     stored = history.last_load(load.writer)
-    unseen = lines.where(f"load_no <= {load.number}")
-    if stored is not None:
-        unseen = unseen.where(f"load_no > {stored}")
-    history.write(traced_records(unseen, export), overwrite=False, load=load)
-    return history.read().where(f"{export}_load_no <= {load.number}")
+    unseen = lines.where(f"{_after(stored, 'load_no')} AND load_no <= {load.number}")
+    added = history.write(traced_records(unseen, export), overwrite=False, load=load)
+    records = history.read().where(f"{export}_load_no <= {load.number}")
+    is_new = _after(done, f"{export}_load_no")
+    # Unless a run was cut short, the new records are the files just written. Spark knows their
+    # size, so it can broadcast them if they are few.
+    return records.where(f"NOT {is_new}"), added if stored == done else records.where(is_new)
 
 
 def add_pairs(target: Target, persons: DataFrame, scores: DataFrame, load: Load) -> None:
@@ -42,22 +49,12 @@ def add_pairs(target: Target, persons: DataFrame, scores: DataFrame, load: Load)
     done = target.last_load(load.writer)
     if done is not None and load.number <= done:
         return
-    spark, lines = target.spark, {"pessoa": persons, "score1": scores}
-    records = side_by_side(spark, lambda name: _remember(target, name, lines[name], load), lines)
-    sides = dict(zip(lines, records))
-
-    def old_and_new(export: str) -> tuple[DataFrame, DataFrame]:
-        is_new = f"{export}_load_no > {done}"
-        # Stored apart, the new records have a known size and can be broadcast if they are few.
-        return sides[export].where(f"NOT {is_new}"), materialize(sides[export].where(is_new), export)
-
-    with scratch_scope(spark):
-        if done is None:
-            pairs = inner_join(*sides.values(), "pessoa_id", "score1_id")
-        else:
-            parts = side_by_side(spark, old_and_new, sides)
-            pairs = join_increment(*parts, "pessoa_id", "score1_id")
-        target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+    sides = {"pessoa": persons, "score1": scores}.items()
+    left, right = side_by_side(
+        target.spark, lambda side: _old_and_new(target, *side, load, done), sides
+    )
+    pairs = join_increment(left, right, "pessoa_id", "score1_id")
+    target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
 
 
 def refresh_pairs(target: Target, persons: DataFrame, scores: DataFrame, delivery: int) -> None:

@@ -15,7 +15,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 
 def partial_sketches(rows: DataFrame, keys: Sequence[str], *sketches: str) -> DataFrame:
-    """Like :func:`aggregate`, but leaving a bounded number of rows per group for the caller to merge.
+    """Like :func:`aggregate`, but with a bounded number of rows per group left to merge.
 
     In a single step, one task would have to merge a group's sketches from every input split.
     """

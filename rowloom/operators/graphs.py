@@ -3,6 +3,8 @@
 Every pass is written to scratch space, which keeps plans short and survives lost executors.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,10 @@ def links_by_value(members: DataFrame) -> DataFrame:
     return linked.selectExpr("node AS high", "lowest AS low")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
 def _is_settled(links: DataFrame) -> bool:
     """Whether the links form stars: a node with a smaller neighbour has no other one."""
-    nodes = aggregate(_both_ways(links), ["node"], "min(neighbour) AS low", "max(neighbour) AS high")
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    nodes = aggregate(ends, ["node"], "min(neighbour) AS low", "max(neighbour) AS high")
     return nodes.where("low < node AND low < high").isEmpty()
 
 
@@ -59,9 +58,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``group_id``, its group's smallest id, for each linked node but that smallest.
 
-    ``links`` has the columns ``high`` and ``low``, with ``high > low``. This is the alternating star
-    algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), stated as
-    aggregates and joins so that no task gathers a whole neighbourhood.
+    ``links`` has the columns ``high`` and ``low``, with ``high > low``. This is the alternating
+    star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), stated
+    as aggregates and joins so that no task gathers a whole neighbourhood.
     """
     links = materialize(links.distinct(), "links")
     while not _is_settled(links):
@@ -77,12 +76,31 @@ def group_members(links: DataFrame) -> DataFrame:
     return attach(members, "group_id", sizes).unionByName(leaders)
 
 
+def _first_steps(nodes: DataFrame) -> DataFrame:
+    """Start a walk from each node that has a ``link``.
+
+    An open walk has the node it has ``reached``, and a finished one has its ``root`` instead. Walks
+    end on arrival at a node without a link, so such nodes play no part in later passes.
+    """
+    at_end = "p.link IS NULL"
+    return (
+        nodes.where("link IS NOT NULL")
+        .alias("n")
+        .join(nodes.alias("p"), F.expr("n.link = p.node"), "left")
+        .selectExpr(
+            "n.node",
+            f"if({at_end}, NULL, p.node) AS reached",
+            "if(p.node IS NULL, 0L, 1L) AS depth",
+            f"if({at_end}, coalesce(p.own, n.own), NULL) AS root",
+        )
+    )
+
+
 def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each unfinished walk by the walk already known from the node it has reached."""
-    reached = F.expr("w.reached = k.node")
+    """Continue each open walk by the walk already known from the node it has reached."""
     return (
         walks.alias("w")
-        .join(known.alias("k"), reached, "left")
+        .join(known.alias("k"), F.expr("w.reached = k.node"), "left")
         .selectExpr(
             "w.node",
             "k.reached",
@@ -92,40 +110,38 @@ def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def chain_roots(rows: DataFrame, key: str, previous: str, *carried: str) -> DataFrame:
-    """Follow ``previous`` from every row for as long as it names a row by its unique ``key``.
-
-    ``root`` is a record of the last row's key and ``carried`` columns, ``depth`` the number of
-    links followed, and ``chain_end`` is ``origin``, ``dangling`` or, with the others null, ``loop``.
-    Each pass multiplies the distance covered, and only unfinished walks go into the next.
-    """
-    own = f"struct({name_list([key, *carried])}, {quoted(previous)} IS NULL AS _is_origin)"
-    nodes = rows.selectExpr(f"{quoted(key)} AS node", f"{quoted(previous)} AS link", f"{own} AS own")
-    origins = nodes.where("link IS NULL").selectExpr("node", "link AS reached", "0L AS depth", "own AS root")
-    existing = nodes.selectExpr("node AS reached")
-    walks = (
-        nodes.where("link IS NOT NULL")
-        .join(existing, F.expr("link = reached"), "left")
-        .selectExpr(
-            "node", "reached", "nvl2(reached, 1L, 0L) AS depth", "nvl2(reached, NULL, own) AS root"
-        )
-    )
-    finished, reach = origins, 1
+def _walk_on(walks: DataFrame) -> DataFrame:
+    """Take walks to their roots. Those that are still open in the result never end."""
+    finished, reach = [], 1
     while True:
         meter = Meter(walks, "count(reached) AS open", "max(nvl2(reached, 0, depth)) AS deepest")
         walks = materialize(meter.rows, "walks")
-        finished = finished.union(walks.where("reached IS NULL"))
-        walks = walks.where("reached IS NOT NULL")
+        known = reduce(DataFrame.union, finished, walks)
         # All chains shorter than the reach have ended. Depths have no gaps, so a longer chain
         # exists only if one ended just short of the reach. Otherwise the open walks are loops.
         progress = meter.read()
         if not progress.get("open") or progress["deepest"] < reach - 1:
-            break
-        known = finished.union(walks)
+            return known
+        finished.append(walks.where("reached IS NULL"))
+        walks = walks.where("reached IS NOT NULL")
         for _ in range(_HOPS_PER_PASS):
             walks = _hop(walks, known)
         reach *= _HOPS_PER_PASS + 1
-    return finished.union(walks).select(
+
+
+def chain_roots(rows: DataFrame, key: str, previous: str, *carried: str) -> DataFrame:
+    """Follow ``previous`` from every row for as long as it names a row by its unique ``key``.
+
+    ``root`` is a record of the last row's key and ``carried`` columns, and ``depth`` the number of
+    links followed. ``chain_end`` is ``origin``, ``dangling`` or, with the other two null, ``loop``.
+    Each pass multiplies the distance covered, and only open walks go into the next.
+    """
+    node, link = quoted(key), quoted(previous)
+    own = f"struct({name_list([key, *carried])}, {link} IS NULL AS _is_origin)"
+    nodes = rows.selectExpr(f"{node} AS node", f"{link} AS link", f"{own} AS own")
+    origins = nodes.where("link IS NULL").selectExpr("node", "0L AS depth", "own AS root")
+    walks = _walk_on(_first_steps(nodes)).drop("reached")
+    return walks.union(origins).select(
         F.col("node").alias(key),
         F.col("root").dropFields("_is_origin").alias("root"),
         F.expr("nvl2(root, depth, NULL) AS depth"),

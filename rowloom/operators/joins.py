@@ -78,8 +78,8 @@ def inner_join(
     require_integer(right, right_key)
     columns = _merged_columns(left, right, left_key if left_key == right_key else None)
     condition = f"l.{quoted(left_key)} = r.{quoted(right_key)}"
-    grids = pairs_per_task and _grids(left, right, left_key, right_key, pairs_per_task)
-    if grids:
+    grids = _grids(left, right, left_key, right_key, pairs_per_task) if pairs_per_task else None
+    if grids is not None:
         left = _on_grid(left, left_key, grids, own="_left", other="_right")
         right = _on_grid(right, right_key, grids, own="_right", other="_left")
         condition += " AND l._left_shard = r._left_shard AND l._right_shard = r._right_shard"

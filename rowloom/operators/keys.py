@@ -1,5 +1,6 @@
 """What a join on a key would do, worked out from per-key counts instead of from joined rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,11 @@ def fanout_leaders(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, top: int
 ) -> DataFrame:
     """The ``top`` keys by ``pair_count``, with their ``place`` and the join's ``total_pairs``."""
-    counts = key_counts(left, right, left_key, right_key)
-    shared = counts.selectExpr("*", "left_count * right_count AS pair_count").where("pair_count > 0")
+    shared = (
+        key_counts(left, right, left_key, right_key)
+        .selectExpr("*", "left_count * right_count AS pair_count")
+        .where("pair_count > 0")
+    )
     return (
         shared.orderBy(F.desc("pair_count"), "key")
         .limit(top)
@@ -68,7 +72,7 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     ``row_estimate`` is off by less than a quarter of ``share``; ``keyed_rows`` is exact.
     """
     name = quoted(key)
-    reported, tracked = round(4 / share), round(20 / share)
+    reported, tracked = math.ceil(4 / share), math.ceil(20 / share)
     sketch = f"approx_top_k_accumulate({name}, {tracked}) AS sketch"
     # With a constant group no empty input reaches approx_top_k_combine, which would fail on it.
     summary = aggregate(

@@ -7,6 +7,7 @@ threshold, and otherwise shuffles it and splits the partitions of very common id
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +114,8 @@ def apply_lookups(
         raise ValueError(f"the key {key} cannot be replaced by a label")
     used = dict.fromkeys(chosen.values())
     loaded = dict(zip(used, side_by_side(rows.sparkSession, dictionary_of, used)))
-    return replace_ids(rows, {prefixed(namespace, field): loaded[chosen[field]] for field in chosen})
+    by_column = {prefixed(namespace, field): loaded[lookup] for field, lookup in chosen.items()}
+    return replace_ids(rows, by_column)
 
 
 def lookup_misses(
@@ -129,13 +131,14 @@ def lookup_misses(
     cells = ", ".join(f"{literal(f)}, {numbers[chosen[f]]}, bigint({quoted(f)})" for f in chosen)
     uses = rows.selectExpr(f"stack({len(chosen)}, {cells}) AS (field, lookup, id)")
     used = aggregate(uses.where("id IS NOT NULL"), ["field", "lookup", "id"], "count(*) AS uses")
-    known = None
-    for lookup, number in numbers.items():
-        ids = audit_dictionary(lines_of(lookup.table), lookup)
-        ids = ids.selectExpr(f"{number} AS lookup", "id", "coalesce(fault, 'none') AS fault")
-        known = ids if known is None else known.union(ids)
+    known = (
+        audit_dictionary(lines_of(lookup.table), lookup).selectExpr(
+            f"{number} AS lookup", "id", "coalesce(fault, 'none') AS fault"
+        )
+        for lookup, number in numbers.items()
+    )
     return (
-        used.join(known, ["lookup", "id"], "left")
+        used.join(reduce(DataFrame.union, known), ["lookup", "id"], "left")
         .where("fault IS DISTINCT FROM 'none'")
         .selectExpr(
             "field", "id AS missed_id", "coalesce(fault, 'absent') AS cause", "uses AS record_count"

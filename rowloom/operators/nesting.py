@@ -5,7 +5,7 @@ pass over the keys finds hot parents. All others take a single shuffle, while th
 parents are sorted and collected by many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from rowloom.operators.aggregates import aggregate
 from rowloom.operators.joins import key_by, require_integer
 from rowloom.operators.skew import (
     HOT_KEY_ROWS,
-    heaviest,
+    hot_keys,
     number_across_tasks,
     number_in_task,
     splittable,
@@ -53,16 +53,25 @@ class Children:
 
 @dataclass(frozen=True)
 class _Lane:
-    """Numbered children of either the hot or the other keys, with the parent rows of those keys."""
+    """The numbered children of either the hot keys or all others."""
 
     children: DataFrame
-    parents: DataFrame | None
+    condition: str
     is_hot: bool
 
+    def parents_among(self, parents: DataFrame) -> DataFrame:
+        """The rows with this lane's keys. Hot ones are stored, so Spark sees how few they are."""
+        own = parents.where(self.condition)
+        return materialize(own, "hot-parents") if self.is_hot else own
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), tables)
+
 
 def _stacked(lists: Sequence[Children]) -> DataFrame:
-    """All children in one table: ``_key``, the number of their ``_list``, and ``_child<number>``."""
-    tables = (
+    """All children in one table: ``_key``, the number of the ``_list``, ``_child<number>``."""
+    return _union(
         key_by(children.rows, children.key).selectExpr(
             f"bigint({quoted(children.key)}) AS _key",
             f"{number} AS _list",
@@ -70,45 +79,28 @@ def _stacked(lists: Sequence[Children]) -> DataFrame:
         )
         for number, children in enumerate(lists)
     )
-    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), tables)
 
 
-def _lanes(lists: Sequence[Children], parents: DataFrame | None, hot: dict, size: int) -> list[_Lane]:
-    """Number the children, apart for the ``hot`` keys, which get a task per ``size`` rows."""
+def _lanes(
+    lists: Sequence[Children], hot_rows: int, *parents: tuple[DataFrame, str]
+) -> list[_Lane]:
+    """Number the children of each key. Rows of the ``(table, key)`` parents add to its heat."""
     children, group = _stacked(lists), ["_key", "_list"]
     order = [
         f"_child{number}.{quoted(field)}"
         for number, table in enumerate(lists)
         for field in table.full_order
     ]
+    hot = hot_keys([(children, "_key"), *parents], hot_rows)
     if not hot:
-        return [_Lane(number_in_task(children, group, order), parents, is_hot=False)]
+        return [_Lane(number_in_task(children, group, order), "true", is_hot=False)]
     keys = ", ".join(f"{key}L" for key in hot if key is not None) or "NULL"
     is_hot = f"coalesce(_key IN ({keys}), _key IS NULL)"
-    tasks = min(sum(hot.values()) // size + 1, shuffle_partitions(children.sparkSession))
-    return [
-        _Lane(
-            number_in_task(children.where(f"NOT {is_hot}"), group, order),
-            parents and parents.where(f"NOT {is_hot}"),
-            is_hot=False,
-        ),
-        _Lane(
-            number_across_tasks(children.where(is_hot), group, order, tasks),
-            parents and materialize(parents.where(is_hot), "hot-parents"),
-            is_hot=True,
-        ),
-    ]
-
-
-def _hot_keys(tables: Sequence[tuple[DataFrame, str]], hot_rows: int) -> dict[int | None, int]:
-    """The few keys with over ``hot_rows`` rows in some ``(table, key)`` pairs, and their counts."""
-    keys = (rows.selectExpr(f"try_cast({quoted(key)} AS BIGINT) AS key") for rows, key in tables)
-    counts = aggregate(reduce(DataFrame.union, keys), ["key"], "count(*) AS weight")
-    return dict(heaviest(counts, "weight", hot_rows).collect())
-
-
-def _keys_of(lists: Sequence[Children]) -> list[tuple[DataFrame, str]]:
-    return [(key_by(children.rows, children.key), children.key) for children in lists]
+    is_ordinary = f"NOT {is_hot}"
+    tasks = min(sum(hot.values()) // hot_rows + 1, shuffle_partitions(children.sparkSession))
+    ordinary = number_in_task(children.where(is_ordinary), group, order)
+    spread = number_across_tasks(children.where(is_hot), group, order, tasks)
+    return [_Lane(ordinary, is_ordinary, is_hot=False), _Lane(spread, is_hot, is_hot=True)]
 
 
 def _chunks(numbered: DataFrame, lists: Sequence[Children], chunking: Chunking) -> DataFrame:
@@ -136,9 +128,8 @@ def cogroup(
     group that exceeds a chunk continues on further rows.
     """
     require_distinct([key, "chunk_no", *(children.name for children in lists)])
-    lanes = _lanes(lists, None, _hot_keys(_keys_of(lists), hot_rows), hot_rows)
-    groups = (_chunks(lane.children, lists, chunking) for lane in lanes)
-    return reduce(DataFrame.union, groups).withColumnRenamed("_key", key)
+    groups = (_chunks(lane.children, lists, chunking) for lane in _lanes(lists, hot_rows))
+    return _union(groups).withColumnRenamed("_key", key)
 
 
 def nest(
@@ -157,20 +148,17 @@ def nest(
     require_integer(parents, key)
     names = [children.name for children in lists]
     require_distinct([*parents.columns, "chunk_no", *names])
-    hot = _hot_keys([(parents, key), *_keys_of(lists)], hot_rows)
     keyed = parents.selectExpr("*", f"bigint({quoted(key)}) AS _key")
     parts = []
-    for lane in _lanes(lists, keyed, hot, hot_rows):
-        chunks = _chunks(lane.children, lists, chunking)
+    for lane in _lanes(lists, hot_rows, (parents, key)):
+        own, chunks = lane.parents_among(keyed), _chunks(lane.children, lists, chunking)
         if lane.is_hot:
             # A left join could neither broadcast these parents nor split their chunks.
-            has_children = lane.children.where("_position = 0").select("_key")
-            parts.append(lane.parents.join(chunks, "_key"))
-            parts.append(lane.parents.join(F.broadcast(has_children), "_key", "left_anti"))
+            has_children = F.broadcast(lane.children.where("_position = 0").select("_key"))
+            parts += [own.join(chunks, "_key"), own.join(has_children, "_key", "left_anti")]
         else:
-            parts.append(lane.parents.join(chunks, "_key", "left"))
-    nested = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), parts)
-    return nested.selectExpr(
+            parts.append(own.join(chunks, "_key", "left"))
+    return _union(parts).selectExpr(
         *map(quoted, parents.columns), "coalesce(chunk_no, 0) AS chunk_no", *map(quoted, names)
     )
 
@@ -219,7 +207,7 @@ def extend_chunks(
     chunk = chunking.chunk_of("coalesce(_filled, 0) + _position")
     parts = (
         aggregate(
-            lane.children.join(lane.parents, "_key", "left").selectExpr(
+            lane.children.join(lane.parents_among(tails), "_key", "left").selectExpr(
                 "* EXCEPT (_tail)",
                 f"{chunk} AS chunk_no",
                 "if(_position = 0, _tail, NULL) AS _tail",
@@ -228,8 +216,8 @@ def extend_chunks(
             "any_value(_tail, true) AS _old",
             f"{collect_in_order('_child0', '_position')} AS _new",
         )
-        for lane in _lanes([children], tails, _hot_keys(_keys_of([children]), hot_rows), hot_rows)
+        for lane in _lanes([children], hot_rows)
     )
-    return reduce(DataFrame.union, parts).selectExpr(
+    return _union(parts).selectExpr(
         f"_key AS {key}", "chunk_no", f"coalesce(concat(_old, _new), _new) AS {name}"
     )

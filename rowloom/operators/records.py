@@ -93,7 +93,7 @@ def parse_records(
 
 
 def _fields(lines: DataFrame, *, fold: bool) -> DataFrame:
-    """A row of ``field``, ``kind`` and variant ``_value`` per field of each record or each object."""
+    """``field``, ``kind`` and variant ``_value`` for each field of each record or object."""
     keep, marker = _carried(lines), literal(json_lines.END_MARKER)
     regular = f"try_element_at(_parsed, {marker}) IS NOT NULL"
     fields = "if(_objects IS NULL, _parsed, CAST(parse_json(_object) AS MAP<STRING, VARIANT>))"

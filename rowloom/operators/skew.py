@@ -1,16 +1,18 @@
 """Tools for keys that hold a large share of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.operators.aggregates import aggregate
+from rowloom.functions.sql import quoted
+from rowloom.operators.aggregates import Meter, aggregate
 from rowloom.session import shuffle_partitions
 from rowloom.sources.scratch import materialize
 
 # Up to this many rows, one task sorts a key faster than several could share it.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
 
 
 def heaviest(counts: DataFrame, weight: str, above: int) -> DataFrame:
@@ -23,6 +25,21 @@ def heaviest(counts: DataFrame, weight: str, above: int) -> DataFrame:
     return heavy.orderBy(F.desc(weight)).limit(shuffle_partitions(counts.sparkSession))
 
 
+def hot_keys(tables: Sequence[tuple[DataFrame, str]], min_rows: int) -> dict[int | None, int]:
+    """The keys of some ``(table, key column)`` pairs that would overload a task, with their rows.
+
+    Such a key has over ``min_rows`` rows and would fill over half of an average partition.
+    """
+    keys = (rows.selectExpr(f"bigint({quoted(key)}) AS key") for rows, key in tables)
+    counts = aggregate(reduce(DataFrame.union, keys), ["key"], "count(*) AS weight")
+    meter = Meter(counts, "sum(weight) AS total")
+    heavy = dict(heaviest(meter.rows, "weight", min_rows).collect())
+    if not heavy:
+        return heavy
+    half_partition = meter.read()["total"] / shuffle_partitions(counts.sparkSession) / 2
+    return {key: rows for key, rows in heavy.items() if rows > half_partition}
+
+
 def splittable(key: str) -> str:
     """An integer key for an aggregate that comes just before or after a join on that key.
 

@@ -101,8 +101,9 @@ def target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Only the persons that a change names can differ.
     old = old.join(changes, table.key, "left_semi")
+    new = table.combine(old.union(changes))
     bare = dict(zip(persons.COLUMNS, persons.FIELDS))
-    before, after = (rows.withColumnsRenamed(bare) for rows in (old, table.combine(old.union(changes))))
+    before, after = old.withColumnsRenamed(bare), new.withColumnsRenamed(bare)
     return differences(before, after, table.key, persons.FIELDS).selectExpr(
         "* EXCEPT (old, new)", "old.score AS old_score", "new.score AS new_score"
     )

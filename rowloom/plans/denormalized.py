@@ -6,7 +6,8 @@ from rowloom.jobs import denormalize, persons
 from rowloom.jobs.payments import widen_payments
 from rowloom.jobs.refresh import refresh_pairs
 from rowloom.operators.splitting import flatten
-from rowloom.register import Register, lay_out
+from rowloom.register import Register
+from rowloom.session import side_by_side
 from rowloom.sources.targets import scratch_target
 
 
@@ -46,17 +47,14 @@ def write_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job in append mode: first the older deliveries, then the newest scores."""
     register, target = Register(spark, data_dir), scratch_target(spark, "person-scores")
     older = f"batch_no < {register.newest_delivery('pessoa', 'score1')}"
-    people, scores = register.lines("pessoa"), register.lines("score1")
-    for folder in (
-        lay_out(spark, pessoa=people.where(older), score1=scores.where(older)),
-        lay_out(spark, pessoa=people, score1=scores.where(f"NOT {older}")),
-    ):
+    runs = [{"pessoa": older, "score1": older}, {"pessoa": "true", "score1": f"NOT {older}"}]
+    for folder in side_by_side(spark, lambda deliveries: register.lay_out(**deliveries), runs):
         denormalize.person_scores(spark, folder, target, overwrite=False)
     return target.read()
 
 
 def incremental_join_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of the older deliveries, refreshed with the newest; ``is_new`` marks what it added."""
+    """The pairs of the older deliveries, refreshed with the newest, whose rows are ``is_new``."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
     newest = register.newest_delivery("pessoa", "score1")
     people, scores = register.lines("pessoa"), register.lines("score1")

@@ -1,7 +1,10 @@
 """The register's dictionaries, and ids replaced by their labels."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rowloom.functions.sql import literal
 from rowloom.operators.lookups import (
     Lookup,
     apply_lookups,
@@ -12,7 +15,7 @@ from rowloom.operators.lookups import (
     replace_ids,
 )
 from rowloom.operators.records import parse_records
-from rowloom.register import CITY_NAMES, KEY, OCCUPATION_TITLES, Register, fields_of
+from rowloom.register import CITY_NAMES, KEY, OCCUPATION_TITLES, PERSON_NAMES, Register, fields_of
 
 _PERSON_IDS = fields_of("pessoa", "city", "birth_city", "occupation")
 
@@ -23,11 +26,20 @@ def load_lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City ids that are repeated, have conflicting names or have none, for repair at the source."""
-    ids = audit_dictionary(Register(spark, data_dir).lines("city"), CITY_NAMES)
-    return ids.where("record_count > 1 OR fault IS NOT NULL").selectExpr(
-        "id", "coalesce(fault, 'repeated') AS fault", "record_count"
+    """Dictionary ids that are repeated, have conflicting labels or have none, for repair."""
+    register = Register(spark, data_dir)
+    reports = (
+        audit_dictionary(register.lines(lookup.table), lookup)
+        .where("record_count > 1 OR fault IS NOT NULL")
+        .selectExpr(
+            f"{literal(lookup.table)} AS source_table",
+            "id",
+            "coalesce(fault, 'repeated') AS fault",
+            "record_count",
+        )
+        for lookup in (CITY_NAMES, OCCUPATION_TITLES, PERSON_NAMES)
     )
+    return reduce(DataFrame.union, reports)
 
 
 def lookup_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +74,7 @@ def lookup_multi_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_large_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holder and guarantor of each account by name, from a dictionary as large as the persons."""
     register = Register(spark, data_dir)
-    names = build_dictionary(register.lines("pessoa"), Lookup("pessoa", KEY, "nome"))
+    names = build_dictionary(register.lines("pessoa"), PERSON_NAMES)
     accounts = register.table("accounts").selectExpr(
         "account_id", "person_id AS holder", "guarantor_id AS guarantor"
     )

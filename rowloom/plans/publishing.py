@@ -9,19 +9,25 @@ from rowloom.operators.records import parse_records
 from rowloom.register import Register
 from rowloom.sources.exports import read_lines, write_export
 from rowloom.sources.scratch import scratch_path
-from rowloom.sources.targets import scratch_target
+from rowloom.sources.targets import Target, scratch_target
 
 TYPED_APPLICATIONS = """application_id BIGINT, person BIGINT NOT NULL, amount DOUBLE,
     approved BOOLEAN, submitted TIMESTAMP NOT NULL, purpose STRING"""
 COMPLETE_PAYMENTS = """payment_id BIGINT NOT NULL, account_id BIGINT NOT NULL,
-    paid_at TIMESTAMP NOT NULL, amount_cents BIGINT NOT NULL, channel STRING"""
+    paid_at TIMESTAMP NOT NULL, booked_at TIMESTAMP, amount_cents BIGINT NOT NULL, channel STRING,
+    memo STRING"""
 DESCRIBED_ACCOUNTS = """account_id BIGINT NOT NULL COMMENT 'Account key',
     person_id BIGINT COMMENT 'Holder, if known', product STRING,
     opened_at TIMESTAMP COMMENT 'Opening time (UTC)', rate DOUBLE COMMENT 'Yearly interest',
     defaulted BOOLEAN"""
 
 _HOME = T.StructType().add("street", "string").add("since", "timestamp")
-_DEBT = T.StructType().add("code", "string", False).add("amount", "double").add("settled", "boolean")
+_DEBT = (
+    T.StructType()
+    .add("code", "string", nullable=False)
+    .add("amount", "double")
+    .add("settled", "boolean")
+)
 TYPED_DOSSIERS = (
     T.StructType()
     .add("dossier_id", "long", nullable=False)
@@ -61,24 +67,26 @@ def validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment was accepted into a target with required columns, and what it lacks."""
     columns = ("payment_id", "account_id", "paid_at", "amount_cents", "channel")
-    payments = Register(spark, data_dir).table("payments").selectExpr(*columns)
-    accepted, rejected = _load(payments, COMPLETE_PAYMENTS)
+    accepted, rejected = _load(Register(spark, data_dir).table("payments"), COMPLETE_PAYMENTS)
     return rejected.selectExpr(*columns, "false AS accepted", "missing_columns").union(
         accepted.selectExpr(*columns, "true", "NULL")
     )
 
 
 def column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data dictionary that a reader finds stored with the published accounts."""
+    """The data dictionary that a new reader finds with the published accounts after a rewrite."""
     target = scratch_target(spark, "accounts")
     target.write(Register(spark, data_dir).table("accounts"), DESCRIBED_ACCOUNTS)
-    return describe_columns(target.read(), target.schema())
+    target.compact()
+    published = Target(spark, target.path)
+    return describe_columns(published.read(), published.schema())
 
 
 def write_create_if_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts loaded into a target that a write of no rows has created beforehand."""
     declared = "account_id BIGINT, person_id BIGINT, product STRING, closed_at TIMESTAMP"
-    accounts, target = Register(spark, data_dir).table("accounts"), scratch_target(spark, "accounts")
+    accounts = Register(spark, data_dir).table("accounts")
+    target = scratch_target(spark, "accounts")
     target.write(accounts.where("false"), declared)
     target.write(accounts, declared)
     return target.read()

@@ -39,7 +39,8 @@ def score_summary_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(double(score1)) AS outside_sum",
     )
     states = build_dictionary(register.lines("city"), Lookup("city", KEY, "state"))
-    placed = attach(attach(persons, KEY, scores), "city_id", states.toDF("city_id", "state"), "left")
+    paired = attach(persons, KEY, scores)
+    placed = attach(paired, "city_id", states.toDF("city_id", "state"), "left")
     figures = (
         "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END AS grain",
         "sum(persons * scores) AS pair_count",

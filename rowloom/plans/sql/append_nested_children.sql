@@ -5,5 +5,6 @@ WITH numbered AS (
 )
 SELECT account_id, greatest(n - 2, 0) // 1000 AS chunk_no, count(*) AS child_count,
        arg_min(payment_id, n) AS first_payment_id, arg_max(payment_id, n) AS last_payment_id,
-       CASE count_if(is_new) WHEN 0 THEN 'kept' WHEN count(*) THEN 'added' ELSE 'extended' END AS outcome
+       CASE count_if(is_new) WHEN 0 THEN 'kept' WHEN count(*) THEN 'added'
+            ELSE 'extended' END AS outcome
 FROM numbered WHERE account_id IS NOT NULL GROUP BY ALL

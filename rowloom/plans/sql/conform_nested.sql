@@ -1,11 +1,14 @@
 WITH debt AS (
     SELECT dossier_id, unnest(debts) AS d, generate_subscripts(debts, 1) AS pos FROM dossiers
 ), leaves(dossier_id, leaf, pos, text, declared, required) AS (
-    SELECT dossier_id, 'home.street', 0, home.street, 'string', false FROM dossiers WHERE home IS NOT NULL
+    SELECT dossier_id, 'home.street', 0, home.street, 'string', false
+    FROM dossiers WHERE home IS NOT NULL
     UNION ALL
-    SELECT dossier_id, 'home.since', 0, home.since, 'timestamp', false FROM dossiers WHERE home IS NOT NULL
+    SELECT dossier_id, 'home.since', 0, home.since, 'timestamp', false
+    FROM dossiers WHERE home IS NOT NULL
     UNION ALL
-    SELECT dossier_id, 'past_scores', generate_subscripts(past_scores, 1), unnest(past_scores), 'long', true
+    SELECT dossier_id, 'past_scores', generate_subscripts(past_scores, 1), unnest(past_scores),
+           'long', true
     FROM dossiers
     UNION ALL SELECT dossier_id, 'debts.code', pos, d.code, 'string', true FROM debt
     UNION ALL SELECT dossier_id, 'debts.amount', pos, d.amount, 'double', false FROM debt

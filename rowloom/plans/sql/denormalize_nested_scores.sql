@@ -1,6 +1,7 @@
 WITH children AS (
     SELECT id, scored_at, score1,
-           row_number() OVER (PARTITION BY id ORDER BY scored_at NULLS FIRST, score1 NULLS FIRST) AS n
+           row_number() OVER (PARTITION BY id ORDER BY scored_at NULLS FIRST, score1 NULLS FIRST)
+               AS n
     FROM score1_records
 )
 SELECT p.id AS pessoa_id, p.nome AS pessoa_nome, greatest(n - 2, 0) // 1000 AS chunk_no,

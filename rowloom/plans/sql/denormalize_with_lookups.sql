@@ -1,7 +1,8 @@
 WITH names AS (
     SELECT id, min(name) AS label FROM city_records GROUP BY id HAVING count(DISTINCT name) = 1
 ), titles AS (
-    SELECT id, min(title) AS label FROM occupation_records GROUP BY id HAVING count(DISTINCT title) = 1
+    SELECT id, min(title) AS label
+    FROM occupation_records GROUP BY id HAVING count(DISTINCT title) = 1
 )
 SELECT pessoa_id, pessoa_nome,
        coalesce(home.label, pairs.city::VARCHAR) AS pessoa_city,

@@ -13,7 +13,7 @@ ${export}_pieces AS (
         FROM cut
         WINDOW earlier AS (
             PARTITION BY line_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-    ), judged AS (
+    ), checked AS (
         SELECT *, CASE piece
             WHEN ',' THEN depth > 0 AND previous NOT IN ('[', ',')
             WHEN ']' THEN depth > 0 AND previous != ','
@@ -23,7 +23,7 @@ ${export}_pieces AS (
             END AS sound
         FROM placed
     )
-    SELECT *, bool_and(sound) OVER (PARTITION BY line_id ORDER BY place) AS counts FROM judged
+    SELECT *, bool_and(sound) OVER (PARTITION BY line_id ORDER BY place) AS counts FROM checked
 ),
 ${export}_members AS (
     SELECT line_id, place, member.key AS field, member.type AS token, member.value ->> '$$' AS text
@@ -48,7 +48,8 @@ ${export}_records AS (
     SELECT * EXCLUDE (whole, objects, has_id), coalesce(objects, 0) AS object_count,
            CASE WHEN whole IS NULL THEN 'blank' WHEN whole THEN 'valid'
                 WHEN objects > 0 THEN 'salvaged' ELSE 'broken' END AS status,
-           CASE WHEN id IS NOT NULL THEN 'ok' WHEN has_id THEN 'bad' ELSE 'missing' END AS key_status
+           CASE WHEN id IS NOT NULL THEN 'ok' WHEN has_id THEN 'bad'
+                ELSE 'missing' END AS key_status
     FROM ${export}
     LEFT JOIN (SELECT line_id, count(*) FILTER (counts AND piece LIKE '{%') AS objects,
                       bool_and(sound) AND count_if(piece = '[') = count_if(piece = ']') AS whole

@@ -3,7 +3,8 @@ WITH names AS (
 ), codes AS (
     SELECT id, min(code) AS label FROM city_records GROUP BY id HAVING count(DISTINCT code) = 1
 ), titles AS (
-    SELECT id, min(title) AS label FROM occupation_records GROUP BY id HAVING count(DISTINCT title) = 1
+    SELECT id, min(title) AS label
+    FROM occupation_records GROUP BY id HAVING count(DISTINCT title) = 1
 )
 SELECT line_id, p.id AS pessoa_id, coalesce(names.label, p.city::VARCHAR) AS pessoa_city,
        coalesce(codes.label, birth_city::VARCHAR) AS pessoa_birth_city,

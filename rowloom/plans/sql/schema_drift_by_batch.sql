@@ -8,6 +8,7 @@ WITH counts AS (
 )
 SELECT batch_no, field, value_type, coalesce(counts.n, 0) AS record_count,
        coalesce(carried.n, 0) AS previous_count,
-       CASE WHEN previous_count = 0 THEN 'new' WHEN record_count = 0 THEN 'gone' ELSE 'kept' END AS drift
+       CASE WHEN previous_count = 0 THEN 'new' WHEN record_count = 0 THEN 'gone'
+            ELSE 'kept' END AS drift
 FROM counts FULL JOIN carried USING (batch_no, field, value_type)
 WHERE batch_no IS NOT NULL

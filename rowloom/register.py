@@ -1,4 +1,4 @@
-"""The credit register: its exports, dictionaries and loaded tables, and a folder that stores them."""
+"""The credit register: its exports, dictionaries and loaded tables, and where they are stored."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -54,6 +54,7 @@ EXPORT_FIELDS = {
 
 CITY_NAMES = Lookup("city", KEY, "name", ("city", "birth_city"))
 OCCUPATION_TITLES = Lookup("occupation", KEY, "title", ("occupation",))
+PERSON_NAMES = Lookup("pessoa", KEY, "nome")
 
 _DELIVERED_LINES = "line_id BIGINT, batch_no INT, line STRING"
 _DICTIONARY_LINES = "line_id BIGINT, line STRING"
@@ -84,20 +85,15 @@ def fields_of(export: str, *names: str) -> dict[str, str]:
     return {name: EXPORT_FIELDS[export][name] for name in (KEY, *names)}
 
 
-def keyed_records(lines: DataFrame, export: str, *names: str, namespace: str | None = None) -> DataFrame:
+def keyed_records(
+    lines: DataFrame, export: str, *names: str, namespace: str | None = None
+) -> DataFrame:
     """The records of an export that have a usable key, with the named fields."""
     records = parse_records(lines, fields_of(export, *names), namespace)
     keyed = records.where(f"{quoted(prefixed(namespace, KEY))} IS NOT NULL")
     return keyed.selectExpr("* EXCEPT (line, line_status, object_count)")
 
 
-def lay_out(spark: SparkSession, **exports: DataFrame) -> str:
-    """Write lines as ``<table>.json`` into a new scratch folder, as the file-based jobs take them."""
-    folder = scratch_path(spark, "exports")
-    side_by_side(spark, lambda table: write_lines(exports[table], folder, table), exports)
-    return folder
-
-
 @dataclass(frozen=True)
 class Register:
     """A folder with one ``<table>.parquet`` per table. Exports are stored with a row per line."""
@@ -135,9 +131,19 @@ class Register:
         lines = reduce(DataFrame.union, map(self.table, exports))
         return lines.selectExpr("coalesce(max(batch_no), 0)").first()[0]
 
-    def lay_out(self, *exports: str) -> str:
-        """A folder with the whole of some exports as JSON-lines files."""
-        return lay_out(self.spark, **{name: self.lines(name) for name in exports})
+    def lay_out(self, *exports: str, **deliveries: str) -> str:
+        """Write exports as ``<table>.json`` into a new scratch folder, for the file-based jobs.
+
+        An export given as a keyword is limited to the deliveries that meet its condition.
+        """
+        folder = scratch_path(self.spark, "exports")
+        wanted = dict.fromkeys(exports, "true") | deliveries
+
+        def write(export: str) -> None:
+            write_lines(self.lines(export).where(wanted[export]), folder, export)
+
+        side_by_side(self.spark, write, wanted)
+        return folder
 
     def lender_names(self) -> DataFrame:
         """The lenders as a dictionary."""

@@ -40,6 +40,7 @@ def write_lines(lines: DataFrame, folder: str, table: str) -> None:
 
 def write_export(rows: DataFrame, folder: str, table: str) -> None:
     """Export rows as JSON lines named by their columns, in place of any earlier export."""
-    export, edition = Folder(rows.sparkSession, export_path(folder, table)), f"edition-{uuid4().hex}"
+    export = Folder(rows.sparkSession, export_path(folder, table))
+    edition = f"edition-{uuid4().hex}"
     rows.write.options(**_JSON_OPTIONS).json(export.child(edition))
     export.create_text(f"_editions/{len(export.names_in('_editions')):012d}", edition)

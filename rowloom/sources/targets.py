@@ -94,24 +94,27 @@ class Target:
         *,
         overwrite: bool = True,
         load: Load | None = None,
-    ) -> None:
+    ) -> DataFrame | None:
         """Replace the rows and the schema, or append if ``overwrite`` is off.
 
         Only the columns of the declared ``schema`` are stored, and a row that breaks it fails the
         write. Without one, columns that the table has already keep their mode and description.
+        The result is a scan of just the written rows, or ``None`` for a repeated ``load``.
         """
         current = self._current()
         if current.has(load):
-            return
+            return None
         declared = as_struct(schema) if schema else self._inherited(rows.schema, current)
         if overwrite or not current.number:
-            folders = [self._stage(rows, declared)]
-            self._commit(current, load, schema=declared.jsonValue(), folders=folders, patches=[])
-            return
-        if current.patches:
+            written = [self._stage(rows, declared)]
+            changes = {"schema": declared.jsonValue(), "folders": written, "patches": []}
+        elif current.patches:
             raise ValueError(f"{self.path} has upserts; compact it before appending")
-        self._require_columns(declared, current)
-        self._commit(current, load, folders=[*current.folders, self._stage(rows, current.struct)])
+        else:
+            self._require_columns(declared, current)
+            written = [self._stage(rows, current.struct)]
+            changes = {"folders": [*current.folders, *written]}
+        return self._scan(self._commit(current, load, **changes), written)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, load: Load | None = None) -> None:
         """Replace the stored rows that have the keys of ``rows``, and insert the others.

@@ -26,7 +26,8 @@ from rowloom.streaming.runner import first_arrivals, start_stream
 
 INGESTED_PERSONS = """line_id BIGINT, batch_no INT, pessoa_id BIGINT, pessoa_nome STRING,
     pessoa_doc STRING, pessoa_score BIGINT, pessoa_city STRING"""
-QUARANTINED_LINES = "line_id BIGINT, batch_no INT, line_status STRING, key_status STRING, line STRING"
+QUARANTINED_LINES = """line_id BIGINT, batch_no INT, line_status STRING, key_status STRING,
+    line STRING"""
 
 _FOLLOWED_PERSONS = LatestValues(
     "pessoa_id",
@@ -61,7 +62,9 @@ def ingest_persons(
     return start_stream(records, target, write, every=every)
 
 
-def count_line_health(lines: DataFrame, target: Target, *, every: str | None = None) -> StreamingQuery:
+def count_line_health(
+    lines: DataFrame, target: Target, *, every: str | None = None
+) -> StreamingQuery:
     """Keep a row per delivery with its lines counted by condition and by the state of their key."""
     records = parse_records(lines, {KEY: "bigint"}, key=KEY)
     counts = aggregate(records, ["batch_no"], *health_counts())
@@ -115,7 +118,7 @@ def follow_changes(
 
     def write(batch: DataFrame, load: Load) -> None:
         with scratch_scope(target.spark):
-            changes = materialize(_FOLLOWED_PERSONS.of(batch, RECORD_ORDER), "changes", target.spark)
+            changes = materialize(_FOLLOWED_PERSONS.of(batch, RECORD_ORDER), "changes")
             merged = _FOLLOWED_PERSONS.merge(target.read(), changes)
             target.upsert(merged, [_FOLLOWED_PERSONS.key], load=load)
 
@@ -125,7 +128,7 @@ def follow_changes(
 def total_daily_scores(
     score_lines: DataFrame, target: Target, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep figures per UTC day and model. A redelivered score counts once, a late one in its day."""
+    """Keep figures per UTC day and model. A repeated score counts once, a late one in its day."""
     scores = (
         keyed_records(score_lines, "score1", "model", "scored_at", "score1")
         .where(f"score1 IS NOT NULL AND {plausible_seconds('scored_at')} IS NOT NULL")
@@ -147,13 +150,18 @@ def total_daily_scores(
 
 
 def pack_payments(
-    payments: DataFrame, target: Target, chunking: Chunking = Chunking(), *, every: str | None = None
+    payments: DataFrame,
+    target: Target,
+    chunking: Chunking = Chunking(),
+    *,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each account's payments in nested rows of bounded length, storing each payment once."""
     unseen = first_arrivals(payments.where("account_id IS NOT NULL"), ["payment_id"])
 
     def write(batch: DataFrame, load: Load) -> None:
-        # Nesting reads its input more than once, and the state must be updated only once.
+        # Nesting reads its input more than once, while the state must be updated only once. It
+        # also wants adaptive execution, which the session of a stateful stream turns off.
         with scratch_scope(target.spark):
             add_to_ledger(target, materialize(batch, "payments", target.spark), chunking, load=load)
 

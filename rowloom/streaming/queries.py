@@ -1,5 +1,4 @@
-"""The streaming jobs as queries: each streams the register until it has caught up, into a scratch
-target, and returns what that target then holds."""
+"""The streaming jobs as queries: each catches up with the register and reads its target back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +16,16 @@ def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed person records, loaded as they arrive and labelled with their city."""
     register, target = Register(spark, data_dir), scratch_target(spark, "persons")
     city_names = load_dictionary(register.lines("city"), CITY_NAMES)
-    quarantine = scratch_target(spark, "quarantine")
-    jobs.ingest_persons(register.lines("pessoa", streaming=True), city_names, target, quarantine).awaitTermination()
+    lines, quarantine = register.lines("pessoa", streaming=True), scratch_target(spark, "unkeyed")
+    jobs.ingest_persons(lines, city_names, target, quarantine).awaitTermination()
     return target.read()
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of blank, malformed and badly keyed score lines per delivery."""
     target = scratch_target(spark, "line-health")
-    jobs.count_line_health(Register(spark, data_dir).lines("score1", streaming=True), target).awaitTermination()
+    lines = Register(spark, data_dir).lines("score1", streaming=True)
+    jobs.count_line_health(lines, target).awaitTermination()
     return target.read()
 
 
@@ -40,7 +40,7 @@ def stream_denormalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs of two streams, with the deliveries that a score had to wait."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
-    persons, scores = register.lines("pessoa", streaming=True), register.lines("score1", streaming=True)
+    persons, scores = (register.lines(export, streaming=True) for export in ("pessoa", "score1"))
     jobs.join_both_streams(persons, scores, target).awaitTermination()
     return target.read().selectExpr(
         "* EXCEPT (pessoa_batch_no, score1_batch_no)",
@@ -59,7 +59,8 @@ def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and range of the distinct scores of each UTC day and model."""
     target = scratch_target(spark, "daily-scores")
-    jobs.total_daily_scores(Register(spark, data_dir).lines("score1", streaming=True), target).awaitTermination()
+    lines = Register(spark, data_dir).lines("score1", streaming=True)
+    jobs.total_daily_scores(lines, target).awaitTermination()
     return target.read()
 
 

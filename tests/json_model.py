@@ -92,7 +92,8 @@ def _random_value(rng, names, depth):
     if roll < 0.1 and depth:
         return _random_object(rng, names, depth - 1)
     if roll < 0.2 and depth:
-        return f"[{','.join(_random_value(rng, names, depth - 1) for _ in range(rng.randrange(3)))}]"
+        elements = (_random_value(rng, names, depth - 1) for _ in range(rng.randrange(3)))
+        return f"[{','.join(elements)}]"
     if roll > 0.98:
         return rng.choice(_NOT_JSON)
     return rng.choice([*_TEXTS, *_NUMBERS, *_EXTREMES, "true", "false", "null"])

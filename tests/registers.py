@@ -40,6 +40,8 @@ _TIME_TEXTS = [*_TEXTS, "2023-02-30T00:00:00", "0001-01-01 00:00:00", "2023-06-2
 _PROSE = [None, "", " ", "null", "a,b", 'say "hi" \\ \r\n  🌱', "\x00"]
 _NEW_YEAR = 1_704_067_200_000_000
 _MOMENTS = [0, -1, -(2**55), _NEW_YEAR - 1, _NEW_YEAR, _NEW_YEAR + 1, _NEW_YEAR + 10**12]
+_MAYBE_MOMENTS = [None, *_MOMENTS]
+_UNKNOWN_ACCOUNT = 999
 _CENTS = [None, None, 0, -5, 7, 2**40]
 
 
@@ -60,20 +62,53 @@ def _delivered(rng, usual, count, batches):
     return [(-1, 4, ""), *((number, rng.choice(batches), line) for number, line in lines)]
 
 
-def awkward_tables(seed=11):
-    rng = random.Random(seed)
-    pick = rng.choice
-    accounts = [None, 999, *[1] * 50, *range(2, 40)]
-    lenders, moments = [None, 99, 2, 3, *[1] * 30], [None, *_MOMENTS]
+def _rows(rng, count, *columns):
+    """Rows numbered from 0, with each further column drawn from its list of values."""
+    return [(number, *map(rng.choice, columns)) for number in range(count)]
+
+
+def _accounts(rng):
+    lenders = [None, 99, 2, 3, *[1] * 30]
+    parties = ([None, 55, *_IDS], [None, None, 1, 55], lenders, lenders)
+    rates = [None, float("nan"), float("inf"), 0.0, 0.1, 0.3]
+    outcomes = [None, True, False, False]
+    terms = (_PROSE, _MAYBE_MOMENTS, _CENTS, rates, [None, 0, -1, 2, 12], outcomes)
+
+    def account(n):
+        previous = [None, -7, n, n + 1, rng.randrange(1300), *[n - 1] * 12]
+        return n, *map(rng.choice, (*parties, previous, *terms))
+
+    return [account(n) for n in range(1300) if n != _UNKNOWN_ACCOUNT]
+
+
+def _payments(rng):
+    accounts = [None, _UNKNOWN_ACCOUNT, *[1] * 50, *range(2, 40)]
+    payments = _rows(rng, 4000, accounts, _MAYBE_MOMENTS, _MOMENTS, _CENTS, _PROSE, _PROSE)
+    return payments + rng.sample(payments, 200) + [payments[0]] * 1100
+
+
+def _dossier(rng, number):
+    def record(*fields):
+        return tuple(map(rng.choice, fields)) if rng.random() < 0.8 else None
 
     def some(element):
-        size = pick([None, 0, 1, 2, 3, 3, 1001, 1002, 2002])
-        return size and [element() if rng.random() < 0.9 else None for _ in range(size)] or pick([None, []])
+        size = rng.choice([None, 0, 1, 2, 3, 3, 1001, 1002, 2002])
+        return None if size is None else [element() for _ in range(size)]
+
+    return (
+        number,
+        rng.choice([None, 1]),
+        record(_PROSE, _TIME_TEXTS),
+        some(lambda: rng.choice(_TEXTS)),
+        some(lambda: record(_MAYBE_MOMENTS, _PROSE, _CENTS)),
+        some(lambda: record(_PROSE, _TEXTS, _TEXTS)),
+    )
 
-    payments = [
-        (n, pick(accounts), pick(moments), pick(_MOMENTS), pick(_CENTS), pick(_PROSE), pick(_PROSE))
-        for n in range(4000)
-    ]
+
+def awkward_tables(seed=11):
+    rng = random.Random(seed)
+    notified = [None, _UNKNOWN_ACCOUNT, *[1] * 7, *range(2, 40)]
+    approvals = [None, "TRUE", " false", "yes"]
     return {
         "pessoa": _delivered(rng, _PERSON, 150, [1, 1, 2, 7]),
         "score1": _delivered(rng, _SCORE, 400, [1, 2, 3, 7]),
@@ -81,32 +116,11 @@ def awkward_tables(seed=11):
         "city": list(enumerate(_lines(rng, _DICTIONARY, 25))),
         "occupation": list(enumerate(_lines(rng, _DICTIONARY, 20))),
         "lenders": [(1, " padded ", None), (2, None, "bank"), (3, "", "bank"), (4, "idle", "bank")],
-        "accounts": [
-            (
-                *(n, pick([None, 55, *_IDS]), pick([None, None, 1, 55]), pick(lenders), pick(lenders)),
-                pick([None, -7, n, n + 1, rng.randrange(1300), *[n - 1] * 12]),
-                *(pick(_PROSE), pick(moments), pick(_CENTS)),
-                pick([None, float("nan"), float("inf"), 0.0, 0.1, 0.3]),
-                *(pick([None, 0, -1, 2, 12]), pick([None, True, False, False])),
-            )
-            for n in range(1300)
-            if n != 999
-        ],
-        "payments": payments + rng.sample(payments, 200) + [payments[0]] * 1100,
-        "notices": [(n, pick(accounts[45:] + [None]), pick(moments), pick(_PROSE), pick(_PROSE)) for n in range(40)],
-        "dossiers": [
-            (
-                *(n, pick([None, 1]), pick([None, (pick(_PROSE), pick(_TIME_TEXTS))])),
-                some(lambda: pick(_TEXTS)),
-                some(lambda: (pick(moments), pick(_PROSE), pick(_CENTS))),
-                some(lambda: (pick(_PROSE), pick(_TEXTS), pick(_TEXTS))),
-            )
-            for n in range(25)
-        ],
-        "applications": [
-            (n, pick(_TEXTS[:5]), pick(_TEXTS), pick(_TEXTS[::7] + ["yes"]), pick(_TIME_TEXTS), pick(_PROSE))
-            for n in range(300)
-        ],
+        "accounts": _accounts(rng),
+        "payments": _payments(rng),
+        "notices": _rows(rng, 40, notified, _MAYBE_MOMENTS, _PROSE, _PROSE),
+        "dossiers": [_dossier(rng, number) for number in range(25)],
+        "applications": _rows(rng, 300, _TEXTS[:5], _TEXTS, approvals, _TIME_TEXTS, _PROSE),
     }
 
 

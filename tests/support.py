@@ -116,4 +116,4 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert actual_types == expected_types, f"{actual_types} != {expected_types}"
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"[:1000]
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))

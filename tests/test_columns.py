@@ -11,7 +11,8 @@ def table(spark):
 
 
 def test_a_bare_name_adds_or_overwrites_the_prefixed_column(table):
-    changed = columns.put_column(columns.put_column(table, "t", "n", F.lit(5)), "t", "a.b", F.lit("x"))
+    added = columns.put_column(table, "t", "n", F.lit(5))
+    changed = columns.put_column(added, "t", "a.b", F.lit("x"))
     assert changed.columns == ["t_id", "t_a.b", "t_n"]
     assert bag(changed) == bag([(1, "x", 5), (0, "x", 5)])
 
@@ -38,5 +39,5 @@ def test_replacing_never_fills_a_null_or_adds_a_column(table):
 
 
 def test_entries_keep_empty_and_zero_values_but_not_nulls(table):
-    listed = columns.entries(table, "t_id").select("t_id", "entry_name", "long_value", "string_value")
+    listed = columns.entries(table, "t_id").drop("double_value", "boolean_value", "timestamp_value")
     assert bag(listed) == bag([(1, "t_id", 1, None), (1, "t_a.b", None, ""), (0, "t_id", 0, None)])

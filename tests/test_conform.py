@@ -54,13 +54,16 @@ def test_text_converts_exactly_or_not_at_all(spark, declared, ansi):
 
 def test_numbers_convert_only_without_loss(spark):
     rows = frame(spark, [(2.0, 2**53, 1.5), (1.5, 2**53 + 1, 1e18)], "a DOUBLE, b BIGINT, c DOUBLE")
-    converted = conform(rows, "a BIGINT, b DOUBLE, c TIMESTAMP").selectExpr("a", "b", "unix_micros(c)")
-    assert bag(converted) == bag([(2, float(2**53), 1_500_000), (None, None, None)])
+    converted = conform(rows, "a BIGINT, b DOUBLE, c TIMESTAMP")
+    expected = [(2, float(2**53), 1_500_000), (None, None, None)]
+    assert bag(converted.selectExpr("a", "b", "unix_micros(c)")) == bag(expected)
 
 
 def test_projection_matches_names_exactly_at_every_depth(spark):
-    given = "id BIGINT, `a.b` STRING, kids ARRAY<STRUCT<n: BIGINT, x: INT, toys: ARRAY<STRUCT<t: STRING>>>>"
-    declared = "`a.b` STRING, ID BIGINT, kids ARRAY<STRUCT<toys: ARRAY<STRUCT<t: BIGINT>>, y: STRING, n: BIGINT>>"
+    given = """id BIGINT, `a.b` STRING,
+        kids ARRAY<STRUCT<n: BIGINT, x: INT, toys: ARRAY<STRUCT<t: STRING>>>>"""
+    declared = """`a.b` STRING, ID BIGINT,
+        kids ARRAY<STRUCT<toys: ARRAY<STRUCT<t: BIGINT>>, y: STRING, n: BIGINT>>"""
     rows = frame(spark, [(1, "p", [(5, 6, [("7",)]), None]), (2, "q", [])], given)
     expected = [("p", None, [([(7,)], None, 5), None]), ("q", None, None)]
     assert bag(conform(rows, declared)) == bag(expected)
@@ -78,7 +81,8 @@ def test_faults_are_listed_in_column_order(spark):
     assert bag(checked.select("reasons", "invalid_columns", "missing_columns")) == bag(expected)
 
 
-NESTED_TEXT = "id BIGINT, home STRUCT<since: STRING>, ns ARRAY<STRING>, debts ARRAY<STRUCT<code: STRING>>"
+NESTED_TEXT = """id BIGINT, home STRUCT<since: STRING>, ns ARRAY<STRING>,
+    debts ARRAY<STRUCT<code: STRING>>"""
 NESTED_TYPED = (
     T.StructType()
     .add("id", "long")

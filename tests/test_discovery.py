@@ -2,7 +2,12 @@ from rowloom.operators.changes import differences
 from rowloom.operators.discovery import load_discovered, schema_drift
 from tests.support import bag, frame, lines_frame
 
-LINES = ['{"id":1,"ID":"a","n":1,"v":"x","o":{}}', '{"id":2,"n":1.5,"v":7}', '[{"id":3,"v":true}]', ""]
+LINES = [
+    '{"id":1,"ID":"a","n":1,"v":"x","o":{}}',
+    '{"id":2,"n":1.5,"v":7}',
+    '[{"id":3,"v":true}]',
+    "",
+]
 
 
 def test_a_discovered_load_widens_numbers_and_keeps_cases_apart(spark, target):
@@ -23,9 +28,8 @@ def test_lines_are_kept_when_there_are_more_fields_than_columns(spark):
 def test_a_delivery_without_fields_is_still_a_predecessor(spark):
     rows = [(1, '{"a":1}'), (3, ""), (8, '{"a":1}'), (9, '{"a":1}'), (9, '{"a":"1"}')]
     drift = schema_drift(frame(spark, rows, "batch INT, line STRING"), "batch")
-    assert bag(drift.select("batch", "value_type", "drift")) == bag(
-        [(1, "long", "new"), (3, "long", "gone"), (8, "long", "new"), (9, "long", "kept"), (9, "string", "new")]
-    )
+    longs = [(1, "long", "new"), (3, "long", "gone"), (8, "long", "new"), (9, "long", "kept")]
+    assert bag(drift.select("batch", "value_type", "drift")) == bag([*longs, (9, "string", "new")])
 
 
 def test_differences_tell_null_from_absent(spark):

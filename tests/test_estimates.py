@@ -44,7 +44,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
     rows = approx_score_quantiles(spark, folder).collect()
     assert len(rows) == len(scores) * len(PERCENTILES)
     for model, pct, count, estimate in rows:
-        first, last = bisect_left(scores[model], estimate) + 1, bisect_right(scores[model], estimate)
+        first = bisect_left(scores[model], estimate) + 1
+        last = bisect_right(scores[model], estimate)
         slack = count / 100 + 1
         assert count == len(scores[model]) and first <= last
         assert first - slack <= count * pct / 100 <= last + slack
@@ -60,14 +61,16 @@ def test_percentiles_of_many_huge_integers_are_actual_values(spark):
 def test_hot_keys_include_all_heavy_and_no_light_ones(spark, folder):
     counts = dict(exact(folder, "SELECT account_id, count(account_id) FROM payments GROUP BY ALL"))
     total, found = sum(counts.values()), approx_hot_keys(spark, folder).collect()
-    assert {key for key in counts if counts[key] >= total / 100} <= {row.account_id for row in found}
+    heavy = {key for key in counts if counts[key] >= total / 100}
+    assert heavy <= {row.account_id for row in found}
     for key, estimate, keyed_rows in found:
         assert keyed_rows == total and abs(estimate - counts[key]) <= total / 200 <= counts[key]
 
 
 def test_keys_at_the_threshold_stand_out_from_a_million_others(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 202 = 1 THEN -2 ELSE id END AS k"
-    [(found, estimate, total)] = frequent_keys(spark.range(10**6).selectExpr(key), "k", 0.01).collect()
+    rows = spark.range(10**6).selectExpr(key)
+    [(found, estimate, total)] = frequent_keys(rows, "k", 0.01).collect()
     assert (found, total) == (-1, 10**6) and abs(estimate - 10_000) <= 2_500
 
 
@@ -102,14 +105,16 @@ def best_plain_model(features, label):
 
 def test_default_risk_fits_as_well_as_the_best_plain_model(spark, folder):
     sql = """SELECT account_id, score, rate, term_months, defaulted FROM accounts
-             LEFT JOIN (SELECT id, arg_max_null(score, line_id) AS score FROM pessoa_records GROUP BY id)
+             LEFT JOIN (SELECT id, arg_max_null(score, line_id) AS score
+                        FROM pessoa_records GROUP BY id)
              ON id = person_id ORDER BY account_id"""
     accounts, scored = exact(folder, sql), sorted(predict_account_default(spark, folder).collect())
     assert [row[:3] for row in scored] == [(a[0], a[1], a[4] is not None) for a in accounts]
     assert all(0 < row.default_probability < 1 for row in scored)
     table = np.array([(*a[1:], row[3]) for a, row in zip(accounts, scored) if row.labelled], float)
     features, label, probability = table[:, :3], table[:, 3], table[:, 4]
-    assert log_loss(probability, label) <= 1.002 * log_loss(best_plain_model(features, label), label)
+    best = log_loss(best_plain_model(features, label), label)
+    assert log_loss(probability, label) <= 1.002 * best
 
 
 def test_the_model_predicts_held_out_rows_despite_wild_values(spark):
@@ -127,5 +132,5 @@ def test_the_model_predicts_held_out_rows_despite_wild_values(spark):
 
 @pytest.mark.parametrize("labels", [(None, None), (True, True), (True, False)])
 def test_probabilities_stay_inside_the_interval_without_much_to_learn(spark, labels):
-    rows = frame(spark, [(1.0, labels[0]), (2.0, labels[1]), (1e308, None)], "x DOUBLE, bad BOOLEAN")
+    rows = frame(spark, zip([1.0, 2.0, 1e308], [*labels, None]), "x DOUBLE, bad BOOLEAN")
     assert all(0 < p < 1 for (p,) in rows.selectExpr(fit_probability(rows, "bad", ["x"])).collect())

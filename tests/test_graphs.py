@@ -44,7 +44,8 @@ def test_chains_equal_a_step_by_step_walk(spark):
 
 
 def test_blank_and_zero_documents_link_nothing(spark):
-    records = [(1, "0.12"), (2, "12 "), (2, "5"), (3, "05"), (4, "000"), (5, "0"), (6, ""), (7, None)]
+    records = [(1, "0.12"), (2, "12 "), (2, "5"), (3, "05")]
+    records += [(4, "000"), (5, "0"), (6, ""), (7, None)]
     groups = document_groups(frame(spark, records, "id BIGINT, doc STRING"))
     assert bag(groups) == bag([(n, 1, 3) for n in (1, 2, 3)] + [(n, n, 1) for n in (4, 5, 6, 7)])
 
@@ -65,12 +66,11 @@ def _same_person(a, b):
 def test_signatures_find_what_comparing_all_pairs_finds(spark):
     rng = random.Random(8)
     words = ["ana", "ane", "rui", "lobo", "lobos"]
-    people = [
-        (" ".join(rng.choices(words, k=rng.randint(1, 3))), "1234" + "".join(rng.choices("567", k=4)))
-        for _ in range(300)
-    ]
+    names = [" ".join(rng.choices(words, k=rng.randint(1, 3))) for _ in range(300)]
+    people = [(name, "1234" + "".join(rng.choices("567", k=4))) for name in names]
     pairs = [(i, j) for i, j in combinations(range(300), 2) if _same_person(people[i], people[j])]
-    records = frame(spark, [(n, *p) for n, p in enumerate(people)], "id BIGINT, name STRING, doc STRING")
+    rows = [(n, *person) for n, person in enumerate(people)]
+    records = frame(spark, rows, "id BIGINT, name STRING, doc STRING")
     assert pairs and bag(duplicate_groups(records)) == groups_of(pairs)
 
 

@@ -122,8 +122,9 @@ def test_the_command_line_runs_a_job_and_maintains_its_target(spark, folder, tar
 
 def test_refreshing_by_delivery_equals_the_whole_join(spark, awkward_register, target):
     register = Register(spark, awkward_register)
+    exports = [register.table("pessoa"), register.table("score1")]
     for delivery in (1, 2, 3, 4, 7):
-        lines = [register.table(name).where(f"batch_no = {delivery}") for name in ("pessoa", "score1")]
+        lines = [export.where(f"batch_no = {delivery}") for export in exports]
         if delivery == 2:
             with pytest.raises(Crash):
                 refresh_pairs(CrashingTarget(target), *lines, delivery)
@@ -133,7 +134,7 @@ def test_refreshing_by_delivery_equals_the_whole_join(spark, awkward_register, t
     assert_same_table(target.read().select(expected.column_names), expected)
 
 
-def test_changes_merge_in_any_order_and_any_number_of_times(spark, awkward_register, target, caplog):
+def test_changes_merge_in_any_order_and_repeatedly(spark, awkward_register, target, caplog):
     register = Register(spark, awkward_register)
     changes = register.table("pessoa_changes")
     persons.load_persons(target, register.table("pessoa"))
@@ -159,7 +160,8 @@ def test_a_ledger_survives_failed_and_repeated_loads(spark, target):
     assert bag(target.read().select("payments.payment_id")) == bag([([1, 2],)])
     for _ in range(2):
         add_to_ledger(target, payments(3, 4), Chunking(2), load=Load("months", 2))
-    assert bag(target.read().select("chunk_no", "payments.payment_id")) == bag([(0, [1, 2, 3]), (1, [4])])
+    chunks = target.read().select("chunk_no", "payments.payment_id")
+    assert bag(chunks) == bag([(0, [1, 2, 3]), (1, [4])])
 
 
 def test_rejected_rows_keep_their_text_and_fail_a_strict_load(spark, target, tmp_path):

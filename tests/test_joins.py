@@ -54,7 +54,8 @@ def test_spreading_heavy_keys_keeps_the_pairs_and_shares_the_work(spark):
     right = [(rng.choice([1] * 30 + keys), str(n)) for n in range(200)]
     sides = frame(spark, left, "l BIGINT, a STRING"), frame(spark, right, "r BIGINT, b STRING")
     with using_settings(spark, SHUFFLED):
-        plain, spread = inner_join(*sides, "l", "r"), inner_join(*sides, "l", "r", pairs_per_task=50)
+        plain = inner_join(*sides, "l", "r")
+        spread = inner_join(*sides, "l", "r", pairs_per_task=50)
         assert bag(spread) == all_pairs(left, right)
         assert largest_partition(spread) < 0.5 < largest_partition(plain)
 

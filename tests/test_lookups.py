@@ -56,8 +56,8 @@ def test_a_strict_dictionary_skips_absent_keys_and_labels(spark):
 
 def test_the_last_lookup_of_a_column_applies_and_a_miss_gives_the_id(trips, cities):
     lookups = [NAMES, Lookup("city", "id", "code", ("src",))]
-    labelled = apply_lookups(trips, lookups, lambda lookup: build_dictionary(cities, lookup), key="id")
-    expected = [(10, "LIM", ""), (11, "2", "99"), (12, None, "Lima"), (13, "3", "4"), (13, "3", "4")]
+    labelled = apply_lookups(trips, lookups, lambda lookup: build_dictionary(cities, lookup))
+    expected = [(10, "LIM", ""), (11, "2", "99"), (12, None, "Lima"), *[(13, "3", "4")] * 2]
     assert bag(labelled) == bag(expected)
 
 
@@ -73,7 +73,8 @@ def test_misses_come_with_their_cause(trips, cities):
 
 def test_a_small_dictionary_is_broadcast_once_for_all_its_columns(spark, cities):
     trips = spark.range(100).selectExpr("id AS src", "id + 1 AS dst")
-    plan = final_plan(replace_ids(trips, dict.fromkeys(NAMES.fields, build_dictionary(cities, NAMES))))
+    names = build_dictionary(cities, NAMES)
+    plan = final_plan(replace_ids(trips, {"src": names, "dst": names}))
     assert (plan.count("BroadcastHashJoin"), plan.count("ReusedExchange")) == (2, 1)
 
 

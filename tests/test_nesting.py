@@ -46,7 +46,8 @@ def test_nesting_equals_sorting_and_cutting_each_list(spark, chunking, hot_rows)
     tables = [random_children(1, 400), random_children(2, 90)]
     parents = [(1, "twice"), *((key, "p") for key in range(1, 22)), *[(None, "n"), (50, "n")] * 30]
     lists = [as_children(spark, name, rows) for name, rows in zip("ab", tables)]
-    nested = nest(frame(spark, parents, "id BIGINT, v STRING"), "id", lists, chunking, hot_rows=hot_rows)
+    table = frame(spark, parents, "id BIGINT, v STRING")
+    nested = nest(table, "id", lists, chunking, hot_rows=hot_rows)
     assert nested.columns == ["id", "v", "chunk_no", "a", "b"]
     assert bag(nested) == bag(
         (*parent, *chunk)
@@ -112,8 +113,9 @@ SPLIT_SIZES = {
     (2500, 1200): [(1001, 1001), (1000, 199), (499, None)],
 }
 TWO_LISTS = "id BIGINT, a ARRAY<STRUCT<n: BIGINT>>, b ARRAY<STRUCT<n: BIGINT>>"
+ELEMENTS = [(n,) if n % 7 else None for n in range(2500)]
 PARENTS = [
-    (key, *(None if size is None else [(n,) if n % 7 else None for n in range(size)] for size in sizes))
+    (key, *(None if size is None else ELEMENTS[:size] for size in sizes))
     for key, sizes in enumerate(SPLIT_SIZES)
 ]
 
@@ -136,9 +138,9 @@ def test_reassembling_undoes_splitting_in_any_row_order(spark, chunking):
 
 def test_flattening_keeps_null_elements_and_optionally_childless_parents(spark):
     rows = frame(spark, [(1, ["x", None]), (2, []), (3, None)], "id BIGINT, tags ARRAY<STRING>")
-    children = [(1, 1, "x"), (1, 2, None)]
+    children, childless = [(1, 1, "x"), (1, 2, None)], [(2, 0, None), (3, 0, None)]
     assert bag(flatten(rows, "tags")) == bag(children)
-    assert bag(flatten(rows, "tags", keep_childless=True)) == bag([*children, (2, 0, None), (3, 0, None)])
+    assert bag(flatten(rows, "tags", keep_childless=True)) == bag(children + childless)
 
 
 def test_only_declared_lists_of_records_are_split_for_a_target(spark):

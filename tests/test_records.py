@@ -75,7 +75,8 @@ def test_every_line_gives_one_record(spark):
 
 def test_declared_fields_agree_with_a_plain_parser(spark, random_lines):
     fields = {"id": "bigint", "v": "string", "risk.band": "double", "opt in": "boolean"}
-    records = parse_records(lines_frame(spark, [line.text for line in random_lines]), fields, key="id")
+    lines = lines_frame(spark, [line.text for line in random_lines])
+    records = parse_records(lines, fields, key="id")
 
     def expected(line):
         key = {"long": "ok", "null": "missing"}.get(kind(line.record.get("id")), "bad")
@@ -89,7 +90,7 @@ def test_undeclared_fields_agree_with_a_plain_parser(spark, random_lines):
     lines = lines_frame(spark, [line.text for line in random_lines])
     slots = {"long": int, "double": float, "string": str, "boolean": bool}
     assert bag(scalar_fields(lines)) == bag(
-        (number, name, kind(v), *(as_type(v) if kind(v) == s else None for s, as_type in slots.items()))
+        (number, name, kind(v), *(slots[s](v) if kind(v) == s else None for s in slots))
         for number, line in enumerate(random_lines)
         for name, v in line.record.items()
     )
@@ -119,7 +120,8 @@ def test_very_long_and_very_deep_lines_are_read_whole(spark):
 
 def test_bytes_that_are_not_utf8_do_not_fail_the_load(spark, tmp_path):
     # Corrupted bytes and half a surrogate pair, made up for the test.
-    (tmp_path / "t.json").write_bytes(b'{"id":1,"v":"\xff"} x\n\xfe\xfe\n[{"id":2,"v":"\\ud800"}]\n')
+    content = b'{"id":1,"v":"\xff"} x\n\xfe\xfe\n[{"id":2,"v":"\\ud800"}]\n'
+    (tmp_path / "t.json").write_bytes(content)
     records = parse_records(read_lines(spark, tmp_path, "t"), ID_AND_TEXT)
     assert bag(records.select("id")) == bag([(1,), (None,), (2,)])
 
@@ -164,5 +166,5 @@ def test_filters_do_not_repeat_the_parsing_and_still_reach_the_scan(spark, tmp_p
     undeclared = scalar_fields(lines).where("field = 'id' AND long_value > 0 AND line_id < 5")
     for rows, parser in ((declared, "from_json("), (undeclared, "parseJson(if")):
         plan = final_plan(rows)
-        assert (plan.count(parser), plan.count("ArrowEvalPython"), plan.count("FileScan")) == (1, 1, 1)
+        assert [plan.count(step) for step in (parser, "ArrowEvalPython", "FileScan")] == [1, 1, 1]
         assert "LessThan(line_id,5)" in plan and "Exchange" not in plan

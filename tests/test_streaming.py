@@ -62,7 +62,8 @@ def assert_target_equals(awkward_register, target):
 def test_every_line_ends_up_once_in_the_target_or_the_quarantine(
     spark, static, tmp_path, target, run_with_crashes, assert_target_equals
 ):
-    names, quarantine = load_dictionary(static.table("city"), CITY_NAMES), Target(spark, tmp_path / "q")
+    names = load_dictionary(static.table("city"), CITY_NAMES)
+    quarantine = Target(spark, tmp_path / "quarantine")
     run_with_crashes(lambda lines, to: jobs.ingest_persons(lines, names, to, quarantine), "pessoa")
     assert_target_equals("stream_ingest_records")
     others = static.table("pessoa").join(target.read(), "line_id", "left_anti")
@@ -96,16 +97,18 @@ def test_daily_figures_are_corrected_and_ignore_repeats(run_with_crashes, assert
     assert_target_equals("stream_daily_scores")
 
 
-def test_each_payment_is_packed_once_and_only_last_chunks_are_short(static, target, run_with_crashes):
+def test_each_payment_is_packed_once_into_full_chunks(static, target, run_with_crashes):
     run_with_crashes(lambda rows, to: jobs.pack_payments(rows, to, Chunking(10)), "payments")
     chunks = defaultdict(list)
-    for account, _, ids in sorted(bag(target.read().select("account_id", "chunk_no", "payments.payment_id"))):
+    rows = target.read().select("account_id", "chunk_no", "payments.payment_id").collect()
+    for account, _, ids in sorted(rows):
         chunks[account].append(ids)
     for lists in chunks.values():
         full = [11] + [10] * (len(lists) - 1)
         assert list(map(len, lists[:-1])) == full[:-1] and 0 < len(lists[-1]) <= full[-1]
     stored = bag((account, n) for account, lists in chunks.items() for ids in lists for n in ids)
-    assert stored == bag(static.table("payments").select("account_id", "payment_id").dropna().distinct())
+    delivered = static.table("payments").select("account_id", "payment_id")
+    assert stored == bag(delivered.dropna().distinct())
 
 
 @pytest.mark.parametrize("register", ["sample_register", "awkward_register"])

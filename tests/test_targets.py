@@ -24,7 +24,8 @@ def test_a_write_of_no_rows_creates_the_declared_table(spark, target):
     target.write(spark.range(0), DECLARED)
     reader = Target(spark, target.path)
     assert (reader.read().count(), reader.read().columns) == (0, ["id", "name"])
-    assert (reader.schema()["id"].nullable, reader.schema()["id"].metadata) == (False, {"comment": "row key"})
+    key = reader.schema()["id"]
+    assert (key.nullable, key.metadata) == (False, {"comment": "row key"})
 
 
 def test_overwriting_replaces_rows_and_schema_together(spark, target, people):
@@ -59,7 +60,8 @@ def test_modes_and_descriptions_survive_a_rewrite_and_reach_the_files(spark, tar
     declared = target.schema()
     target.compact()
     assert target.schema() == declared
-    assert spark.read.parquet(*target.data_folders()).schema["id"].metadata == {"comment": "row key"}
+    files = spark.read.parquet(*target.data_folders())
+    assert files.schema["id"].metadata == {"comment": "row key"}
     assert len(target.unused_folders()) == 1
 
 
