@@ -1,13 +1,18 @@
-"""Command line for the file-based jobs and for looking after their targets."""
+"""Run rowloom's jobs, streams and queries, and look after their targets."""
 
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
+from rowloom.catalog import QUERIES
 from rowloom.jobs import denormalize
+from rowloom.register import Register
 from rowloom.session import build_session
 from rowloom.sources.targets import Target
+from rowloom.streaming import feeds
 
 JOBS = {
     "person-scores": denormalize.person_scores,
@@ -15,39 +20,64 @@ JOBS = {
     "city-scores": denormalize.city_scores,
     "nested-scores": denormalize.nested_scores,
 }
+STREAMS = {
+    "stream-persons": feeds.persons,
+    "stream-line-health": feeds.line_health,
+    "stream-scores": feeds.scores,
+    "stream-pairs": feeds.pairs,
+    "stream-changes": feeds.changes,
+    "stream-daily-scores": feeds.daily_scores,
+    "stream-payments": feeds.payments,
+}
+_TARGET_HELP = "path of the target table"
+_DATA_HELP = "folder with the register's <table>.parquet tables"
 
 
-def _run_job(target: Target, options: argparse.Namespace) -> None:
-    job = JOBS[options.command]
-    report = job(target.spark, options.input, target, options.overwrite, strict=options.strict)
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, target = JOBS[options.command], Target(spark, options.target)
+    report = job(spark, options.input, target, options.overwrite, strict=options.strict)
     if options.view:
         target.publish(options.view)
     print(json.dumps(report, indent=2))
 
 
-def _compact(target: Target, _options: argparse.Namespace) -> None:
-    target.compact()
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    register, target = Register(spark, options.data), Target(spark, options.target)
+    STREAMS[options.command](register, target, options.every).awaitTermination()
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = QUERIES[options.name](spark, options.data)
+    if options.target:
+        Target(spark, options.target).write(rows)
+    else:
+        rows.show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    Target(spark, options.target).compact()
 
 
-def _list_unused(target: Target, _options: argparse.Namespace) -> None:
-    for folder in target.unused_folders():
+def _list_unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Target(spark, options.target).unused_folders():
         print(folder)
 
 
+def _add_command(commands, name: str, action: Callable, doing: Callable) -> argparse.ArgumentParser:
+    summary = doing.__doc__.splitlines()[0].replace("``", "")
+    command = commands.add_parser(name, help=summary, description=summary)
+    command.set_defaults(action=action)
+    return command
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rowloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add_command(name: str, action, described_by) -> argparse.ArgumentParser:
-        summary = described_by.__doc__.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--target", required=True, help="path of the target table")
-        command.set_defaults(action=action)
-        return command
-
     for name, job in JOBS.items():
-        command = add_command(name, _run_job, job)
+        command = _add_command(commands, name, _run_job, job)
         command.add_argument("--input", required=True, help="folder with the <table>.json exports")
+        command.add_argument("--target", required=True, help=_TARGET_HELP)
         command.add_argument(
             "--overwrite",
             action=argparse.BooleanOptionalAction,
@@ -56,14 +86,30 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--strict", action="store_true", help="fail on keys of the wrong type")
         command.add_argument("--view", help="also publish the target as this catalog view")
-    add_command("compact", _compact, Target.compact)
-    add_command("unused-folders", _list_unused, Target.unused_folders)
+
+    for name, feed in STREAMS.items():
+        command = _add_command(commands, name, _run_stream, feed)
+        command.add_argument("--data", required=True, help=_DATA_HELP)
+        command.add_argument("--target", required=True, help=_TARGET_HELP)
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    queries = commands.add_parser("query", help="Run one of the ready-made queries.")
+    names = queries.add_subparsers(dest="name", required=True, metavar="name")
+    for name, query in QUERIES.items():
+        command = _add_command(names, name, _run_query, query)
+        command.add_argument("--data", required=True, help=_DATA_HELP)
+        command.add_argument("--target", help="store the result here instead of showing its start")
+
+    for command in (
+        _add_command(commands, "compact", _compact, Target.compact),
+        _add_command(commands, "unused-folders", _list_unused, Target.unused_folders),
+    ):
+        command.add_argument("--target", required=True, help=_TARGET_HELP)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in a session of its own unless one is given."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = build_session(f"rowloom {options.command}")
-    options.action(Target(spark, options.target), options)
+    options.action(spark or build_session(f"rowloom {options.command}"), options)

@@ -51,11 +51,16 @@ def _text_to_timestamp(text: str) -> str:
     )
 
 
+def _text_to_date(text: str) -> str:
+    return f"if({_matches(text, _DATE)}, try_cast({text} AS DATE), NULL)"
+
+
 _FROM_TEXT = {
     T.LongType(): _text_to_bigint,
     T.DoubleType(): _text_to_double,
     T.BooleanType(): _text_to_boolean,
     T.TimestampType(): _text_to_timestamp,
+    T.DateType(): _text_to_date,
 }
 
 
@@ -78,6 +83,8 @@ def convert(value: str, source: T.DataType, declared: T.DataType) -> str:
         return f"CAST(NULL AS {name})"
     if source == T.StringType() and declared in _FROM_TEXT:
         return _FROM_TEXT[declared](f"trim({value})")
+    if source == T.StringType() and isinstance(declared, T.IntegralType):
+        return f"try_cast({convert(value, source, T.LongType())} AS {name})"
     if is_number and declared == T.TimestampType():
         return _from_epoch_seconds(value)
     if is_number and isinstance(declared, T.NumericType):

@@ -1,48 +1,42 @@
 """The streaming jobs as queries: each catches up with the register and reads its target back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.functions.lists import length_or_zero, total
 from rowloom.jobs.persons import COLUMNS
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.joins import attach
-from rowloom.operators.lookups import load_dictionary
-from rowloom.register import CITY_NAMES, Register
+from rowloom.register import Register
 from rowloom.sources.targets import scratch_target
-from rowloom.streaming import jobs
+from rowloom.streaming import feeds
+
+
+def _caught_up(feed: Callable, spark: SparkSession, data_dir: str) -> DataFrame:
+    target = scratch_target(spark, feed.__name__)
+    feed(Register(spark, data_dir), target).awaitTermination()
+    return target.read()
 
 
 def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed person records, loaded as they arrive and labelled with their city."""
-    register, target = Register(spark, data_dir), scratch_target(spark, "persons")
-    city_names = load_dictionary(register.lines("city"), CITY_NAMES)
-    lines, quarantine = register.lines("pessoa", streaming=True), scratch_target(spark, "unkeyed")
-    jobs.ingest_persons(lines, city_names, target, quarantine).awaitTermination()
-    return target.read()
+    return _caught_up(feeds.persons, spark, data_dir)
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of blank, malformed and badly keyed score lines per delivery."""
-    target = scratch_target(spark, "line-health")
-    lines = Register(spark, data_dir).lines("score1", streaming=True)
-    jobs.count_line_health(lines, target).awaitTermination()
-    return target.read()
+    return _caught_up(feeds.line_health, spark, data_dir)
 
 
 def stream_denormalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs, appended as scores arrive for persons who are already known."""
-    register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
-    scores, persons = register.lines("score1", streaming=True), register.lines("pessoa")
-    jobs.join_arriving_scores(scores, persons, target).awaitTermination()
-    return target.read().drop("pessoa_batch_no", "score1_batch_no")
+    return _caught_up(feeds.scores, spark, data_dir).drop("pessoa_batch_no", "score1_batch_no")
 
 
 def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs of two streams, with the deliveries that a score had to wait."""
-    register, target = Register(spark, data_dir), scratch_target(spark, "pairs")
-    persons, scores = (register.lines(export, streaming=True) for export in ("pessoa", "score1"))
-    jobs.join_both_streams(persons, scores, target).awaitTermination()
-    return target.read().selectExpr(
+    return _caught_up(feeds.pairs, spark, data_dir).selectExpr(
         "* EXCEPT (pessoa_batch_no, score1_batch_no)",
         "greatest(bigint(pessoa_batch_no) - score1_batch_no, 0) AS batches_waited",
     )
@@ -50,25 +44,18 @@ def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current persons under a stream of changes that may be late, repeated or out of order."""
-    register, target = Register(spark, data_dir), scratch_target(spark, "persons")
-    changes, persons = register.lines("pessoa_changes", streaming=True), register.lines("pessoa")
-    jobs.follow_changes(changes, persons, target).awaitTermination()
-    return target.read().selectExpr("pessoa_id", *COLUMNS, "change_count", "last_changed_at")
+    persons = _caught_up(feeds.changes, spark, data_dir)
+    return persons.selectExpr("pessoa_id", *COLUMNS, "change_count", "last_changed_at")
 
 
 def stream_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and range of the distinct scores of each UTC day and model."""
-    target = scratch_target(spark, "daily-scores")
-    lines = Register(spark, data_dir).lines("score1", streaming=True)
-    jobs.total_daily_scores(lines, target).awaitTermination()
-    return target.read()
+    return _caught_up(feeds.daily_scores, spark, data_dir)
 
 
 def stream_nest_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and total of each nested row of streamed payments, beside its account's total."""
-    target = scratch_target(spark, "ledger")
-    jobs.pack_payments(Register(spark, data_dir).stream("payments"), target).awaitTermination()
-    chunks = target.read().selectExpr(
+    chunks = _caught_up(feeds.payments, spark, data_dir).selectExpr(
         "account_id",
         "chunk_no",
         f"{length_or_zero('payments.amount_cents')} AS child_count",

@@ -1,4 +1,4 @@
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +14,8 @@ def micros(*parts):
 
 
 READINGS = {
+    "INT": {"12.0": 12},
+    "DATE": {"2024-02-29 ": date(2024, 2, 29)},
     "BIGINT": {" 12 ": 12, "-007": -7, "12.00": 12, str(-(2**63)): -(2**63)},
     "DOUBLE": {"1.5": 1.5, " -0.5e1": -5.0, "4.9140E+02": 491.4, "7": 7.0, "1e-999": 0.0},
     "BOOLEAN": {"true": True, " FaLsE ": False},
@@ -30,6 +32,8 @@ READINGS = {
     },
 }
 INVALID = {
+    "INT": ["1.5", str(2**31)],
+    "DATE": ["2023-02-29", "2024-03", "2024-03-01T10:00:00"],
     "BIGINT": ["1.5", "1e0", "+1", "12.", "１２", "1 2", "\t1", "1\n", str(2**63)],
     "DOUBLE": ["NaN", "Infinity", "1e999", "1,50", ".5", "1.", "01", "266.10d", "0x1p3"],
     "BOOLEAN": ["yes", "1", "t", "falſe"],

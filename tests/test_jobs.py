@@ -11,7 +11,6 @@ from rowloom.jobs.payments import add_to_ledger
 from rowloom.jobs.refresh import refresh_pairs
 from rowloom.jobs.validate import load_validated
 from rowloom.register import Register
-from rowloom.session import SETTINGS, using_settings
 from rowloom.sources.targets import Load, Target
 from rowloom.sql_checks import check_sql
 from tests.support import Crash, CrashingTarget, assert_same_table, bag, frame, run_sql
@@ -109,17 +108,25 @@ def test_scores_are_nested_in_order_and_split(spark, folder, target):
 
 def test_the_command_line_runs_a_job_and_maintains_its_target(spark, folder, target, capsys):
     job = ["person-scores", "--input", str(folder), "--target", target.path]
-    with using_settings(spark, {k: v for k, v in SETTINGS.items() if k.startswith("spark.sql.")}):
-        cli.main(job)
-        assert json.loads(capsys.readouterr().out)["score1"]["line_count"] == 6
-        cli.main([*job, "--no-overwrite", "--view", "person_scores"])
-        assert bag(spark.table("person_scores")) == bag(PAIRS * 2)
-        cli.main(["compact", "--target", target.path])
-        capsys.readouterr()
-        cli.main(["unused-folders", "--target", target.path])
+    cli.main(job, spark)
+    assert json.loads(capsys.readouterr().out)["score1"]["line_count"] == 6
+    cli.main([*job, "--no-overwrite", "--view", "person_scores"], spark)
+    assert bag(spark.table("person_scores")) == bag(PAIRS * 2)
+    cli.main(["compact", "--target", target.path], spark)
+    capsys.readouterr()
+    cli.main(["unused-folders", "--target", target.path], spark)
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_the_command_line_runs_queries_and_resumes_streams(spark, awkward_register, tmp_path):
+    streamed, queried = Target(spark, tmp_path / "streamed"), Target(spark, tmp_path / "queried")
+    data = ["--data", str(awkward_register)]
+    cli.main(["query", "parse_json_records", *data, "--target", queried.path], spark)
+    for _ in range(2):
+        cli.main(["stream-persons", *data, "--target", streamed.path], spark)
+    assert bag(streamed.read().select("pessoa_id")) == bag(queried.read()[["pessoa_id"]].dropna())
+
+
 def test_refreshing_by_delivery_equals_the_whole_join(spark, awkward_register, target):
     register = Register(spark, awkward_register)
     exports = [register.table("pessoa"), register.table("score1")]
