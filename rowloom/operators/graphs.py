@@ -20,10 +20,8 @@ def with_shared_value(members: DataFrame, column: str) -> DataFrame:
     """The rows whose value in a column belongs to several ``node`` ids, with the ``lowest`` one."""
     value = quoted(column)
     members = members.where(f"{value} IS NOT NULL")
-    ranges = aggregate(members, [f"{value} AS _shared"], "min(node) AS lowest", "max(node) AS _top")
-    # Joining on the hash too makes both sides shuffle, which lets Spark split a common value.
-    same_value = F.expr(f"xxhash64({value}) = xxhash64(_shared) AND {value} = _shared")
-    return members.join(ranges.where("lowest < _top"), same_value).drop("_shared", "_top")
+    ranges = aggregate(members, [value], "min(node) AS lowest", "max(node) AS highest")
+    return attach(members, column, ranges.where("lowest < highest").drop("highest"))
 
 
 def links_by_value(members: DataFrame) -> DataFrame:
@@ -43,9 +41,12 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link down to that node's smallest neighbour."""
+    """Move the low end of every link a few steps down, each time to the smallest neighbour."""
     lowest = aggregate(links, ["high"], "min(low) AS lowest").withColumnRenamed("high", "low")
-    return attach(links, "low", lowest, "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    for _ in range(_HOPS_PER_PASS):
+        moved = attach(links, "low", lowest, "left")
+        links = moved.selectExpr("high", "coalesce(lowest, low) AS low")
+    return links
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``group_id``, its group's smallest id, for each linked node but that smallest.
 
-    ``links`` has the columns ``high`` and ``low``, with ``high > low``. This is the alternating
+    ``links`` has the columns ``high`` and ``low``, with ``high > low``. It follows the alternating
     star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), stated
     as aggregates and joins so that no task gathers a whole neighbourhood.
     """

@@ -143,9 +143,14 @@ def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str)
 
 def attach(rows: DataFrame, key: str, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join on a table that was aggregated by the same ``key``, in a way that survives hot keys."""
+    name = quoted(key)
+    if isinstance(rows.schema[key].dataType, T.IntegralType):
+        same_key = f"{name} = {splittable('_fact_key')}"
+    else:
+        # Joining on the hash as well has the same effect for any other type.
+        same_key = f"{name} = _fact_key AND xxhash64({name}) = xxhash64(_fact_key)"
     facts = facts.withColumnRenamed(key, "_fact_key")
-    same_key = F.expr(f"{quoted(key)} = {splittable('_fact_key')}")
-    return rows.join(facts, same_key, how).drop("_fact_key")
+    return rows.join(facts, F.expr(same_key), how).drop("_fact_key")
 
 
 def join_increment(

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from rowloom.functions.text import document_core, folded_name
+from rowloom.operators.aggregates import aggregate
 from rowloom.operators.graphs import group_members, links_by_value, with_shared_value
+from rowloom.operators.joins import attach
 from rowloom.sources.scratch import materialize
 
-# Shorter numbers are too often one typo apart by chance.
-_MIN_DIGITS_FOR_TYPOS = 8
+# Shorter numbers and names are too often equal, or a typo apart, by chance.
+_IS_LONG_NUMBER = "length(core) >= 8"
+_IS_LONG_NAME = "name LIKE '% % %'"
 
 
 def document_groups(records: DataFrame) -> DataFrame:
@@ -30,6 +33,13 @@ def document_groups(records: DataFrame) -> DataFrame:
     )
 
 
+def _completed(people: DataFrame, known: str, gap: str) -> DataFrame:
+    """Records with a gap, filled from the others with their ``known`` value if those all agree."""
+    agreed = f"if(min({gap}) = max({gap}), min({gap}), NULL) AS {gap}"
+    fillings = aggregate(people.dropna(), [known], agreed).dropna()
+    return attach(people.where(f"{gap} IS NULL").drop(gap), known, fillings)
+
+
 def _typo_signatures(people: DataFrame, exact: str, similar: str) -> DataFrame:
     """Texts that are one typo apart agree once at most one character is left out of each."""
     shortened = f"overlay({similar} PLACING '' FROM gap FOR 1)"
@@ -52,16 +62,20 @@ def duplicate_groups(records: DataFrame) -> DataFrame:
     """``id``, ``group_id`` and ``group_size`` for ids that are registrations of one person.
 
     Records of ``id``, ``name`` and ``doc`` match if they have the same document number and names a
-    typo or a word apart, or the same name and numbers a typo apart. Neither a name nor a number is
-    enough by itself. Matching records share a signature, so grouping by signature finds every
-    match in time that is linear in the records, however common a name or number is.
+    typo or a word apart, or the same name and numbers a typo apart. A record with only a long name
+    or only a long number matches if that points to one person alone. Matching records share a
+    signature, so grouping by signature finds every match in time that is linear in the records,
+    however common a name or number is.
     """
     comparable = records.selectExpr(
         "id AS node", f"{folded_name('name')} AS name", f"{document_core('doc')} AS core"
     )
-    people = materialize(comparable.distinct(), "people").dropna()
+    given = materialize(comparable.distinct(), "people")
+    by_name = _completed(given.where(_IS_LONG_NAME), "name", "core")
+    by_number = _completed(given.where(_IS_LONG_NUMBER), "core", "name")
+    people = given.dropna().unionByName(materialize(by_name.unionByName(by_number), "completed"))
     same_document = with_shared_value(people, "core")
-    same_name = with_shared_value(people.where(f"length(core) >= {_MIN_DIGITS_FOR_TYPOS}"), "name")
+    same_name = with_shared_value(people.where(_IS_LONG_NUMBER), "name")
     signatures = (
         _typo_signatures(same_document, "core", "name")
         .union(_word_signatures(same_document))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.operators.changes import newest_per_key
 from rowloom.operators.graphs import chain_roots
+from rowloom.operators.joins import key_by
 from rowloom.operators.matching import document_groups, duplicate_groups
-from rowloom.register import KEY, Register, keyed_records
+from rowloom.operators.records import parse_records
+from rowloom.register import KEY, Register, fields_of, keyed_records
 from rowloom.sources.scratch import materialize
 
 
@@ -33,7 +35,11 @@ def match_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per such id, with its latest name and number. ``canonical_id``, the smallest
     of a person's ids, is the key under which to bring their scores together.
     """
-    records = materialize(Register(spark, data_dir).records("pessoa", "nome", "doc"), "persons")
+    # A document number that was exported as a number is still evidence, so any scalar is taken.
+    fields = fields_of("pessoa", "nome") | {"doc": "variant"}
+    parsed = key_by(parse_records(Register(spark, data_dir).lines("pessoa"), fields), KEY)
+    needed = parsed.selectExpr("line_id", KEY, "nome", "string(doc) AS doc")
+    records = materialize(needed, "persons")
     groups = duplicate_groups(records.withColumnRenamed("nome", "name"))
     latest = newest_per_key(records, KEY, ["line_id"], ["nome", "doc"])
     return groups.join(latest, KEY).selectExpr(

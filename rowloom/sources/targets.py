@@ -24,7 +24,9 @@ from rowloom.operators.conform import conform
 from rowloom.sources.folders import Folder
 from rowloom.sources.scratch import scratch_path
 
-MAX_PATCHES = 16
+# Streams write often and little. Small writes are merged whenever this many have piled up.
+MERGE_AFTER = 16
+_SMALL_FOLDER_BYTES = 2**30
 
 
 class Load(NamedTuple):
@@ -114,7 +116,10 @@ class Target:
             self._require_columns(declared, current)
             written = [self._stage(rows, current.struct)]
             changes = {"folders": [*current.folders, *written]}
-        return self._scan(self._commit(current, load, **changes), written)
+        current = self._commit(current, load, **changes)
+        if len(current.folders) % MERGE_AFTER == 0:
+            self._merge_small_folders(current)
+        return self._scan(current, written)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, load: Load | None = None) -> None:
         """Replace the stored rows that have the keys of ``rows``, and insert the others.
@@ -133,7 +138,7 @@ class Target:
             raise ValueError(f"{self.path} has upserts by {', '.join(current.key)}")
         patches = [*current.patches, self._stage(rows, current.struct)]
         current = self._commit(current, load, patches=patches, key=list(key))
-        if len(patches) >= MAX_PATCHES:
+        if len(patches) >= MERGE_AFTER:
             self._fold_patches(current)
 
     def compact(self) -> None:
@@ -230,6 +235,13 @@ class Target:
         kept = rows.alias("old").join(patched, F.expr(same_key), "left_anti")
         return kept.union(self._patch_rows(version))
 
+    def _merge_small_folders(self, current: _Version) -> None:
+        small = [n for n in current.folders if self._folder.size_of(n) < _SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            merged = self._stage(self._scan(current, small), current.struct)
+            large = [name for name in current.folders if name not in small]
+            self._commit(current, None, folders=[*large, merged])
+
     def _fold_patches(self, current: _Version) -> None:
         """Merge the patches into one, or into the table once they weigh as much as it does."""
         patch_bytes = sum(map(self._folder.size_of, current.patches))

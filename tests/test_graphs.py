@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 from rowloom.operators.graphs import chain_roots, group_members
@@ -90,6 +91,15 @@ def test_spelling_does_not_hide_a_duplicate_and_one_clue_does_not_make_one(spark
     assert bag(groups) == bag((n, 0, len(same)) for n in range(len(same)))
 
 
+def test_a_record_with_one_clue_matches_only_if_the_clue_is_unambiguous(spark):
+    # Names and document numbers made up for the test.
+    rows = [(1, "Ana Reis Lobo", "11223344"), (2, "Ana Reis Lobo", None), (3, None, "11223344")]
+    rows += [(4, "Rui da Silva", "55667788"), (5, "Rui da Silva", "90909090")]
+    rows += [(6, "Rui da Silva", None), (7, "Eva Reis", "12"), (8, "Eva Reis", ""), (9, "", "12")]
+    groups = duplicate_groups(frame(spark, rows, "id BIGINT, name STRING, doc STRING"))
+    assert bag(groups) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
+
+
 def test_persons_with_identical_name_and_document_are_matched(spark, sample_register):
     rows = match_duplicate_persons(spark, str(sample_register)).collect()
     canonical = {row.pessoa_id: row.canonical_id for row in rows}
@@ -100,3 +110,23 @@ def test_persons_with_identical_name_and_document_are_matched(spark, sample_regi
     groups = run_sql(sample_register, twins)["ids"].to_pylist()
     assert groups and len(canonical) == len(rows)
     assert all(len({canonical[person] for person in ids}) == 1 for ids in groups)
+
+
+def test_matches_agree_with_the_documents_on_scores_that_the_matcher_never_sees(spark, data_root):
+    folder = data_root / "sf0.1"
+    usual_documents = with_views("""
+        SELECT id, mode(core) AS core
+        FROM (SELECT id, nullif(ltrim(regexp_replace(doc, '[^0-9]', '', 'g'), '0'), '') AS core
+              FROM score1_records SEMI JOIN pessoa_records USING (id))
+        GROUP BY id HAVING count(core) >= 3""")
+    evidence = {row["id"]: row["core"] for row in run_sql(folder, usual_documents).to_pylist()}
+
+    def pairs(group_of):
+        groups = defaultdict(list)
+        for person in sorted(group_of.keys() & evidence.keys()):
+            groups[group_of[person]].append(person)
+        return {pair for group in groups.values() for pair in combinations(group, 2)}
+
+    matches = match_duplicate_persons(spark, str(folder)).select("pessoa_id", "canonical_id")
+    found, true = pairs(dict(matches.collect())), pairs(evidence)
+    assert len(found & true) >= max(0.99 * len(found), 0.95 * len(true)) > 0

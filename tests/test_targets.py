@@ -85,7 +85,7 @@ def test_a_writer_that_was_overtaken_fails(spark, target, people):
 
 @pytest.mark.parametrize("stored_rows", [2, 5000])
 def test_upserts_equal_dictionary_updates_across_folding(target, people, monkeypatch, stored_rows):
-    monkeypatch.setattr(targets, "MAX_PATCHES", 3)
+    monkeypatch.setattr(targets, "MERGE_AFTER", 3)
     expected = {}
     for step, keys in enumerate([range(stored_rows), (1, None), (1, -2), (None,), (), (-2, 0)]):
         changes = dict.fromkeys(keys, f"step {step}")
@@ -94,6 +94,14 @@ def test_upserts_equal_dictionary_updates_across_folding(target, people, monkeyp
         assert bag(target.read()) == bag(expected.items())
 
 
+def test_small_appends_are_merged_without_losing_rows_or_loads(target, people, monkeypatch):
+    monkeypatch.setattr(targets, "MERGE_AFTER", 3)
+    for number in [*range(6), 2]:
+        target.write(people((number, "a")), overwrite=False, load=Load("stream", number))
+        assert len(target.data_folders()) < 3
+    assert bag(target.read()) == bag((number, "a") for number in range(6))
+
+
 def test_a_published_view_shows_all_appends(spark, target, people):
     for row in ((1, "a"), (2, "b")):
         target.write(people(row), overwrite=False)
