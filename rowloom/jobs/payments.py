@@ -8,7 +8,7 @@ from rowloom.operators.joins import inner_join
 from rowloom.operators.lookups import replace_ids
 from rowloom.operators.nesting import Children, cogroup, extend_chunks
 from rowloom.register import keyed_records
-from rowloom.sources.scratch import scratch_scope
+from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
 
 WIDE_PAYMENTS = """payments_payment_id BIGINT, payments_paid_at TIMESTAMP,
@@ -36,6 +36,21 @@ def widen_payments(
     target.write(wide, WIDE_PAYMENTS)
 
 
+def not_in_ledger(target: Target, payments: DataFrame) -> DataFrame:
+    """One row for each ``payment_id`` that a nested table does not hold yet.
+
+    The stored ids are narrowed to the given ones first, so a small delivery is broadcast and the
+    table is only scanned, for that one field.
+    """
+    given = materialize(payments.dropDuplicates(["payment_id"]), "payments")
+    if not target.exists():
+        return given
+    stored = target.read().selectExpr("explode(payments.payment_id) AS payment_id")
+    repeated = stored.join(given, "payment_id", "left_semi")
+    unseen = given.join(repeated, "payment_id", "left_anti").select(given.columns)
+    return materialize(unseen, "unseen-payments")
+
+
 def add_to_ledger(
     target: Target,
     payments: DataFrame,

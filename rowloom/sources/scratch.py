@@ -57,13 +57,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and read them back, in the ``reader`` session if one is given.
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and read them back.
 
     This cuts their lineage and tells the optimizer their real size, so that it broadcasts them
     only if they are small.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

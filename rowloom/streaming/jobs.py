@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.functions.lists import Chunking
 from rowloom.functions.times import plausible_seconds, utc_date
-from rowloom.jobs.payments import add_to_ledger
+from rowloom.jobs.payments import add_to_ledger, not_in_ledger
 from rowloom.jobs.persons import COLUMNS, RECORD_ORDER, change_records, person_records
 from rowloom.jobs.refresh import TRACED_PAIRS, add_pairs, traced_records
 from rowloom.operators.aggregates import aggregate
@@ -156,13 +156,13 @@ def pack_payments(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each account's payments in nested rows of bounded length, storing each payment once."""
-    unseen = first_arrivals(payments.where("account_id IS NOT NULL"), ["payment_id"])
+    """Keep each account's payments in nested rows of bounded length, storing each payment once.
+
+    The table itself tells which payments have been seen, so the stream needs no state.
+    """
 
     def write(batch: DataFrame, load: Load) -> None:
-        # Nesting reads its input more than once, while the state must be updated only once. It
-        # also wants adaptive execution, which the session of a stateful stream turns off.
         with scratch_scope(target.spark):
-            add_to_ledger(target, materialize(batch, "payments", target.spark), chunking, load=load)
+            add_to_ledger(target, not_in_ledger(target, batch), chunking, load=load)
 
-    return start_stream(unseen, target, write, large_state=True, every=every)
+    return start_stream(payments.where("account_id IS NOT NULL"), target, write, every=every)
