@@ -39,13 +39,14 @@ def widen_payments(
 def not_in_ledger(target: Target, payments: DataFrame) -> DataFrame:
     """One row for each ``payment_id`` that a nested table does not hold yet.
 
-    The stored ids are narrowed to the given ones first, so a small delivery is broadcast and the
-    table is only scanned, for that one field.
+    A redelivered payment is an exact copy, so only its own account has to be searched. A small
+    delivery is broadcast, and the table is only scanned, for its ids.
     """
     given = materialize(payments.dropDuplicates(["payment_id"]), "payments")
     if not target.exists():
         return given
-    stored = target.read().selectExpr("explode(payments.payment_id) AS payment_id")
+    accounts = materialize(given.select("account_id").distinct(), "accounts")
+    stored = target.read(only=accounts).selectExpr("explode(payments.payment_id) AS payment_id")
     repeated = stored.join(given, "payment_id", "left_semi")
     unseen = given.join(repeated, "payment_id", "left_anti").select(given.columns)
     return materialize(unseen, "unseen-payments")
@@ -66,7 +67,8 @@ def add_to_ledger(
     children = Children("payments", payments, "account_id", ["booked_at", "payment_id"])
     with scratch_scope(target.spark):
         if target.exists():
-            chunks = extend_chunks(target.read(), children, chunking)
+            accounts = materialize(payments.select("account_id").distinct(), "accounts")
+            chunks = extend_chunks(target.read(only=accounts), children, chunking)
         else:
             chunks = cogroup("account_id", [children], chunking)
         target.upsert(chunks, ["account_id", "chunk_no"], load=load)

@@ -12,7 +12,7 @@ from rowloom.operators.changes import LatestValues
 from rowloom.operators.records import health_counts, parse_records
 from rowloom.register import KEY, fields_of
 from rowloom.sources.scratch import materialize, scratch_scope
-from rowloom.sources.targets import Target
+from rowloom.sources.targets import Load, Target
 
 FIELDS = ("nome", "doc", "score", "city")
 COLUMNS = tuple(f"pessoa_{field}" for field in FIELDS)
@@ -39,16 +39,23 @@ def load_persons(target: Target, lines: DataFrame) -> None:
     target.write(CURRENT_PERSONS.of(person_records(lines), RECORD_ORDER))
 
 
+def merge_records(
+    target: Target, table: LatestValues, records: DataFrame, load: Load | None = None
+) -> None:
+    """Merge records into a stored table, reading and writing only the persons that they name."""
+    with scratch_scope(target.spark):
+        changes = materialize(table.of(records, RECORD_ORDER), "changes")
+        stored = target.read(only=changes.select(table.key))
+        target.upsert(table.combine(stored, changes), [table.key], load=load)
+
+
 def merge_changes(target: Target, lines: DataFrame) -> dict[str, int]:
     """Update known ids and insert new ones, and return the counts of the lines read.
 
-    Only the persons that the changes name are written. Merging the same lines again changes
-    nothing, and a failed merge leaves the table as it was.
+    Merging the same lines again changes nothing, and a failed merge leaves the table as it was.
     """
     meter = Meter(change_records(lines), *health_counts())
-    with scratch_scope(target.spark):
-        changes = materialize(CURRENT_PERSONS.of(meter.rows, RECORD_ORDER), "changes")
-        target.upsert(CURRENT_PERSONS.merge(target.read(), changes), [CURRENT_PERSONS.key])
+    merge_records(target, CURRENT_PERSONS, meter.rows)
     counts = meter.read()
     log_faults("pessoa_changes", counts)
     return counts

@@ -7,6 +7,7 @@ a hot key are reduced before the shuffle.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -37,8 +38,9 @@ class LatestValues:
         inputs = (f"{value} AS {quoted(name)}" for name, (_, value) in self.summaries.items())
         return self.combine(key_by(records, self.key).selectExpr("*", *stamps, *inputs))
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows that have their stamps already."""
+    def combine(self, *tables: DataFrame) -> DataFrame:
+        """Merge tables whose rows have their stamps already into one row per key."""
+        rows = reduce(DataFrame.unionByName, tables)
         aggregates = []
         for column in self.columns:
             value, stamp = quoted(column), _stamp(column)
@@ -48,11 +50,6 @@ class LatestValues:
             aggregates.append(f"{function}({quoted(column)}) AS {quoted(column)}")
         return aggregate(rows, [quoted(self.key)], *aggregates)
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new rows for the keys in ``changes``. Other stored rows are not in the result."""
-        touched = stored.join(changes, self.key, "left_semi")
-        return self.combine(touched.unionByName(changes))
-
 
 def newest_per_key(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]

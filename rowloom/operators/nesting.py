@@ -189,19 +189,20 @@ def extend_chunks(
 ) -> DataFrame:
     """The chunks that change or appear when new children join the ends of the stored lists.
 
-    ``stored`` has the columns of :func:`cogroup`. A parent's last chunk is filled up before
-    another starts. No other stored chunk is in the result.
+    ``stored`` has the columns of :func:`cogroup`, and need only cover the children's parents. A
+    parent's last chunk is filled up before another starts. No other stored chunk is in the result.
     """
     key, name = quoted(children.key), quoted(children.name)
-    end = f"{chunking.start_of('chunk_no')} + {length_or_zero(name)}"
-    # A full chunk never changes, so its children are left behind before any shuffle.
-    has_room = f"{end} < {chunking.start_of('(chunk_no + 1)')}"
-    ends = stored.selectExpr(key, f"{end} AS _end", f"if({has_room}, {name}, NULL) AS _tail")
-    parents = materialize(children.rows.select(key).distinct(), "parents")
+    start, limit = chunking.start_of("chunk_no"), chunking.start_of("(chunk_no + 1)")
+    end = f"{start} + {length_or_zero(name)}"
+    # A full chunk never changes, so only its number goes into the shuffle and not its children.
+    limits = stored.selectExpr(key, f"{limit} AS _limit")
+    unfilled = stored.where(f"{end} < {limit}")
+    unfilled = unfilled.selectExpr(key, f"{end} AS _end", f"{name} AS _tail")
     tails = aggregate(
-        ends.join(parents, children.key, "left_semi"),
+        _union([limits, unfilled]),
         [f"{splittable(key)} AS _key"],
-        "max(_end) AS _filled",
+        "coalesce(max(_end), max(_limit)) AS _filled",
         "any_value(_tail, true) AS _tail",
     )
     chunk = chunking.chunk_of("coalesce(_filled, 0) + _position")

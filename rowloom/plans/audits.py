@@ -101,7 +101,7 @@ def target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Only the persons that a change names can differ.
     old = old.join(changes, table.key, "left_semi")
-    new = table.combine(old.union(changes))
+    new = table.combine(old, changes)
     bare = dict(zip(persons.COLUMNS, persons.FIELDS))
     before, after = old.withColumnsRenamed(bare), new.withColumnsRenamed(bare)
     return differences(before, after, table.key, persons.FIELDS).selectExpr(

@@ -112,7 +112,8 @@ class Register:
     def lines(self, export: str, *, streaming: bool = False) -> DataFrame:
         """An export's lines, in enough partitions to parse them on all cores."""
         stored = self.table(export)
-        lines, tasks = self.stream(export) if streaming else stored, parsing_tasks(stored)
+        lines = self.stream(export) if streaming else stored
+        tasks = parsing_tasks(stored)
         return lines.repartition(tasks, "line_id") if tasks else lines
 
     def records(self, export: str, *names: str, namespace: str | None = None) -> DataFrame:

@@ -18,7 +18,9 @@ def read_table(spark: SparkSession, folder: str, table: str, schema: Schema) ->
 def stream_table(spark: SparkSession, folder: str, table: str, schema: Schema) -> DataFrame:
     """A table as a stream of the files it has and will get."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark skips a file whose modification time is a week behind the newest one.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(**options)
     # A stream accepts a single file only through a pattern, hence the braces.
     return reader.parquet(f"{folder}/{{{table}.parquet}}")
 

@@ -85,9 +85,20 @@ class Target:
         """Whether a load has been written."""
         return self._current().has(load)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the frame."""
-        return self._rows(self._existing())
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now. Later writes do not change the frame.
+
+        ``only`` holds values of key columns and picks the rows that have them. It is applied right
+        at the scans, so a merge can fetch its few keys without shuffling the table.
+        """
+        version = self._existing()
+        rows = self._scan(version, version.folders, only)
+        if not version.patches:
+            return rows
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, version.key))
+        patched = self._scan(version, version.patches, only).alias("new")
+        kept = rows.alias("old").join(patched, F.expr(same_key), "left_anti")
+        return kept.union(self._patch_rows(version, only))
 
     def write(
         self,
@@ -211,30 +222,26 @@ class Target:
             stored = current.struct.simpleString()
             raise ValueError(f"{self.path} holds {stored}, not {given.simpleString()}")
 
-    def _scan(self, version: _Version, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(version.struct).parquet(*map(self._folder.child, names))
+    def _scan(
+        self, version: _Version, names: Sequence[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self.spark.read.schema(version.struct).parquet(*map(self._folder.child, names))
+        if only is None:
+            return rows
+        return rows.join(only, only.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
 
-    def _patch_rows(self, version: _Version) -> DataFrame:
+    def _patch_rows(self, version: _Version, only: DataFrame | None = None) -> DataFrame:
         """The newest patched row of each key. A key occurs at most once per patch."""
         if len(version.patches) == 1:
-            return self._scan(version, version.patches)
+            return self._scan(version, version.patches, only)
         patches = (
-            self._scan(version, [name]).selectExpr("*", f"{age} AS _patch")
+            self._scan(version, [name], only).selectExpr("*", f"{age} AS _patch")
             for age, name in enumerate(version.patches)
         )
         newest = f"max(_patch) OVER (PARTITION BY {name_list(version.key)}) AS _newest"
         rows = reduce(DataFrame.union, patches).selectExpr("*", newest)
         return rows.where("_patch = _newest").drop("_patch", "_newest")
 
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(version, version.folders)
-        if not version.patches:
-            return rows
-        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, version.key))
-        patched = self._scan(version, version.patches).alias("new")
-        kept = rows.alias("old").join(patched, F.expr(same_key), "left_anti")
-        return kept.union(self._patch_rows(version))
-
     def _merge_small_folders(self, current: _Version) -> None:
         small = [n for n in current.folders if self._folder.size_of(n) < _SMALL_FOLDER_BYTES]
         if len(small) > 1:

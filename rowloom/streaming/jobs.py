@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from rowloom.functions.lists import Chunking
 from rowloom.functions.times import plausible_seconds, utc_date
 from rowloom.jobs.payments import add_to_ledger, not_in_ledger
-from rowloom.jobs.persons import COLUMNS, RECORD_ORDER, change_records, person_records
+from rowloom.jobs.persons import (
+    COLUMNS,
+    RECORD_ORDER,
+    change_records,
+    merge_records,
+    person_records,
+)
 from rowloom.jobs.refresh import TRACED_PAIRS, add_pairs, traced_records
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.changes import LatestValues
@@ -117,10 +123,7 @@ def follow_changes(
         target.write(_FOLLOWED_PERSONS.of(person_records(person_lines), RECORD_ORDER))
 
     def write(batch: DataFrame, load: Load) -> None:
-        with scratch_scope(target.spark):
-            changes = materialize(_FOLLOWED_PERSONS.of(batch, RECORD_ORDER), "changes")
-            merged = _FOLLOWED_PERSONS.merge(target.read(), changes)
-            target.upsert(merged, [_FOLLOWED_PERSONS.key], load=load)
+        merge_records(target, _FOLLOWED_PERSONS, batch, load)
 
     return start_stream(change_records(change_lines), target, write, every=every)
 

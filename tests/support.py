@@ -71,6 +71,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """The most rows that any one shuffle moves when the frame is computed."""
+    rows.collect()
+    plans, sizes = [rows._jdf.queryExecution().executedPlan().executedPlan()], [0]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            sizes.append(plan.metrics().apply("shuffleRecordsWritten").value())
+        plans += [plan.children().apply(index) for index in range(plan.children().size())]
+    return max(sizes)
+
+
 def largest_partition(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces."""
     sizes = bag(rows.selectExpr("spark_partition_id()"))

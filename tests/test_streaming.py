@@ -1,5 +1,6 @@
 """Streams get their rows shuffled and in several parts, and are killed and restarted on the way."""
 
+import os
 import random
 from collections import defaultdict
 
@@ -34,6 +35,8 @@ def run_with_crashes(spark, awkward_register, tmp_path, target):
         folder = tmp_path / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
         pq.write_table(rows.take(order[part::PARTS]), folder / f"{part}.parquet")
+        # Later parts carry ever older file times, as copies from an archive would.
+        os.utime(folder / f"{part}.parquet", (0, 10**9 - part * 10**8))
 
     def run(job, *tables):
         def catch_up(destination):

@@ -3,11 +3,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from rowloom.session import using_settings
 from rowloom.sources import targets
 from rowloom.sources.exports import read_lines, write_export
 from rowloom.sources.scratch import materialize, scratch_scope, shared_root
 from rowloom.sources.targets import Load, Target
-from tests.support import bag, frame
+from tests.support import bag, frame, largest_shuffle
 
 DECLARED = "id BIGINT NOT NULL COMMENT 'row key', name STRING"
 
@@ -94,6 +95,15 @@ def test_upserts_equal_dictionary_updates_across_folding(target, people, monkeyp
         assert bag(target.read()) == bag(expected.items())
 
 
+def test_fetching_a_few_keys_does_not_shuffle_a_heavily_patched_table(spark, target):
+    for count in (50_000, 20_000, 10_000):
+        target.upsert(spark.range(count).selectExpr(f"{count} AS written", "id"), ["id"])
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        few = target.read(only=spark.range(5_000, 30_000, 10_000))
+        assert bag(few) == bag([(10_000, 5_000), (20_000, 15_000), (50_000, 25_000)])
+        assert 0 < largest_shuffle(few) <= 3
+
+
 def test_small_appends_are_merged_without_losing_rows_or_loads(target, people, monkeypatch):
     monkeypatch.setattr(targets, "MERGE_AFTER", 3)
     for number in [*range(6), 2]:
