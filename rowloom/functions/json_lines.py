@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from rowloom.functions.sql import literal
 
+# Field names that no export is expected to have.
 END_MARKER = "end of line 5f1c9a"
 _ERROR_FIELD = "parse error 5f1c9a"
 _OPTIONS = {
@@ -57,7 +58,8 @@ def is_regular(parsed: str) -> str:
 def declared_value(value: str, column_type: str) -> str:
     """A value from :func:`parse_declared` in its column's type; null if the token is of another."""
     if column_type == "string":
-        return variant_string(value)
+        # Strings are the only values that cast to binary.
+        return f"string(try_cast({value} AS BINARY))"
     if column_type == "variant":
         return f"if(schema_of_variant({value}) RLIKE '^(VOID|OBJECT|ARRAY)', NULL, {value})"
     return value
@@ -68,11 +70,6 @@ def parse_undeclared(line: str) -> str:
     return f"try_cast(try_parse_json({_marked(line)}) AS MAP<STRING, VARIANT>)"
 
 
-def variant_string(value: str) -> str:
-    """A variant's value if it is a string. Strings are the only values that cast to binary."""
-    return f"string(try_cast({value} AS BINARY))"
-
-
 def token_kind(variant_type: str) -> str:
     """From ``schema_of_variant``: long, double, string, boolean, null, object or array."""
     return f"""CASE WHEN {variant_type} = 'BIGINT' THEN 'long'

@@ -31,6 +31,16 @@ def require_distinct(names: Iterable[str]) -> None:
         raise ValueError(f"column names must differ by more than case: {', '.join(repeated)}")
 
 
+def fail_if(condition: str, message: str) -> str:
+    """A filter that passes every row, or fails the job with a message expression.
+
+    Unlike a column, a filter is never pruned. Naming the partition makes it non-deterministic, so
+    Spark does not move it past joins or other filters, and it sees exactly the rows given to it.
+    """
+    text = f"concat({message}, ' (partition ', spark_partition_id(), ')')"
+    return f"if({condition}, raise_error({text}) IS NULL, true)"
+
+
 def comma_joined(parts: Iterable[str]) -> str:
     """The non-null ones of some string expressions joined by commas; null if there are none."""
     return f"nullif(concat_ws({', '.join([literal(','), *parts])}), '')"

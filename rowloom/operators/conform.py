@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rowloom.functions.schemas import Schema, as_struct, conformed, fault, member
-from rowloom.functions.sql import comma_joined, labels_where, literal, quoted, require_distinct
+from rowloom.functions.sql import (
+    comma_joined,
+    fail_if,
+    labels_where,
+    literal,
+    name_list,
+    quoted,
+    require_distinct,
+)
 from rowloom.operators.columns import VALUE_COLUMNS, value_slots
 
 # The type names of a published data dictionary, where they differ from Spark's.
@@ -61,7 +69,7 @@ def check(rows: DataFrame, schema: Schema) -> DataFrame:
         "reasons": _reasons(faults),
         "invalid_columns": _columns_with("invalid", faults),
         "missing_columns": _columns_with("missing", faults),
-        "given": f"struct({', '.join(map(quoted, rows.columns))})",
+        "given": f"struct({name_list(rows.columns)})",
     }
     require_distinct([*schema.names, *verdict])
     return _with_results(rows, schema).selectExpr(
@@ -78,10 +86,9 @@ def conform(rows: DataFrame, schema: Schema, *, strict: bool = False) -> DataFra
     schema = as_struct(schema)
     results = _with_results(rows, schema)
     if strict:
-        # A filter, unlike a column, is evaluated whatever is selected later.
         reasons = _reasons(_faults(rows.schema, schema))
-        failure = f"raise_error(concat('a row breaks the declared schema: ', {reasons}))"
-        results = results.where(f"if({reasons} IS NULL, true, {failure} IS NULL)")
+        message = f"concat('a row breaks the declared schema: ', {reasons})"
+        results = results.where(fail_if(f"{reasons} IS NOT NULL", message))
     return results.selectExpr(*_results(schema))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowloom.functions.sql import literal, name_list, quoted, require_distinct
+from rowloom.functions.sql import fail_if, literal, name_list, quoted, require_distinct
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.skew import heaviest, splittable
 from rowloom.session import shuffle_partitions
@@ -33,13 +33,11 @@ def key_by(rows: DataFrame, column: str, *, strict: bool = False) -> DataFrame:
     """
     key = quoted(column)
     if column in rows.columns and rows.schema[column].dataType == T.VariantType():
-        message = literal(f"{column} is not a 64-bit integer: ")
-        otherwise = f"raise_error(concat({message}, to_json({key})))" if strict else "NULL"
-        checked = (
-            f"CASE WHEN {key} IS NULL OR is_variant_null({key}) THEN NULL "
-            f"WHEN schema_of_variant({key}) = 'BIGINT' THEN bigint({key}) ELSE {otherwise} END"
-        )
-        rows = rows.withColumn(column, F.expr(checked))
+        kind = f"schema_of_variant({key})"
+        if strict:
+            message = f"concat({literal(f'{column} is not a 64-bit integer: ')}, to_json({key}))"
+            rows = rows.where(fail_if(f"{kind} NOT IN ('BIGINT', 'VOID')", message))
+        rows = rows.withColumn(column, F.expr(f"if({kind} = 'BIGINT', bigint({key}), NULL)"))
     require_integer(rows, column)
     return rows.where(f"{key} IS NOT NULL")
 

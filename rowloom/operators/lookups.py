@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowloom.functions.sql import literal, prefixed, quoted
+from rowloom.functions.sql import fail_if, literal, prefixed, quoted
 from rowloom.operators.aggregates import Meter, aggregate
 from rowloom.operators.joins import attach, require_integer
 from rowloom.operators.records import parse_records
@@ -44,10 +44,10 @@ def audit_dictionary(lines: DataFrame, lookup: Lookup, *, strict: bool = False)
     key, label = (quoted(prefixed("", field)) for field in fields)
     if strict:
         message = literal(f"a {lookup.label} in {lookup.table} is not a string: ")
-        failure = f"raise_error(concat({message}, line))"
-        label = f"if(schema_of_variant({label}) != 'STRING', {failure}, string({label}))"
+        is_bad = f"schema_of_variant({label}) != 'STRING'"
+        records = records.where(fail_if(is_bad, f"concat({message}, line)"))
     ids = aggregate(
-        records.selectExpr(f"{key} AS id", f"{label} AS label").where("id IS NOT NULL"),
+        records.selectExpr(f"{key} AS id", f"string({label}) AS label").where("id IS NOT NULL"),
         ["id"],
         "if(min(label) = max(label), min(label), NULL) AS label",
         "count(*) AS record_count",
@@ -56,7 +56,7 @@ def audit_dictionary(lines: DataFrame, lookup: Lookup, *, strict: bool = False)
     )
     if strict:
         message = literal(f"{lookup.table} repeats the id ")
-        ids = ids.where(f"assert_true(record_count = 1, concat({message}, id)) IS NULL")
+        ids = ids.where(fail_if("record_count > 1", f"concat({message}, id)"))
     return ids
 
 

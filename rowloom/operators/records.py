@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowloom.functions import json_lines
 from rowloom.functions.json_salvage import salvage_fields, salvage_objects
-from rowloom.functions.sql import literal, prefixed, quoted, require_distinct
+from rowloom.functions.sql import fail_if, literal, prefixed, quoted, require_distinct
 
 LINE_STATUSES = ("blank", "valid", "salvaged", "broken")
 KEY_STATUSES = ("ok", "bad", "missing")
@@ -79,12 +79,8 @@ def parse_records(
         is_bad = f"_salvaged.has{index} AND _salvaged.value{index} IS NULL"
         notes[status] = f"if({is_bad}, 'bad', if({typed[name]} IS NULL, 'missing', 'ok'))"
         if strict:
-            # The check is in the column and in a filter. Pruning the column would otherwise skip
-            # it, and so would the null test that a join pushes ahead of other filters.
             message = literal(f"{columns[name]} is not a 64-bit integer in: ")
-            failure = f"raise_error(concat({message}, line))"
-            typed[name] = f"if({is_bad}, {failure}, {typed[name]})"
-            records = records.where(f"if({is_bad}, {failure} IS NULL, true)")
+            records = records.where(fail_if(is_bad, f"concat({message}, line)"))
     names = [*lines.columns, *notes, *(columns[name] for name in fields)]
     require_distinct(names)
     added = [*notes.values(), *typed.values()]
@@ -107,6 +103,7 @@ def _fields(lines: DataFrame, *, fold: bool) -> DataFrame:
             f"explode_outer({fields}) AS (field, _value)",
         )
         .where(f"field != {marker}")
+        # As a generator's output, the type is worked out once however often it is tested.
         .selectExpr("*", "stack(1, schema_of_variant(_value)) AS _type")
         .selectExpr("*", f"{json_lines.token_kind('_type')} AS kind")
     )

@@ -111,6 +111,12 @@ def test_strict_mode_finds_nested_faults_even_in_unused_columns(spark, row, reas
         conform(rows, NESTED_TYPED, strict=True).select("id").collect()
 
 
+def test_strict_mode_ignores_rows_that_a_join_has_dropped(spark):
+    named = spark.range(4).selectExpr("id", "if(id < 2, 'a', NULL) AS name")
+    joined = named.join(frame(spark, [(0,), (1,)], "id BIGINT"), "id")
+    assert bag(conform(joined, "name STRING NOT NULL", strict=True)) == {("a",): 2}
+
+
 def test_leaves_show_where_each_fault_is(spark):
     rows = frame(spark, [(1, (None,), ["3", "x", None], [None]), (2, None, [], None)], NESTED_TEXT)
     leaves = conformed_leaves(rows, NESTED_TYPED, ["id"])
