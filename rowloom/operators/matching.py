@@ -11,6 +11,8 @@ from rowloom.sources.scratch import materialize
 # Shorter numbers and names are too often equal, or a typo apart, by chance.
 _IS_LONG_NUMBER = "length(core) >= 8"
 _IS_LONG_NAME = "name LIKE '% % %'"
+# A text longer than any real name or number has to match as a whole.
+_LONGEST_TYPED_TEXT = 300
 
 
 def document_groups(records: DataFrame) -> DataFrame:
@@ -43,7 +45,9 @@ def _completed(people: DataFrame, known: str, gap: str) -> DataFrame:
 def _typo_signatures(people: DataFrame, exact: str, similar: str) -> DataFrame:
     """Texts that are one typo apart agree once at most one character is left out of each."""
     shortened = f"overlay({similar} PLACING '' FROM gap FOR 1)"
-    return people.selectExpr("*", f"explode(sequence(1, length({similar}) + 1)) AS gap").selectExpr(
+    end = f"length({similar}) + 1"
+    gaps = f"sequence(if(length({similar}) > {_LONGEST_TYPED_TEXT}, {end}, 1), {end})"
+    return people.selectExpr("*", f"explode({gaps}) AS gap").selectExpr(
         "node", f"concat_ws('|', '{exact}', {exact}, {shortened}) AS signature"
     )
 
@@ -51,9 +55,10 @@ def _typo_signatures(people: DataFrame, exact: str, similar: str) -> DataFrame:
 def _word_signatures(people: DataFrame) -> DataFrame:
     """Names agree in any word order, and with one word left out as long as two remain."""
     kept = "filter(words, (word, place) -> place != gap)"
+    can_spare = f"size(words) > 2 AND length(name) <= {_LONGEST_TYPED_TEXT}"
     return (
         people.selectExpr("*", "sort_array(split(name, ' ')) AS words")
-        .selectExpr("*", "explode(sequence(-1, if(size(words) > 2, size(words) - 1, -1))) AS gap")
+        .selectExpr("*", f"explode(sequence(-1, if({can_spare}, size(words) - 1, -1))) AS gap")
         .selectExpr("node", f"concat_ws('|', 'words', core, {kept}) AS signature")
     )
 

@@ -153,7 +153,8 @@ def nest(
     for lane in _lanes(lists, hot_rows, (parents, key)):
         own, chunks = lane.parents_among(keyed), _chunks(lane.children, lists, chunking)
         if lane.is_hot:
-            # A left join could neither broadcast these parents nor split their chunks.
+            # A left join could neither broadcast these parents nor split their chunks. What is
+            # broadcast here is one row per hot key and list.
             has_children = F.broadcast(lane.children.where("_position = 0").select("_key"))
             parts += [own.join(chunks, "_key"), own.join(has_children, "_key", "left_anti")]
         else:

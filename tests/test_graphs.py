@@ -100,6 +100,13 @@ def test_a_record_with_one_clue_matches_only_if_the_clue_is_unambiguous(spark):
     assert bag(groups) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
 
 
+def test_huge_names_are_compared_whole(spark):
+    name = "ana reis " * 100_000
+    rows = [(1, name + "a", "12"), (2, name + "a", "12"), (3, name + "b", "12")]
+    groups = duplicate_groups(frame(spark, rows, "id BIGINT, name STRING, doc STRING"))
+    assert bag(groups) == bag([(1, 1, 2), (2, 1, 2)])
+
+
 def test_persons_with_identical_name_and_document_are_matched(spark, sample_register):
     rows = match_duplicate_persons(spark, str(sample_register)).collect()
     canonical = {row.pessoa_id: row.canonical_id for row in rows}

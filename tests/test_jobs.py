@@ -181,3 +181,5 @@ def test_rejected_rows_keep_their_text_and_fail_a_strict_load(spark, target, tmp
     assert bag(quarantine.read()) == bag([("1.5", "n:invalid", None), (None, "n:missing", "n")])
     assert load_validated(rows.where("n = '1'"), schema, target, quarantine, strict=True) == 0
     assert quarantine.read().isEmpty()
+    assert load_validated(rows.limit(0), schema, target, quarantine) == 0
+    assert target.read().isEmpty()

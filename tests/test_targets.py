@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -140,3 +141,9 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
         inside = stored_file()
         assert inside.exists() and inside.is_relative_to(shared_root(spark).removeprefix("file:"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
