@@ -4,7 +4,6 @@ They outlive any executor. Each application works in a subfolder of its own, whi
 the application ends.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowloom.session import is_local
 from rowloom.sources.folders import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -21,11 +21,10 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only local mode may do without the setting."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if re.fullmatch(r"local(\[.*])?", context.master):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

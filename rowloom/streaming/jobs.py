@@ -28,7 +28,7 @@ from rowloom.operators.records import health_counts, parse_records
 from rowloom.register import KEY, fields_of, keyed_records
 from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
-from rowloom.streaming.runner import first_arrivals, start_stream
+from rowloom.streaming.runner import SMALL_STATE, first_arrivals, large_state, start_stream
 
 INGESTED_PERSONS = """line_id BIGINT, batch_no INT, pessoa_id BIGINT, pessoa_nome STRING,
     pessoa_doc STRING, pessoa_score BIGINT, pessoa_city STRING"""
@@ -78,7 +78,7 @@ def count_line_health(
     def write(batch: DataFrame, load: Load) -> None:
         target.upsert(batch, ["batch_no"], load=load)
 
-    return start_stream(counts, target, write, mode="update", every=every)
+    return start_stream(counts, target, write, mode="update", settings=SMALL_STATE, every=every)
 
 
 def join_arriving_scores(
@@ -149,7 +149,8 @@ def total_daily_scores(
     def write(batch: DataFrame, load: Load) -> None:
         target.upsert(batch, ["scored_day", "model"], load=load)
 
-    return start_stream(days, target, write, mode="update", large_state=True, every=every)
+    settings = large_state(target.spark)
+    return start_stream(days, target, write, mode="update", settings=settings, every=every)
 
 
 def pack_payments(

@@ -1,21 +1,30 @@
 """Run a stream into a target table, with every micro-batch taking effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rowloom.session import using_settings
+from rowloom.session import is_local, shuffle_partitions, using_settings
 from rowloom.sources.targets import Load, Target
 
-# State that grows with the data belongs on disk, with only its changes uploaded per batch.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Every partition has a state store to commit in each batch, so a few rows should have few of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that grows with the data: on disk, with only its changes uploaded."""
+    partitions = shuffle_partitions(spark)
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
 
 def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,14 +50,14 @@ def start_stream(
     write: Callable[[DataFrame, Load], None],
     *,
     mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start passing micro-batches to ``write``, which must end by writing the load to ``target``.
 
     The stream stops once it has caught up, unless ``every`` names an interval such as
     ``"1 minute"``. Its offsets and state are kept inside the target, so starting it again on the
-    same target resumes it.
+    same target resumes it. ``settings`` apply to this stream only.
     """
     spark = target.spark
 
@@ -61,7 +70,7 @@ def start_stream(
             write(batch, load)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with using_settings(spark, LARGE_STATE if large_state else {}):
+    with using_settings(spark, settings or {}):
         return (
             rows.writeStream.outputMode(mode)
             .foreachBatch(write_once)
