@@ -6,27 +6,34 @@ first value only if that value is the whole line.
 """
 
 from collections.abc import Mapping
+from secrets import token_hex
 
 from pyspark.sql import types as T
 
 from rowloom.functions.sql import literal
 
-# Field names that no export is expected to have.
-END_MARKER = "end of line 5f1c9a"
-_ERROR_FIELD = "parse error 5f1c9a"
+# Field names that no export can have, as they are drawn anew in every run.
+END_MARKER = f"end {token_hex(8)}"
+_ERROR_FIELD = f"error {token_hex(8)}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _ERROR_FIELD,
 }
-# A string is parsed as a variant because from_json would turn any other value into text.
-_PARSED_AS = {
-    "bigint": T.LongType(),
-    "double": T.DoubleType(),
-    "boolean": T.BooleanType(),
-    "string": T.VariantType(),
-    "variant": T.VariantType(),
-}
+_COLUMN_TYPES = ("bigint", "double", "boolean", "string", "variant")
+_UP_TO_NEGATIVE_ZERO = r'\G((?:"(?:[^"\\]|\\.)*+"|(?!-0\.0++[^0-9eE])[^"])*+-0\.0++)'
+
+
+def tidied(line: str) -> str:
+    """A line as the parsers need it, with the same meaning.
+
+    White space after the closing brace goes. A negative zero gets an exponent, because it would
+    otherwise be read as a decimal, which has no such sign.
+    """
+    trimmed = rf"regexp_replace({line}, r'\}}[ \t\r\n]++\z', '}}')"
+    closed = f"if(endswith({line}, '}}'), {line}, {trimmed})"
+    signed = f"regexp_replace({closed}, {literal(_UP_TO_NEGATIVE_ZERO)}, '$1e0')"
+    return f"if(contains({line}, '-0.0'), {signed}, {closed})"
 
 
 def _marked(line: str) -> str:
@@ -35,14 +42,17 @@ def _marked(line: str) -> str:
 
 
 def parse_declared(line: str, fields: Mapping[str, str]) -> str:
-    """A struct with ``value<i>`` for each declared field. Trust it only if :func:`is_regular`."""
-    unknown = set(fields.values()) - set(_PARSED_AS)
+    """A struct with ``value<i>`` for each declared field. Trust it only if :func:`is_regular`.
+
+    The values are variants, so that a token of another type than its column is no parse error.
+    """
+    unknown = set(fields.values()) - set(_COLUMN_TYPES)
     if unknown:
-        raise ValueError(f"a JSON field is one of {', '.join(_PARSED_AS)}, not {min(unknown)}")
+        raise ValueError(f"a JSON field is one of {', '.join(_COLUMN_TYPES)}, not {min(unknown)}")
     in_json, by_position = T.StructType(), T.StructType()
-    for index, (name, column_type) in enumerate(fields.items()):
-        in_json.add(name, _PARSED_AS[column_type])
-        by_position.add(f"value{index}", _PARSED_AS[column_type])
+    for index, name in enumerate(fields):
+        in_json.add(name, T.VariantType())
+        by_position.add(f"value{index}", T.VariantType())
     in_json.add(END_MARKER, "boolean").add(_ERROR_FIELD, "string")
     by_position.add("ended", "boolean").add("error", "string")
     options = ", ".join(literal(text) for pair in _OPTIONS.items() for text in pair)
@@ -51,18 +61,27 @@ def parse_declared(line: str, fields: Mapping[str, str]) -> str:
 
 
 def is_regular(parsed: str) -> str:
-    """Whether :func:`parse_declared` got through the whole line without a syntax or type error."""
+    """Whether :func:`parse_declared` got through the whole line without a syntax error."""
     return f"({parsed}.ended IS NOT NULL AND {parsed}.error IS NULL)"
 
 
+def is_scalar(value: str) -> str:
+    """Whether a variant is a number, string or boolean."""
+    return f"schema_of_variant({value}) NOT RLIKE '^(VOID|OBJECT|ARRAY)'"
+
+
 def declared_value(value: str, column_type: str) -> str:
     """A value from :func:`parse_declared` in its column's type; null if the token is of another."""
     if column_type == "string":
         # Strings are the only values that cast to binary.
         return f"string(try_cast({value} AS BINARY))"
-    if column_type == "variant":
-        return f"if(schema_of_variant({value}) RLIKE '^(VOID|OBJECT|ARRAY)', NULL, {value})"
-    return value
+    fits = {
+        "bigint": f"schema_of_variant({value}) = 'BIGINT'",
+        "double": f"substr(schema_of_variant({value}), 1, 3) IN ('BIG', 'DEC', 'DOU')",
+        "boolean": f"schema_of_variant({value}) = 'BOOLEAN'",
+        "variant": is_scalar(value),
+    }
+    return f"if({fits[column_type]}, CAST({value} AS {column_type}), NULL)"
 
 
 def parse_undeclared(line: str) -> str:

@@ -1,4 +1,4 @@
-"""Recovery of irregular lines: cut off, wrapped in arrays, concatenated, or with stray types.
+"""Recovery of irregular lines: cut off, wrapped in arrays, concatenated or very deeply nested.
 
 No built-in function says how far a line was valid, so these lines, and only these, visit Python.
 The module imports nothing from the package and is shipped by value, which spares executors from
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 _LEADING_ZERO = re.compile(r"-?0[0-9]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]')
 _DEPTH_CHANGE = {"[": 1, ",": 0, "]": -1}
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 
@@ -31,6 +32,30 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _decode_inside_out(line: str, at: int, decoder: json.JSONDecoder) -> tuple[object, int]:
+    """Like ``raw_decode`` but at any depth: each inner object or array is checked, then emptied."""
+    unfinished: list[list[str]] = [[]]
+    for token in _STRING_OR_BRACKET.finditer(line, at):
+        if token[0] in ("[", "{"):
+            unfinished[-1].append(line[at : token.start()])
+            unfinished.append([])
+            at = token.start()
+        elif token[0] in ("]", "}"):
+            value = decoder.decode("".join(unfinished.pop()) + line[at : token.end()])
+            at = token.end()
+            if len(unfinished) == 1:
+                return value, at
+            unfinished[-1].append(_token(value))
+    raise ValueError("the line ends inside a value")
+
+
+def _decode(line: str, at: int, decoder: json.JSONDecoder) -> tuple[object, int]:
+    try:
+        return decoder.raw_decode(line, at)
+    except RecursionError:
+        return _decode_inside_out(line, at, decoder)
+
+
 def _complete_objects(line: str, decoder: json.JSONDecoder) -> tuple[list[dict], bool]:
     """The outermost objects finished before the first error, and whether there was no error."""
     objects, depth, at, previous = [], 0, 0, ""
@@ -46,8 +71,8 @@ def _complete_objects(line: str, decoder: json.JSONDecoder) -> tuple[list[dict],
             at += 1
             continue
         try:
-            value, at = decoder.raw_decode(line, at)
-        except (ValueError, RecursionError):
+            value, at = _decode(line, at, decoder)
+        except ValueError:
             return objects, False
         if mark == "{":
             objects.append(value)

@@ -22,12 +22,19 @@ LINE_STATUSES = ("blank", "valid", "salvaged", "broken")
 KEY_STATUSES = ("ok", "bad", "missing")
 VALUE_TYPES = ("long", "double", "string", "boolean")
 _IS_DROPPED = "kind IN ('null', 'object', 'array')"
+_VALUE_SLOTS = [f"if(kind = '{t}', CAST(_value AS {t}), NULL) AS {t}_value" for t in VALUE_TYPES]
 
 
 def _carried(lines: DataFrame) -> list[str]:
     return [quoted(name) for name in lines.columns if name != "line"]
 
 
+def _with_parsed(lines: DataFrame, parsed: str) -> DataFrame:
+    """Add ``_parsed``, an expression over the ``_tidied`` line."""
+    tidied = lines.selectExpr("*", f"{json_lines.tidied('line')} AS _tidied")
+    return tidied.selectExpr("* EXCEPT (_tidied)", f"{parsed} AS _parsed")
+
+
 def _line_unless(regular: str) -> Column:
     return F.expr(f"if({regular}, NULL, make_valid_utf8(coalesce(line, '')))")
 
@@ -61,7 +68,7 @@ def parse_records(
     ``strict`` a bad value in any of them fails the job.
     """
     salvaged = salvage_fields(_line_unless(json_lines.is_regular("_parsed")), fields)
-    records = lines.selectExpr("*", f"{json_lines.parse_declared('line', fields)} AS _parsed")
+    records = _with_parsed(lines, json_lines.parse_declared("_tidied", fields))
     # A one-row generator keeps Spark from copying all the parsing into later filters.
     records = records.withColumn("_salvaged", F.explode_outer(F.array(salvaged)))
 
@@ -76,8 +83,10 @@ def parse_records(
         if fields.get(name) != "bigint":
             raise ValueError(f"{name} serves as a key or id and must be a declared bigint field")
         index = list(fields).index(name)
-        is_bad = f"_salvaged.has{index} AND _salvaged.value{index} IS NULL"
-        notes[status] = f"if({is_bad}, 'bad', if({typed[name]} IS NULL, 'missing', 'ok'))"
+        is_parsed = json_lines.is_scalar(f"_parsed.value{index}")
+        is_given = f"if(_salvaged IS NULL, {is_parsed}, _salvaged.has{index})"
+        is_bad = f"{typed[name]} IS NULL AND {is_given}"
+        notes[status] = f"if({typed[name]} IS NOT NULL, 'ok', if({is_given}, 'bad', 'missing'))"
         if strict:
             message = literal(f"{columns[name]} is not a 64-bit integer in: ")
             records = records.where(fail_if(is_bad, f"concat({message}, line)"))
@@ -94,7 +103,7 @@ def _fields(lines: DataFrame, *, fold: bool) -> DataFrame:
     regular = f"try_element_at(_parsed, {marker}) IS NOT NULL"
     fields = "if(_objects IS NULL, _parsed, CAST(parse_json(_object) AS MAP<STRING, VARIANT>))"
     return (
-        lines.selectExpr("*", f"{json_lines.parse_undeclared('line')} AS _parsed")
+        _with_parsed(lines, json_lines.parse_undeclared("_tidied"))
         .withColumn("_objects", salvage_objects(_line_unless(regular), fold=fold))
         .selectExpr("*", "explode_outer(_objects) AS _object")
         .selectExpr(
@@ -122,11 +131,31 @@ def scalar_fields(lines: DataFrame) -> DataFrame:
             *_carried(lines),
             "field",
             "kind AS value_type",
-            *(f"if(kind = '{t}', CAST(_value AS {t}), NULL) AS {t}_value" for t in VALUE_TYPES),
+            *_VALUE_SLOTS,
         )
     )
 
 
+def typed_cells(table: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """A loaded table as ``field``, ``column_type`` and ``*_value`` for each value in ``columns``.
+
+    ``columns`` maps fields to their columns. A row without any value keeps just its ``keys``.
+    """
+    keep, types = list(map(quoted, keys)), dict(table.dtypes)
+    cells = ", ".join(
+        f"struct({literal(field)}, {literal(types[name])}, CAST({quoted(name)} AS VARIANT))"
+        for field, name in columns.items()
+    )
+    cell = "STRUCT<field: STRING, column_type: STRING, _value: VARIANT>"
+    filled = f"filter(CAST(array({cells}) AS ARRAY<{cell}>), cell -> cell._value IS NOT NULL)"
+    return (
+        table.selectExpr(*keep, f"inline_outer({filled})")
+        .selectExpr("*", "schema_of_variant(_value) AS _type")
+        .selectExpr("*", f"{json_lines.token_kind('_type')} AS kind")
+        .selectExpr(*keep, "field", "column_type", *_VALUE_SLOTS)
+    )
+
+
 def dropped_fields(lines: DataFrame) -> DataFrame:
     """One row of ``field`` and ``kind`` per null, object or array value that a load leaves out."""
     # Most lines visibly have no such value and need no parsing.

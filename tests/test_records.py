@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from rowloom.functions import json_salvage
 from rowloom.operators.joins import inner_join
 from rowloom.operators.records import dropped_fields, faulty_lines, parse_records, scalar_fields
 from rowloom.sources.exports import read_lines
@@ -44,6 +45,7 @@ CASES = [
     ('{"id":15,"v":"a","v":"b"}', "valid", 1, 15, "b"),
     ('{"id":21,"v":"a","v":null}', "valid", 1, 21, None),
     ('{"id":21,"id":"x"}', "valid", 1, None, None),
+    ('{"id":1,"end of line 5f1c9a":true} junk }', "salvaged", 1, 1, None),
     ("{'id':16}", "broken", 0, None, None),
     ('{"id":017}', "broken", 0, None, None),
     ('{"id":18,}', "broken", 0, None, None),
@@ -118,6 +120,37 @@ def test_very_long_and_very_deep_lines_are_read_whole(spark):
     assert scalar_fields(lines_frame(spark, lines)).where("field = 'id'").count() == 5
 
 
+def test_depth_neither_loses_a_record_nor_hides_an_error(spark):
+    deep = ['{"x":' + '[{"]":' * 30_000 + core + "}]" * 30_000 + ',"id":1}' for core in ("1", "1,")]
+    records = parse_records(lines_frame(spark, [*deep, deep[0][:-20]]), ID_AND_TEXT)
+    assert bag(records.select("line_status", "id")) == {("valid", 1): 1, ("broken", None): 2}
+
+
+def test_padded_and_wrongly_typed_lines_stay_in_the_jvm(spark, monkeypatch):
+    monkeypatch.setattr(json_salvage, "_complete_objects", None)
+    lines = [' {"id":1,"v":"a"} \t', '{"id":1.0,"v":7,"d":"1","b":1}', '{"id":[1],"d":2,"b":true}']
+    fields = ID_AND_TEXT | {"d": "double", "b": "boolean"}
+    records = parse_records(lines_frame(spark, lines), fields, key="id")
+    assert bag(records.select("key_status", *fields)) == bag(
+        [("ok", 1, "a", None, None), ("bad", *[None] * 4), ("missing", None, None, 2.0, True)]
+    )
+    assert scalar_fields(lines_frame(spark, lines)).count() == 8
+
+
+def test_a_negative_zero_keeps_its_sign(spark):
+    lines = lines_frame(spark, [r'{"v":"\" -0.0,","a":-0.0,"b":-0.05,"c":-0.00}'])
+    declared = parse_records(lines, {"v": "string"} | dict.fromkeys("abc", "double"))
+    found = scalar_fields(lines).selectExpr("field", "nvl(string_value, string(double_value))")
+    expected = {"v": '" -0.0,', "a": "-0.0", "b": "-0.05", "c": "-0.0"}
+    assert [str(value) for value in declared.select(*expected).first()] == list(expected.values())
+    assert dict(found.collect()) == expected
+
+
+def test_a_byte_order_mark_counts_the_same_on_every_line(spark, tmp_path):
+    (tmp_path / "t.json").write_bytes('﻿{"id":1}\n'.encode() * 2)
+    assert bag(read_lines(spark, tmp_path, "t")) == {('{"id":1}',): 2}
+
+
 def test_bytes_that_are_not_utf8_do_not_fail_the_load(spark, tmp_path):
     # Corrupted bytes and half a surrogate pair, made up for the test.
     content = b'{"id":1,"v":"\xff"} x\n\xfe\xfe\n[{"id":2,"v":"\\ud800"}]\n'
