@@ -8,12 +8,6 @@ from rowloom.operators.graphs import group_members, links_by_value, with_shared_
 from rowloom.operators.joins import attach
 from rowloom.sources.scratch import materialize
 
-# Shorter numbers and names are too often equal, or a typo apart, by chance.
-_IS_LONG_NUMBER = "length(core) >= 8"
-_IS_LONG_NAME = "name LIKE '% % %'"
-# A text longer than any real name or number has to match as a whole.
-_LONGEST_TYPED_TEXT = 300
-
 
 def document_groups(records: DataFrame) -> DataFrame:
     """``id``, ``group_id`` and ``group_size`` for every id in records of ``id`` and ``doc``.
@@ -42,50 +36,71 @@ def _completed(people: DataFrame, known: str, gap: str) -> DataFrame:
     return attach(people.where(f"{gap} IS NULL").drop(gap), known, fillings)
 
 
+def _signatures(people: DataFrame, scope: str, symbols: str, fewest: int = 0) -> DataFrame:
+    """Signatures of an array: whole, and with any one symbol left out if ``fewest`` then remain.
+
+    A signature is the XOR of a hash of each symbol with its place. Leaving one out moves all later
+    ones up a place, so a running XOR gives every signature in time linear in the length.
+    """
+    records = people.selectExpr(
+        "node", f"unhex(md5({scope})) AS scope", f"{symbols} AS symbols"
+    ).selectExpr("*", "xxhash64(node, scope, symbols) AS record")
+    hashed = (
+        records.repartition("record")
+        .distinct()
+        .selectExpr("*", f"size(symbols) > {fewest} AS can_spare")
+        .selectExpr("* EXCEPT (symbols)", "posexplode(array_append(symbols, string(NULL)))")
+        .selectExpr(
+            "*",
+            "nvl2(col, xxhash64(pos, col), 0L) AS unmoved",
+            "nvl2(col, xxhash64(pos - 1, col), 0L) AS moved",
+        )
+    )
+    rows = "PARTITION BY record, node, scope ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    rest = f"""(bit_xor(unmoved ^ moved) OVER ({rows} CURRENT ROW)) ^ unmoved
+        ^ (bit_xor(moved) OVER ({rows} UNBOUNDED FOLLOWING)) AS rest"""
+    signed = hashed.selectExpr("*", rest).where("can_spare OR col IS NULL")
+    return signed.selectExpr("node", "unhex(md5(concat(hex(scope), rest))) AS value")
+
+
 def _typo_signatures(people: DataFrame, exact: str, similar: str) -> DataFrame:
     """Texts that are one typo apart agree once at most one character is left out of each."""
-    shortened = f"overlay({similar} PLACING '' FROM gap FOR 1)"
-    end = f"length({similar}) + 1"
-    gaps = f"sequence(if(length({similar}) > {_LONGEST_TYPED_TEXT}, {end}, 1), {end})"
-    return people.selectExpr("*", f"explode({gaps}) AS gap").selectExpr(
-        "node", f"concat_ws('|', '{exact}', {exact}, {shortened}) AS signature"
-    )
+    return _signatures(people, f"concat('{exact}|', {exact})", f"split({similar}, '')")
 
 
 def _word_signatures(people: DataFrame) -> DataFrame:
     """Names agree in any word order, and with one word left out as long as two remain."""
-    kept = "filter(words, (word, place) -> place != gap)"
-    can_spare = f"size(words) > 2 AND length(name) <= {_LONGEST_TYPED_TEXT}"
-    return (
-        people.selectExpr("*", "sort_array(split(name, ' ')) AS words")
-        .selectExpr("*", f"explode(sequence(-1, if({can_spare}, size(words) - 1, -1))) AS gap")
-        .selectExpr("node", f"concat_ws('|', 'words', core, {kept}) AS signature")
-    )
+    return _signatures(people, "concat('words|', core)", "sort_array(split(name, ' '))", fewest=2)
 
 
-def duplicate_groups(records: DataFrame) -> DataFrame:
+def duplicate_groups(records: DataFrame, *, min_digits: int = 8, min_words: int = 3) -> DataFrame:
     """``id``, ``group_id`` and ``group_size`` for ids that are registrations of one person.
 
     Records of ``id``, ``name`` and ``doc`` match if they have the same document number and names a
     typo or a word apart, or the same name and numbers a typo apart. A record with only a long name
     or only a long number matches if that points to one person alone. Matching records share a
     signature, so grouping by signature finds every match in time that is linear in the records,
-    however common a name or number is.
+    however common or long a name or number is.
+
+    Short numbers and names are often equal, or a typo apart, by chance. So a number needs
+    ``min_digits`` to be allowed a typo or to be the only clue, and a name needs ``min_words`` to be
+    the only clue. Zero turns either rule off.
     """
+    is_long_number = f"length(core) >= {min_digits}"
+    is_long_name = f"size(split(name, ' ')) >= {min_words}"
     comparable = records.selectExpr(
         "id AS node", f"{folded_name('name')} AS name", f"{document_core('doc')} AS core"
     )
     given = materialize(comparable.distinct(), "people")
-    by_name = _completed(given.where(_IS_LONG_NAME), "name", "core")
-    by_number = _completed(given.where(_IS_LONG_NUMBER), "core", "name")
+    by_name = _completed(given.where(is_long_name), "name", "core")
+    by_number = _completed(given.where(is_long_number), "core", "name")
     people = given.dropna().unionByName(materialize(by_name.unionByName(by_number), "completed"))
     same_document = with_shared_value(people, "core")
-    same_name = with_shared_value(people.where(_IS_LONG_NUMBER), "name")
+    same_name = with_shared_value(people.where(is_long_number), "name")
     signatures = (
         _typo_signatures(same_document, "core", "name")
         .union(_word_signatures(same_document))
         .union(_typo_signatures(same_name, "name", "core"))
-        .selectExpr("node", "unhex(md5(signature)) AS value")
     )
     links = links_by_value(materialize(signatures, "signatures"))
     return group_members(links).withColumnRenamed("node", "id")

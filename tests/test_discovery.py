@@ -1,3 +1,5 @@
+import json
+
 from rowloom.operators.changes import differences
 from rowloom.operators.discovery import load_discovered, schema_drift
 from tests.support import bag, frame, lines_frame
@@ -20,9 +22,10 @@ def test_a_discovered_load_widens_numbers_and_keeps_cases_apart(spark, target):
     )
 
 
-def test_lines_are_kept_when_there_are_more_fields_than_columns(spark):
-    loaded = load_discovered(lines_frame(spark, LINES), "t", max_columns=1)
-    assert loaded.columns == ["line_id", "line", "t_id"]
+def test_every_field_of_a_wide_export_gets_a_column(spark):
+    wide = {f"f{n:03}": (n, str(n), n + 0.5)[n % 3] for n in range(600)}
+    loaded = load_discovered(lines_frame(spark, [json.dumps(wide)]), "t")
+    assert loaded.first().asDict() == {"line_id": 0, **{f"t_{f}": v for f, v in wide.items()}}
 
 
 def test_a_delivery_without_fields_is_still_a_predecessor(spark):

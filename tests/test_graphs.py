@@ -100,11 +100,22 @@ def test_a_record_with_one_clue_matches_only_if_the_clue_is_unambiguous(spark):
     assert bag(groups) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
 
 
-def test_huge_names_are_compared_whole(spark):
-    name = "ana reis " * 100_000
-    rows = [(1, name + "a", "12"), (2, name + "a", "12"), (3, name + "b", "12")]
+def test_a_typo_or_missing_word_matches_at_any_length(spark):
+    # Names and document numbers made up for the test.
+    name, number = "ana reis " * 5000, "12345" * 100
+    rows = [(1, name + "lobo", "12"), (2, name + "lobo", "12"), (3, "e" + name[1:] + "lobo", "12")]
+    rows += [(4, name[4:] + "lobo", "12"), (5, name + "melo cruz", "12")]
+    rows += [(6, "Rui Melo", number + "7"), (7, "Rui Melo", number + "8")]
     groups = duplicate_groups(frame(spark, rows, "id BIGINT, name STRING, doc STRING"))
-    assert bag(groups) == bag([(1, 1, 2), (2, 1, 2)])
+    assert bag(groups) == bag([*((n, 1, 4) for n in (1, 2, 3, 4)), (6, 6, 2), (7, 6, 2)])
+
+
+def test_the_rules_on_short_clues_can_be_turned_off(spark):
+    # Names and document numbers made up for the test.
+    rows = [(1, "Eva Reis", "12"), (2, "Eva Reis", "13"), (3, "Rui", "77"), (4, "Rui", None)]
+    records = frame(spark, rows, "id BIGINT, name STRING, doc STRING")
+    groups = duplicate_groups(records, min_digits=0, min_words=0)
+    assert bag(groups) == bag([(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
 
 
 def test_persons_with_identical_name_and_document_are_matched(spark, sample_register):
