@@ -9,11 +9,14 @@ from pyspark.sql import types as T
 from rowloom.functions.sql import fail_if, literal, name_list, quoted, require_distinct
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.skew import heaviest, splittable
-from rowloom.session import shuffle_partitions
+from rowloom.session import shuffle_partitions, side_by_side
+from rowloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-PAIRS_PER_TASK = 5_000_000
+PAIRS_PER_TASK = 1_000_000
+# A key bitmap has at most this many words of 64 bits, however many keys there are.
+_BITMAP_WORDS = 2**22
 
 
 def require_integer(rows: DataFrame, column: str) -> None:
@@ -76,12 +79,28 @@ def inner_join(
     require_integer(right, right_key)
     columns = _merged_columns(left, right, left_key if left_key == right_key else None)
     condition = f"l.{quoted(left_key)} = r.{quoted(right_key)}"
+
+    def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        return left.alias("l").join(right.alias("r"), F.expr(condition)).selectExpr(*columns)
+
     grids = _grids(left, right, left_key, right_key, pairs_per_task) if pairs_per_task else None
-    if grids is not None:
-        left = _on_grid(left, left_key, grids, own="_left", other="_right")
-        right = _on_grid(right, right_key, grids, own="_right", other="_left")
-        condition += " AND l._left_shard = r._left_shard AND l._right_shard = r._right_shard"
-    return left.alias("l").join(right.alias("r"), F.expr(condition)).selectExpr(*columns)
+    if grids is None:
+        return pairs(left, right, condition)
+    light = (
+        rows.join(grids, F.expr(f"{quoted(key)} = _heavy_key"), "left_anti")
+        for rows, key in ((left, left_key), (right, right_key))
+    )
+    heavy = (
+        _on_grid(left, left_key, grids, own="_left", other="_right"),
+        _on_grid(right, right_key, grids, own="_right", other="_left"),
+    )
+    same_cell = "l._left_shard = r._left_shard AND l._right_shard = r._right_shard"
+    return pairs(*light, condition).union(pairs(*heavy, f"{condition} AND {same_cell}"))
+
+
+def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """An :func:`inner_join` that spreads heavy keys. It rereads its sides, so store them first."""
+    return inner_join(left, right, left_key, right_key, pairs_per_task=PAIRS_PER_TASK)
 
 
 def key_counts(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -121,8 +140,10 @@ def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str)
     """Put each row in one shard of its own side, and copy it to every shard of the other side.
 
     Any left and right row then meet exactly once. The salt stays the same when a task is retried,
-    yet parts copies of a row that come from different input splits.
+    yet parts copies of a row that come from different input splits. The number of tasks is fixed,
+    or Spark would merge the cells again for being small going in.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
     scalars = (
         field.name
         for field in rows.schema
@@ -130,13 +151,31 @@ def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str)
     )
     return (
         rows.selectExpr("*", f"xxhash64(spark_partition_id(), {name_list(scalars)}) AS _salt")
-        .join(grids, F.expr(f"{quoted(key)} = _heavy_key"), "left")
+        .join(grids, F.expr(f"{quoted(key)} = _heavy_key"))
         .selectExpr(
             "*",
-            f"pmod(_salt, coalesce({own}_shards, 1)) AS {own}_shard",
-            f"explode(sequence(0, coalesce({other}_shards, 1) - 1)) AS {other}_shard",
+            f"pmod(_salt, {own}_shards) AS {own}_shard",
+            f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
         )
+        .repartition(tasks, quoted(key), "_left_shard", "_right_shard")
+    )
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some keys, found without shuffling all the others.
+
+    The keys are hashed into a bitmap of bounded size, which is broadcast and tested at the scan.
+    Only rows that pass go into the exact join, so the keys need not be few enough to broadcast.
+    """
+    values = (
+        f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})"
+        for name in keys.columns
     )
+    slot = f"xxhash64({', '.join(values)})"
+    word, bit = f"pmod({slot} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
+    bitmap = F.broadcast(aggregate(keys, [f"{word} AS _word"], f"bit_or({bit}) AS _bits"))
+    likely = rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+    return likely.join(keys, keys.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
 
 
 def attach(rows: DataFrame, key: str, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -151,6 +190,12 @@ def attach(rows: DataFrame, key: str, facts: DataFrame, how: str = "inner") -> D
     return rows.join(facts, F.expr(same_key), how).drop("_fact_key")
 
 
+def partners(history: DataFrame, key: str, arrivals: DataFrame, arrival_key: str) -> DataFrame:
+    """The rows of a large table that some new rows will meet, fetched in one scan and stored."""
+    keys = arrivals.selectExpr(f"{quoted(arrival_key)} AS {quoted(key)}").distinct()
+    return materialize(with_keys(history, keys), "partners")
+
+
 def join_increment(
     left: tuple[DataFrame, DataFrame],
     right: tuple[DataFrame, DataFrame],
@@ -159,9 +204,17 @@ def join_increment(
 ) -> DataFrame:
     """The pairs that a join gains when its sides, each given as ``(old, new)``, grow.
 
-    Old rows only ever meet new ones, so a small increment is broadcast and history is not shuffled.
+    Each old side is scanned once, and only its rows with a new partner are shuffled.
     """
     (old_left, new_left), (old_right, new_right) = left, right
-    return inner_join(new_left, old_right.unionByName(new_right), left_key, right_key).unionByName(
-        inner_join(old_left, new_right, left_key, right_key)
+    old_left, old_right = side_by_side(
+        new_left.sparkSession,
+        lambda sides: partners(*sides),
+        [(old_left, left_key, new_right, right_key), (old_right, right_key, new_left, left_key)],
+    )
+    gains = side_by_side(
+        new_left.sparkSession,
+        lambda sides: spread_join(*sides, left_key, right_key),
+        [(new_left, old_right.unionByName(new_right)), (old_left, new_right)],
     )
+    return gains[0].unionByName(gains[1])

@@ -192,13 +192,14 @@ def extend_chunks(
 
     ``stored`` has the columns of :func:`cogroup`, and need only cover the children's parents. A
     parent's last chunk is filled up before another starts. No other stored chunk is in the result.
+    A full chunk may be given with null in place of its children.
     """
     key, name = quoted(children.key), quoted(children.name)
     start, limit = chunking.start_of("chunk_no"), chunking.start_of("(chunk_no + 1)")
     end = f"{start} + {length_or_zero(name)}"
     # A full chunk never changes, so only its number goes into the shuffle and not its children.
     limits = stored.selectExpr(key, f"{limit} AS _limit")
-    unfilled = stored.where(f"{end} < {limit}")
+    unfilled = stored.where(f"{name} IS NOT NULL AND {end} < {limit}")
     unfilled = unfilled.selectExpr(key, f"{end} AS _end", f"{name} AS _tail")
     tails = aggregate(
         _union([limits, unfilled]),
