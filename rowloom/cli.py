@@ -30,19 +30,18 @@ STREAMS = {
     "stream-payments": feeds.payments,
 }
 _TARGET_HELP = "path of the target table"
+_VIEW_HELP = "publish the target under this catalog name, and keep that current from now on"
 _DATA_HELP = "folder with the register's <table>.parquet tables"
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, target = JOBS[options.command], Target(spark, options.target)
+    job, target = JOBS[options.command], Target(spark, options.target, options.view)
     report = job(spark, options.input, target, options.overwrite, strict=options.strict)
-    if options.view:
-        target.publish(options.view)
     print(json.dumps(report, indent=2))
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    register, target = Register(spark, options.data), Target(spark, options.target)
+    register, target = Register(spark, options.data), Target(spark, options.target, options.view)
     STREAMS[options.command](register, target, options.every).awaitTermination()
 
 
@@ -85,12 +84,13 @@ def _parser() -> argparse.ArgumentParser:
             help="replace the target's content (the default), or append to it",
         )
         command.add_argument("--strict", action="store_true", help="fail on keys of the wrong type")
-        command.add_argument("--view", help="also publish the target as this catalog view")
+        command.add_argument("--view", help=_VIEW_HELP)
 
     for name, feed in STREAMS.items():
         command = _add_command(commands, name, _run_stream, feed)
         command.add_argument("--data", required=True, help=_DATA_HELP)
         command.add_argument("--target", required=True, help=_TARGET_HELP)
+        command.add_argument("--view", help=_VIEW_HELP)
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     queries = commands.add_parser("query", help="Run one of the ready-made queries.")

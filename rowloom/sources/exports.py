@@ -1,8 +1,4 @@
-"""JSON-lines exports: table ``t`` of a folder is the file, or folder of files, ``t.json``.
-
-An export written by this library has a subfolder per edition instead. ``_editions`` lists the
-finished ones and the last of them is the export, so replacing it neither deletes nor risks data.
-"""
+"""JSON-lines exports: table ``t`` of a folder is the file, or folder of files, ``t.json``."""
 
 from uuid import uuid4
 
@@ -26,11 +22,14 @@ def export_path(folder: str, table: str) -> str:
 
 
 def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Every ``line`` of an export, blank and broken ones too."""
-    export = Folder(spark, export_path(folder, table))
-    editions = export.names_in("_editions")
-    path = export.child(export.read_text(f"_editions/{editions[-1]}")) if editions else export.path
-    return spark.read.schema("line STRING").text(path)
+    """Every ``line`` of an export, blank and broken ones too.
+
+    Spark drops a byte order mark at the start of a file. So that it does not matter where files
+    begin, such marks are dropped at the start of every line.
+    """
+    lines = spark.read.schema("line STRING").text(export_path(folder, table))
+    unmarked = r"regexp_replace(line, '^﻿+', '')"
+    return lines.selectExpr(rf"if(startswith(line, '﻿'), {unmarked}, line) AS line")
 
 
 def write_lines(lines: DataFrame, folder: str, table: str) -> None:
@@ -38,9 +37,21 @@ def write_lines(lines: DataFrame, folder: str, table: str) -> None:
     lines.select("line").write.text(export_path(folder, table))
 
 
-def write_export(rows: DataFrame, folder: str, table: str) -> None:
-    """Export rows as JSON lines named by their columns, in place of any earlier export."""
-    export = Folder(rows.sparkSession, export_path(folder, table))
-    edition = f"edition-{uuid4().hex}"
-    rows.write.options(**_JSON_OPTIONS).json(export.child(edition))
-    export.create_text(f"_editions/{len(export.names_in('_editions')):012d}", edition)
+def write_export(rows: DataFrame, folder: str, table: str) -> str | None:
+    """Export rows as JSON lines named by their columns, in place of any earlier export.
+
+    The files are written beside the export and take its name once they are complete, so a failed
+    write changes nothing. An earlier export is set aside, not deleted; its new path is returned.
+    """
+    exports, name = Folder(rows.sparkSession, folder), f"{table}.json"
+    staged, aside = exports.temporary(f"_staged-{table}"), f"_replaced-{table}-{uuid4().hex}"
+    try:
+        rows.write.options(**_JSON_OPTIONS).mode("append").json(staged.path)
+        if exports.has(name):
+            exports.rename(name, aside)
+        exports.rename(staged.name, name)
+    finally:
+        if exports.has(aside) and not exports.has(name):
+            exports.rename(aside, name)
+        staged.remove()
+    return exports.child(aside) if exports.has(aside) else None

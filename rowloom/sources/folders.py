@@ -50,6 +50,11 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"another writer has created {self.child(name)}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot rename {self.child(name)} to {new_name}")
+
     def temporary(self, prefix: str) -> "TemporaryFolder":
         """Make a new subfolder with a unique name."""
         return TemporaryFolder(self._files, self._entry(f"{prefix}-{uuid4().hex}"))
@@ -61,7 +66,7 @@ class TemporaryFolder:
     def __init__(self, files, location):
         files.mkdirs(location)
         self._files, self._location = files, location
-        self.path = location.toString()
+        self.path, self.name = location.toString(), location.getName()
 
     def remove(self) -> None:
         """Remove the folder with all that is in it."""

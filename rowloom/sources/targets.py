@@ -3,12 +3,13 @@
 Spark's own overwrite empties a path before it writes, so a failed job destroys the table. Here
 every write goes to a new folder under ``data/`` and then records a small file under ``_versions/``
 that names the table's folders and schema. Readers follow the newest such file and never see a
-write that did not finish. Nothing is ever deleted, and a target has one writer at a time.
+write that did not finish. No write deletes anything, and a target has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 from rowloom.functions.schemas import Schema, as_struct
 from rowloom.functions.sql import name_list, quoted
 from rowloom.operators.conform import conform
-from rowloom.sources.folders import Folder
+from rowloom.operators.joins import with_keys
+from rowloom.sources.folders import Folder, TemporaryFolder
 from rowloom.sources.scratch import scratch_path
 
 # Streams write often and little. Small writes are merged whenever this many have piled up.
@@ -44,11 +46,22 @@ class _Version:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
     loads: dict[str, int] = field(default_factory=dict)
+    view: str | None = None
+    # The version counts only once the file at this path exists.
+    awaits: str | None = None
 
     @property
     def struct(self) -> T.StructType:
         return T.StructType.fromJson(self.schema) if self.schema else T.StructType()
 
+    @property
+    def same_key(self) -> str:
+        return " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, self.key))
+
+    @property
+    def newest_patch(self) -> str:
+        return f"max(_patch) OVER (PARTITION BY {name_list(self.key)}) AS _newest"
+
     def has(self, load: Load | None) -> bool:
         return load is not None and load.number <= self.loads.get(load.writer, load.number - 1)
 
@@ -62,16 +75,23 @@ def _shape(schema: T.StructType) -> dict[str, str]:
 
 
 class Target:
-    """A table at a path. Every write creates it if it is missing, even from no rows."""
+    """A table at a path. Every write creates it if it is missing, even from no rows.
+
+    A ``name`` publishes it in the catalog, for readers without this library. The table remembers
+    its name, and every later write brings what the name shows up to date.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._name = name
+        self._awaits: str | None = None
+        self._staged: dict[str, TemporaryFolder] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._folder.has(_version_file(1))
+        return self._current().schema is not None
 
     def schema(self) -> T.StructType:
         """The stored schema, with required columns and descriptions."""
@@ -89,15 +109,14 @@ class Target:
         """The rows as they are now. Later writes do not change the frame.
 
         ``only`` holds values of key columns and picks the rows that have them. It is applied right
-        at the scans, so a merge can fetch its few keys without shuffling the table.
+        at the scans, so a merge can fetch its keys without shuffling the table.
         """
         version = self._existing()
         rows = self._scan(version, version.folders, only)
         if not version.patches:
             return rows
-        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, version.key))
         patched = self._scan(version, version.patches, only).alias("new")
-        kept = rows.alias("old").join(patched, F.expr(same_key), "left_anti")
+        kept = rows.alias("old").join(patched, F.expr(version.same_key), "left_anti")
         return kept.union(self._patch_rows(version, only))
 
     def write(
@@ -118,7 +137,7 @@ class Target:
         if current.has(load):
             return None
         declared = as_struct(schema) if schema else self._inherited(rows.schema, current)
-        if overwrite or not current.number:
+        if overwrite or not current.schema:
             written = [self._stage(rows, declared)]
             changes = {"schema": declared.jsonValue(), "folders": written, "patches": []}
         elif current.patches:
@@ -141,7 +160,7 @@ class Target:
         current = self._current()
         if current.has(load):
             return
-        if not current.number:
+        if not current.schema:
             self.write(rows, load=load)
             return
         self._require_columns(rows.schema, current)
@@ -163,12 +182,17 @@ class Target:
             raise ValueError(f"{self.path} has upserts; compact it first")
         return [self._folder.child(name) for name in current.folders]
 
-    def publish(self, view: str) -> None:
-        """Create or replace a catalog view of the table as it is now, for SQL users."""
-        names = ",".join(folder.rsplit("/", 1)[1] for folder in self.data_folders())
-        source = quoted(self._folder.child(f"data/{{{names}}}"))
-        name = ".".join(map(quoted, view.split(".")))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{source}")
+    def clean_up(self) -> None:
+        """Free the space of what this object has written and the table does not use.
+
+        These are replaced and failed writes, so call it once no reader needs an earlier content.
+        It can be interrupted and repeated. What other runs left shows in :meth:`unused_folders`.
+        """
+        current = self._current()
+        self._publish(current)
+        for name in self._staged.keys() - {*current.folders, *current.patches}:
+            self._staged[name].remove()
+            del self._staged[name]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. They can go once no job is using them."""
@@ -186,29 +210,59 @@ class Target:
         while not missing(bound):
             bound *= 2
         newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
-        if not newest:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(_version_file(newest))))
+        for number in range(newest, 0, -1):
+            version = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+            folder, _, name = (version.awaits or "").rpartition("/")
+            if not version.awaits or Folder(self.spark, folder).has(name):
+                return replace(version, number=newest, awaits=None)
+        return _Version(newest)
 
     def _existing(self) -> _Version:
         current = self._current()
-        if not current.number:
+        if not current.schema:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return current
 
     def _commit(self, current: _Version, load: Load | None, **changes) -> _Version:
         loads = {**current.loads, load.writer: load.number} if load else current.loads
-        version = replace(current, number=current.number + 1, loads=loads, **changes)
+        changes |= {"loads": loads, "view": self._name or current.view, "awaits": self._awaits}
+        version = replace(current, number=current.number + 1, **changes)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._publish(version)
         return version
 
+    def _publish(self, version: _Version) -> None:
+        """Point the table's name at a version. Altering a view takes readers over in one step."""
+        if version.view and not version.awaits:
+            view = ".".join(map(quoted, version.view.split(".")))
+            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {view} AS {self._as_sql(version)}")
+
+    def _as_sql(self, version: _Version) -> str:
+        def files(*names: str) -> str:
+            either = ",".join(name.removeprefix("data/") for name in names)
+            return "parquet." + quoted(self._folder.child(f"data/{{{either}}}"))
+
+        stored = f"SELECT * FROM {files(*version.folders)} AS old"
+        if not version.patches:
+            return stored
+        patches = " UNION ALL ".join(
+            f"SELECT *, {age} AS _patch FROM {files(name)}"
+            for age, name in enumerate(version.patches)
+        )
+        return f"""{stored} ANTI JOIN {files(*version.patches)} AS new ON {version.same_key}
+            UNION ALL SELECT {name_list(version.struct.names)}
+            FROM (SELECT *, {version.newest_patch} FROM ({patches})) WHERE _patch = _newest"""
+
     def _stage(self, rows: DataFrame, schema: T.StructType) -> str:
-        name = f"data/{uuid4().hex}"
         rows = conform(rows, schema, strict=True)
         for column in schema:
             if column.metadata:
                 rows = rows.withMetadata(column.name, column.metadata)
-        rows.write.parquet(self._folder.child(name))
+        folder = self._folder.temporary("data/write")
+        name = f"data/{folder.name}"
+        self._staged[name] = folder
+        rows.write.mode("append").parquet(folder.path)
         return name
 
     @staticmethod
@@ -226,9 +280,7 @@ class Target:
         self, version: _Version, names: Sequence[str], only: DataFrame | None = None
     ) -> DataFrame:
         rows = self.spark.read.schema(version.struct).parquet(*map(self._folder.child, names))
-        if only is None:
-            return rows
-        return rows.join(only, only.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+        return rows if only is None else with_keys(rows, only)
 
     def _patch_rows(self, version: _Version, only: DataFrame | None = None) -> DataFrame:
         """The newest patched row of each key. A key occurs at most once per patch."""
@@ -238,8 +290,7 @@ class Target:
             self._scan(version, [name], only).selectExpr("*", f"{age} AS _patch")
             for age, name in enumerate(version.patches)
         )
-        newest = f"max(_patch) OVER (PARTITION BY {name_list(version.key)}) AS _newest"
-        rows = reduce(DataFrame.union, patches).selectExpr("*", newest)
+        rows = reduce(DataFrame.union, patches).selectExpr("*", version.newest_patch)
         return rows.where("_patch = _newest").drop("_patch", "_newest")
 
     def _merge_small_folders(self, current: _Version) -> None:
@@ -259,6 +310,31 @@ class Target:
             self._commit(current, None, patches=[merged])
 
 
+@contextmanager
+def changing_together(*targets: Target) -> Iterator[None]:
+    """Make one write to each of some targets take effect at the same moment, or not at all.
+
+    The writes in the block await one more file, which is created when the block has succeeded.
+    """
+    folder, signal = targets[0]._folder, f"_versions/joint-{uuid4().hex}"
+    try:
+        for target in targets:
+            target._awaits = folder.child(signal)
+        yield
+    finally:
+        for target in targets:
+            target._awaits = None
+    folder.create_text(signal, "")
+    for target in targets:
+        target._commit(target._current(), None)
+
+
+def named_target(spark: SparkSession, name: str, warehouse: str | None = None) -> Target:
+    """A target known by its catalog name alone, stored in the session's warehouse by default."""
+    warehouse = warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return Target(spark, f"{warehouse}/{name.lower()}.rowloom", name)
+
+
 def scratch_target(spark: SparkSession, label: str) -> Target:
     """A target in scratch space that does not exist yet."""
     return Target(spark, scratch_path(spark, label))

@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 
 from rowloom.session import using_settings
 from rowloom.sources import targets
-from rowloom.sources.exports import read_lines, write_export
+from rowloom.sources.exports import write_export
 from rowloom.sources.scratch import materialize, scratch_scope, shared_root
 from rowloom.sources.targets import Load, Target
-from tests.support import bag, frame, largest_shuffle
+from tests.support import SHUFFLED, bag, frame, largest_shuffle
 
 DECLARED = "id BIGINT NOT NULL COMMENT 'row key', name STRING"
 
@@ -113,18 +113,50 @@ def test_small_appends_are_merged_without_losing_rows_or_loads(target, people, m
     assert bag(target.read()) == bag((number, "a") for number in range(6))
 
 
-def test_a_published_view_shows_all_appends(spark, target, people):
-    for row in ((1, "a"), (2, "b")):
-        target.write(people(row), overwrite=False)
-    target.publish("published_people")
-    assert bag(spark.table("published_people")) == bag([(1, "a"), (2, "b")])
+def test_fetching_keys_does_not_shuffle_the_table_even_without_broadcast_joins(spark, target):
+    for count in (50_000, 20_000):
+        target.upsert(spark.range(count).selectExpr("id", f"{count} AS written"), ["id"])
+    with using_settings(spark, SHUFFLED):
+        some = target.read(only=spark.range(0, 60_000, 100).selectExpr("int(id) AS id"))
+        assert bag(some.select("written")) == {(20_000,): 200, (50_000,): 300}
+        assert largest_shuffle(some) <= 600
+
+
+def test_a_name_is_current_after_every_write(spark, target, people):
+    Target(spark, target.path, "published").write(people((1, "a")))
+    target.write(people((2, "b")), overwrite=False)
+    assert bag(spark.table("published")) == bag([(1, "a"), (2, "b")])
+    for name in "cd":
+        target.upsert(people((2, name), (None, name)), ["id"])
+    with pytest.raises(PySparkException):
+        target.write(people((None, "e")), DECLARED)
+    assert bag(spark.newSession().table("published")) == bag([(1, "a"), (2, "d"), (None, "d")])
+    target.write(spark.range(1))
+    target.clean_up()
+    assert bag(spark.table("published")) == bag([(0,)])
+
+
+def test_cleaning_up_frees_only_what_the_same_writer_no_longer_needs(spark, target, people):
+    Target(spark, target.path).write(people((0, "another run")))
+    foreign = target.data_folders()
+    for number in (1, 2):
+        target.write(people((number, "a")))
+    with pytest.raises(PySparkException):
+        target.write(people((None, "a")), DECLARED)
+    assert len(target.unused_folders()) == 3
+    for _ in range(2):
+        target.clean_up()
+        assert (target.unused_folders(), bag(target.read())) == (foreign, bag([(2, "a")]))
 
 
-def test_an_export_replaces_the_earlier_one(spark, tmp_path, people):
-    write_export(people((1, "old")), tmp_path, "people")
+def test_an_export_replaces_a_file_or_a_folder_unless_it_fails(spark, tmp_path, people):
+    (tmp_path / "people.json").write_text("{}")
+    assert Path(write_export(people((1, "old")), tmp_path, "people")).read_text() == "{}"
     rows = people((2, "two\nlines"), (3, None)).selectExpr("*", "timestamp_micros(1) AS at")
     write_export(rows, tmp_path, "people")
-    assert bag(read_lines(spark, tmp_path, "people")) == bag(
+    with pytest.raises(PySparkException):
+        write_export(spark.range(9).selectExpr("int(raise_error('stop')) AS n"), tmp_path, "people")
+    assert bag(spark.read.text(str(tmp_path / "people.json"))) == bag(
         [
             (r'{"id":2,"name":"two\nlines","at":"1970-01-01T00:00:00.000001Z"}',),
             ('{"id":3,"at":"1970-01-01T00:00:00.000001Z"}',),
