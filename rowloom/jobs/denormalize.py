@@ -9,12 +9,11 @@ from pyspark.sql import SparkSession
 
 from rowloom.functions.lists import Chunking
 from rowloom.jobs.loader import Loader, Report
-from rowloom.operators.joins import inner_join, key_by
+from rowloom.operators.joins import key_by, spread_join
 from rowloom.operators.nesting import Children, nest
 from rowloom.register import CITY_NAMES, KEY, OCCUPATION_TITLES, fields_of
-from rowloom.session import side_by_side
 from rowloom.sources.scratch import materialize, scratch_scope
-from rowloom.sources.targets import Target
+from rowloom.sources.targets import Target, named_target
 
 PERSON_SCORES = """pessoa_id BIGINT, pessoa_nome STRING, pessoa_doc STRING, pessoa_score BIGINT,
     score1_score1 BIGINT"""
@@ -37,13 +36,28 @@ def person_scores(
 ) -> Report:
     """One row per pair of a person record and a score record with the same id."""
     loader = Loader(spark, folder, strict=strict)
-    persons = loader.table("pessoa", fields_of("pessoa", "nome", "doc", "score"), KEY)
-    scores = loader.table("score1", fields_of("score1", "score1"), KEY)
-    pairs = inner_join(persons, scores, "pessoa_id", "score1_id")
-    target.write(pairs, PERSON_SCORES, overwrite=overwrite)
+    with scratch_scope(spark):
+        persons, scores = loader.tables(
+            ("pessoa", fields_of("pessoa", "nome", "doc", "score"), KEY),
+            ("score1", fields_of("score1", "score1"), KEY),
+        )
+        pairs = spread_join(persons, scores, "pessoa_id", "score1_id")
+        target.write(pairs, PERSON_SCORES, overwrite=overwrite)
     return loader.report()
 
 
+def publish_person_scores(
+    spark: SparkSession,
+    folder: str,
+    table: str = "dadosExportados",
+    overwrite: bool = True,
+    *,
+    warehouse: str | None = None,
+) -> Report:
+    """Deliver the person-score pairs to readers who know nothing but a name in the catalog."""
+    return person_scores(spark, folder, named_target(spark, table, warehouse), overwrite)
+
+
 def labelled_scores(
     spark: SparkSession,
     folder: str,
@@ -55,10 +69,13 @@ def labelled_scores(
     """The person-score pairs, with names for the person's cities and a title for the occupation."""
     loader = Loader(spark, folder, strict=strict)
     fields = fields_of("pessoa", "nome", "score", "city", "birth_city", "occupation")
-    persons = loader.table("pessoa", fields, KEY, [CITY_NAMES, OCCUPATION_TITLES])
-    scores = loader.table("score1", fields_of("score1", "score1"), KEY)
-    pairs = inner_join(persons, scores, "pessoa_id", "score1_id")
-    target.write(pairs, LABELLED_SCORES, overwrite=overwrite)
+    with scratch_scope(spark):
+        persons, scores = loader.tables(
+            ("pessoa", fields, KEY, [CITY_NAMES, OCCUPATION_TITLES]),
+            ("score1", fields_of("score1", "score1"), KEY),
+        )
+        pairs = spread_join(persons, scores, "pessoa_id", "score1_id")
+        target.write(pairs, LABELLED_SCORES, overwrite=overwrite)
     return loader.report()
 
 
@@ -77,12 +94,15 @@ def city_scores(
     """
     loader = Loader(spark, folder, strict=strict)
     fields = fields_of("pessoa", "nome", "score", "city")
-    persons = loader.table("pessoa", fields, KEY, links=["city"])
-    cities = loader.table("city", fields_of("city", "name", "state", "population"), KEY)
-    scores = loader.table("score1", fields_of("score1", "score1", "model"), KEY)
-    residents = inner_join(key_by(persons, "pessoa_city"), cities, "pessoa_city", "city_id")
-    triples = inner_join(residents, scores, "pessoa_id", "score1_id")
-    target.write(triples, CITY_SCORES, overwrite=overwrite)
+    with scratch_scope(spark):
+        persons = loader.table("pessoa", fields, KEY, links=["city"])
+        cities, scores = loader.tables(
+            ("city", fields_of("city", "name", "state", "population"), KEY),
+            ("score1", fields_of("score1", "score1", "model"), KEY),
+        )
+        residents = spread_join(key_by(persons, "pessoa_id"), cities, "pessoa_city", "city_id")
+        triples = spread_join(materialize(residents, "residents"), scores, "pessoa_id", "score1_id")
+        target.write(triples, CITY_SCORES, overwrite=overwrite)
     return loader.report()
 
 
@@ -97,14 +117,12 @@ def nested_scores(
 ) -> Report:
     """Each person record with its scores as a list, oldest first, split over rows if it is long."""
     loader = Loader(spark, folder, strict=strict)
-    tables = [
-        key_by(loader.table("pessoa", fields_of("pessoa", "nome"), KEY), "pessoa_id"),
-        loader.table("score1", fields_of("score1", "scored_at", "score1"), KEY),
-    ]
     with scratch_scope(spark):
-        # Nesting reads its input more than once, and parsing is the costly part.
-        persons, scores = side_by_side(spark, lambda rows: materialize(rows, "parsed"), tables)
+        persons, scores = loader.tables(
+            ("pessoa", fields_of("pessoa", "nome"), KEY),
+            ("score1", fields_of("score1", "scored_at", "score1"), KEY),
+        )
         children = Children("scores", scores, "score1_id", ["score1_scored_at", "score1_score1"])
-        nested = nest(persons, "pessoa_id", [children], chunking)
+        nested = nest(key_by(persons, "pessoa_id"), "pessoa_id", [children], chunking)
         target.write(nested, NESTED_SCORES, overwrite=overwrite)
     return loader.report()

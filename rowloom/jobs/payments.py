@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowloom.functions.lists import Chunking
 from rowloom.operators.columns import with_namespace
-from rowloom.operators.joins import inner_join
+from rowloom.operators.joins import spread_join, with_keys
 from rowloom.operators.lookups import replace_ids
 from rowloom.operators.nesting import Children, cogroup, extend_chunks
 from rowloom.register import keyed_records
@@ -30,25 +30,31 @@ def widen_payments(
     accounts = with_namespace(accounts.withColumnRenamed("lender_id", "lender"), "accounts")
     labelled = replace_ids(accounts, {"accounts_lender": lender_names})
     persons = keyed_records(person_lines, "pessoa", "nome", "score", namespace="pessoa")
-    held = inner_join(labelled, persons, "accounts_person_id", "pessoa_id")
+    payments = payments.select("payment_id", "account_id", "paid_at", "amount_cents")
     payments = with_namespace(payments, "payments")
-    wide = inner_join(payments, held, "payments_account_id", "accounts_account_id")
-    target.write(wide, WIDE_PAYMENTS)
+    with scratch_scope(target.spark):
+        persons = materialize(persons.select("pessoa_id", "pessoa_nome", "pessoa_score"), "persons")
+        held = spread_join(labelled, persons, "accounts_person_id", "pessoa_id").select(
+            "accounts_account_id", "accounts_product", "accounts_lender", *persons.columns
+        )
+        held = materialize(held, "held-accounts")
+        wide = spread_join(payments, held, "payments_account_id", "accounts_account_id")
+        target.write(wide, WIDE_PAYMENTS)
 
 
-def not_in_ledger(target: Target, payments: DataFrame) -> DataFrame:
-    """One row for each ``payment_id`` that a nested table does not hold yet.
+def _touched_chunks(target: Target, payments: DataFrame, chunking: Chunking) -> DataFrame:
+    """The stored chunks of the payments' accounts, from one scan. Full ones keep only their ids."""
+    chunks = target.read(only=materialize(payments.select("account_id").distinct(), "accounts"))
+    room = f"{chunking.start_of('(chunk_no + 1)')} - ({chunking.start_of('chunk_no')})"
+    unfilled = f"if(size(payments) < {room}, payments, NULL) AS payments"
+    narrow = chunks.selectExpr("account_id", "chunk_no", "payments.payment_id AS ids", unfilled)
+    return materialize(narrow, "chunks")
 
-    A redelivered payment is an exact copy, so only its own account has to be searched. A small
-    delivery is broadcast, and the table is only scanned, for its ids.
-    """
-    given = materialize(payments.dropDuplicates(["payment_id"]), "payments")
-    if not target.exists():
-        return given
-    accounts = materialize(given.select("account_id").distinct(), "accounts")
-    stored = target.read(only=accounts).selectExpr("explode(payments.payment_id) AS payment_id")
-    repeated = stored.join(given, "payment_id", "left_semi")
-    unseen = given.join(repeated, "payment_id", "left_anti").select(given.columns)
+
+def _unseen(payments: DataFrame, chunks: DataFrame) -> DataFrame:
+    stored = chunks.selectExpr("explode(ids) AS payment_id")
+    repeated = with_keys(stored, payments.select("payment_id"))
+    unseen = payments.join(repeated, "payment_id", "left_anti").select(payments.columns)
     return materialize(unseen, "unseen-payments")
 
 
@@ -57,18 +63,28 @@ def add_to_ledger(
     payments: DataFrame,
     chunking: Chunking = Chunking(),
     *,
+    once: bool = False,
     load: Load | None = None,
 ) -> None:
     """Add payments, in booking order, to the ends of their accounts' lists in a nested table.
 
+    With ``once``, a ``payment_id`` is stored a single time. A redelivered payment is an exact copy,
+    so only its own account has to be searched.
+
     The table is created if it is missing. Only chunks that grow or start are written, and a failed
     run leaves the table as it was. A ``load`` makes the run safe to repeat.
     """
-    children = Children("payments", payments, "account_id", ["booked_at", "payment_id"])
+
+    def children(rows: DataFrame) -> Children:
+        return Children("payments", rows, "account_id", ["booked_at", "payment_id"])
+
     with scratch_scope(target.spark):
+        if once:
+            payments = materialize(payments.dropDuplicates(["payment_id"]), "payments")
         if target.exists():
-            accounts = materialize(payments.select("account_id").distinct(), "accounts")
-            chunks = extend_chunks(target.read(only=accounts), children, chunking)
+            stored = _touched_chunks(target, payments, chunking)
+            new = _unseen(payments, stored) if once else payments
+            chunks = extend_chunks(stored, children(new), chunking)
         else:
-            chunks = cogroup("account_id", [children], chunking)
+            chunks = cogroup("account_id", [children(payments)], chunking)
         target.upsert(chunks, ["account_id", "chunk_no"], load=load)

@@ -6,6 +6,7 @@ from rowloom.operators.columns import with_namespace
 from rowloom.operators.joins import join_increment
 from rowloom.register import keyed_records
 from rowloom.session import side_by_side
+from rowloom.sources.scratch import scratch_scope
 from rowloom.sources.targets import Load, Target
 
 TRACED_PAIRS = """pessoa_line_id BIGINT, score1_line_id BIGINT, pessoa_id BIGINT,
@@ -20,6 +21,14 @@ def traced_records(lines: DataFrame, export: str) -> DataFrame:
     return with_namespace(keyed_records(lines, export, *_PAIR_FIELDS[export]), export)
 
 
+def with_batches_waited(pairs: DataFrame) -> DataFrame:
+    """Traced pairs with, in place of both deliveries, how many the score waited for its person."""
+    return pairs.selectExpr(
+        "* EXCEPT (pessoa_batch_no, score1_batch_no)",
+        "greatest(bigint(pessoa_batch_no) - score1_batch_no, 0) AS batches_waited",
+    )
+
+
 def _after(number: int | None, column: str) -> str:
     return "true" if number is None else f"{column} > {number}"
 
@@ -53,8 +62,9 @@ def add_pairs(target: Target, persons: DataFrame, scores: DataFrame, load: Load)
     left, right = side_by_side(
         target.spark, lambda side: _old_and_new(target, *side, load, done), sides
     )
-    pairs = join_increment(left, right, "pessoa_id", "score1_id")
-    target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+    with scratch_scope(target.spark):
+        pairs = join_increment(left, right, "pessoa_id", "score1_id")
+        target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
 
 
 def refresh_pairs(target: Target, persons: DataFrame, scores: DataFrame, delivery: int) -> None:

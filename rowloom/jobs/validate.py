@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rowloom.functions.schemas import Schema
 from rowloom.operators.aggregates import Meter
 from rowloom.operators.conform import check
-from rowloom.sources.targets import Target
+from rowloom.sources.targets import Target, changing_together
 
 log = logging.getLogger(__name__)
 
@@ -18,19 +18,20 @@ def load_validated(
     """Replace ``target`` by the sound rows and ``quarantine`` by the others; return their number.
 
     Quarantined rows keep their original values and gain ``reasons`` and ``missing_columns``. With
-    ``strict`` one such row fails the job, and both tables stay as they were.
+    ``strict`` one such row fails the job. Both tables change in one step, or stay as they were.
     """
     checked = check(rows, schema)
     rejected = checked.where("reasons IS NOT NULL").select("given.*", "reasons", "missing_columns")
-    if strict:
-        target.write(rows, schema)
-        faulty = 0
-    else:
-        meter = Meter(checked, "count(reasons) AS faulty")
-        target.write(meter.rows.where("reasons IS NULL"), schema)
-        faulty = meter.read()["faulty"]
-    # Clean input is not read a second time.
-    quarantine.write(rejected if faulty else rejected.limit(0))
+    with changing_together(target, quarantine):
+        if strict:
+            target.write(rows, schema)
+            faulty = 0
+        else:
+            meter = Meter(checked, "count(reasons) AS faulty")
+            target.write(meter.rows.where("reasons IS NULL"), schema)
+            faulty = meter.read()["faulty"]
+        # Clean input is not read a second time.
+        quarantine.write(rejected if faulty else rejected.limit(0))
     if faulty:
         log.warning("%d rows break the schema of %s; see %s", faulty, target.path, quarantine.path)
     return faulty

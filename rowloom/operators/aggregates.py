@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -33,9 +32,7 @@ class Meter:
     def read(self) -> dict:
         """The aggregates by name, once the action has run.
 
-        There are none if Spark did not need the rows, as when they are joined to an empty table.
+        This fails if Spark did not need the rows, as when they are joined to an empty table. So
+        meter rows on their way to storage, not to a join.
         """
-        try:
-            return self._observation.get
-        except Py4JJavaError:
-            return {}
+        return self._observation.get

@@ -35,11 +35,6 @@ def remove_columns(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in names))
 
 
-def column_or_null(rows: DataFrame, name: str, data_type: T.DataType | str) -> Column:
-    """A column by full name, or a null of the given type if the table lacks it."""
-    return F.col(quoted(name)) if name in rows.columns else F.lit(None).cast(data_type)
-
-
 def replace_present(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Overwrite a column only where it has a value. This never fills a null or adds a column."""
     if name not in rows.columns:

@@ -121,7 +121,7 @@ def _walk_on(walks: DataFrame) -> DataFrame:
         # All chains shorter than the reach have ended. Depths have no gaps, so a longer chain
         # exists only if one ended just short of the reach. Otherwise the open walks are loops.
         progress = meter.read()
-        if not progress.get("open") or progress["deepest"] < reach - 1:
+        if not progress["open"] or progress["deepest"] < reach - 1:
             return known
         finished.append(walks.where("reached IS NULL"))
         walks = walks.where("reached IS NOT NULL")

@@ -1,5 +1,7 @@
 """The batch jobs as queries: each runs a job into a scratch target and reads that target back."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.jobs import denormalize, persons
@@ -8,6 +10,7 @@ from rowloom.jobs.refresh import refresh_pairs
 from rowloom.operators.splitting import flatten
 from rowloom.register import Register
 from rowloom.session import side_by_side
+from rowloom.sources.scratch import scratch_path
 from rowloom.sources.targets import scratch_target
 
 
@@ -53,6 +56,26 @@ def write_no_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def publish_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a table's name shows after the main job has created, appended to and replaced it."""
+    register, warehouse = Register(spark, data_dir), scratch_path(spark, "warehouse")
+    name = f"person_scores_{uuid4().hex}"
+    is_older = f"batch_no < {register.newest_delivery('score1')}"
+    older, newest = side_by_side(
+        spark, lambda test: register.lay_out("pessoa", score1=test), [is_older, f"NOT {is_older}"]
+    )
+
+    def reading(stage: str, folder: str, overwrite: bool) -> DataFrame:
+        denormalize.publish_person_scores(spark, folder, name, overwrite, warehouse=warehouse)
+        return spark.table(name).selectExpr(f"'{stage}' AS stage", "*")
+
+    try:
+        created, appended = reading("created", older, True), reading("appended", newest, False)
+        return created.union(appended).union(reading("replaced", newest, True))
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def incremental_join_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the older deliveries, refreshed with the newest, whose rows are ``is_new``."""
     register, target = Register(spark, data_dir), scratch_target(spark, "pairs")

@@ -11,6 +11,8 @@ from rowloom.operators.columns import with_namespace
 from rowloom.operators.nesting import Children, cogroup
 from rowloom.operators.records import parse_records
 from rowloom.register import KEY, Register, fields_of
+from rowloom.session import side_by_side
+from rowloom.sources.scratch import materialize
 from rowloom.sources.targets import scratch_target
 
 
@@ -19,12 +21,11 @@ def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     register = Register(spark, data_dir)
     payments = register.table("payments").selectExpr("payment_id", "account_id", "amount_cents")
     notices = register.table("notices").selectExpr("notice_id", "account_id", "kind")
-    return joins.inner_join(
+    return joins.spread_join(
         with_namespace(payments, "payments"),
         with_namespace(notices, "notices"),
         "payments_account_id",
         "notices_account_id",
-        pairs_per_task=joins.PAIRS_PER_TASK,
     )
 
 
@@ -44,12 +45,13 @@ def merge_right_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     fields |= fields_of("pessoa_changes", "changed_at")
     columns = [f"pessoa_{field}" for field in fields]
 
-    def side(export: str, line_id: str) -> DataFrame:
+    line_ids = {"pessoa": "left_line_id", "pessoa_changes": "right_line_id"}
+
+    def side(export: str) -> DataFrame:
         records = parse_records(register.lines(export), fields, "pessoa")
-        return records.selectExpr(f"line_id AS {line_id}", *columns)
+        return materialize(records.selectExpr(f"line_id AS {line_ids[export]}", *columns), export)
 
-    persons, changes = side("pessoa", "left_line_id"), side("pessoa_changes", "right_line_id")
-    merged = joins.inner_join(persons, changes, "pessoa_id", "pessoa_id")
+    merged = joins.spread_join(*side_by_side(spark, side, line_ids), "pessoa_id", "pessoa_id")
     return merged.selectExpr("left_line_id", "right_line_id", *columns)
 
 

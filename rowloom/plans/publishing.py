@@ -98,9 +98,20 @@ def write_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     target.write(notices, "notice_id BIGINT, account_id BIGINT, body STRING")
     addressed = notices.where("account_id IS NOT NULL")
     target.write(addressed, "notice_id BIGINT, account_id BIGINT, sent_at TIMESTAMP, kind STRING")
+    target.clean_up()
     return target.read()
 
 
+def reclaim_target_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that is in storage once a twice-loaded table has been made distinct and cleaned up."""
+    payments, target = Register(spark, data_dir).table("payments"), scratch_target(spark, "paid")
+    target.write(payments)
+    target.write(payments, overwrite=False)
+    target.write(target.read().distinct())
+    target.clean_up()
+    return spark.read.schema(target.schema()).parquet(target.path, recursiveFileLookup=True)
+
+
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices exported as JSON lines and read back, with the number of fields on each line."""
     folder = scratch_path(spark, "exports")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowloom.functions.lists import Chunking
 from rowloom.functions.times import plausible_seconds, utc_date
-from rowloom.jobs.payments import add_to_ledger, not_in_ledger
+from rowloom.jobs.payments import add_to_ledger
 from rowloom.jobs.persons import (
     COLUMNS,
     RECORD_ORDER,
@@ -22,7 +22,7 @@ from rowloom.jobs.persons import (
 from rowloom.jobs.refresh import TRACED_PAIRS, add_pairs, traced_records
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.changes import LatestValues
-from rowloom.operators.joins import inner_join
+from rowloom.operators.joins import partners, spread_join
 from rowloom.operators.lookups import replace_ids
 from rowloom.operators.records import health_counts, parse_records
 from rowloom.register import KEY, fields_of, keyed_records
@@ -88,8 +88,11 @@ def join_arriving_scores(
     persons = materialize(traced_records(person_lines, "pessoa"), "persons")
 
     def write(batch: DataFrame, load: Load) -> None:
-        pairs = inner_join(persons, batch, "pessoa_id", "score1_id")
-        target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
+        with scratch_scope(target.spark):
+            scores = materialize(batch, "scores")
+            scored = partners(persons, "pessoa_id", scores, "score1_id")
+            pairs = spread_join(scored, scores, "pessoa_id", "score1_id")
+            target.write(pairs, TRACED_PAIRS, overwrite=False, load=load)
 
     return start_stream(traced_records(score_lines, "score1"), target, write, every=every)
 
@@ -101,7 +104,7 @@ def join_both_streams(
 
     Every record has to wait for partners forever. A stream-stream join would keep all of one id's
     records in a single state partition, so they wait in Parquet instead. A micro-batch then costs
-    a scan of the waiting records, in a join whose hot keys Spark can split.
+    a scan of the waiting records, of which only those with a new partner are shuffled.
     """
     lines = person_lines.selectExpr("*", "true AS is_person").unionByName(
         score_lines.selectExpr("*", "false AS is_person")
@@ -166,7 +169,6 @@ def pack_payments(
     """
 
     def write(batch: DataFrame, load: Load) -> None:
-        with scratch_scope(target.spark):
-            add_to_ledger(target, not_in_ledger(target, batch), chunking, load=load)
+        add_to_ledger(target, batch, chunking, once=True, load=load)
 
     return start_stream(payments.where("account_id IS NOT NULL"), target, write, every=every)

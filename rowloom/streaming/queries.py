@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.functions.lists import length_or_zero, total
 from rowloom.jobs.persons import COLUMNS
+from rowloom.jobs.refresh import with_batches_waited
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.joins import attach
 from rowloom.register import Register
@@ -36,10 +37,7 @@ def stream_denormalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_join_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person-score pairs of two streams, with the deliveries that a score had to wait."""
-    return _caught_up(feeds.pairs, spark, data_dir).selectExpr(
-        "* EXCEPT (pessoa_batch_no, score1_batch_no)",
-        "greatest(bigint(pessoa_batch_no) - score1_batch_no, 0) AS batches_waited",
-    )
+    return with_batches_waited(_caught_up(feeds.pairs, spark, data_dir))
 
 
 def stream_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

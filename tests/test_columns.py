@@ -26,12 +26,6 @@ def test_only_exact_full_names_are_removed(table):
     assert columns.remove_columns(table, "t_a.b", "id", "T_ID", "t_other").columns == ["t_id"]
 
 
-def test_an_unknown_column_reads_as_a_typed_null(table):
-    picked = table.select(*(columns.column_or_null(table, n, "double") for n in ("t_a.b", "id")))
-    assert [data_type for _, data_type in picked.dtypes] == ["string", "double"]
-    assert bag(picked) == bag([("", None), (None, None)])
-
-
 def test_replacing_never_fills_a_null_or_adds_a_column(table):
     for name in ("t_a.b", "t_other"):
         table = columns.replace_present(table, name, F.lit("x"))

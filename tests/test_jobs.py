@@ -7,13 +7,15 @@ from pyspark.errors import PySparkException
 from rowloom import cli
 from rowloom.functions.lists import Chunking
 from rowloom.jobs import denormalize, persons
+from rowloom.jobs.loader import Loader
 from rowloom.jobs.payments import add_to_ledger
 from rowloom.jobs.refresh import refresh_pairs
 from rowloom.jobs.validate import load_validated
-from rowloom.register import Register
+from rowloom.register import CITY_NAMES, Register
+from rowloom.session import using_settings
 from rowloom.sources.targets import Load, Target
 from rowloom.sql_checks import check_sql
-from tests.support import Crash, CrashingTarget, assert_same_table, bag, frame, run_sql
+from tests.support import SHUFFLED, Crash, CrashingTarget, assert_same_table, bag, frame, run_sql
 
 # People and document numbers made up for the test, with some deliberately corrupted lines.
 EXPORTS = {
@@ -94,6 +96,50 @@ def test_persons_dropped_for_their_city_key_are_reported(spark, folder, target):
     assert bag(target.read().select("pessoa_id", "city_name")) == {(1, "Lima"): 3}
 
 
+@pytest.mark.parametrize("settings", [{}, SHUFFLED])
+def test_reports_and_strict_checks_hold_when_nothing_joins(spark, folder, target, settings):
+    def deliver(**exports):
+        for table, line in exports.items():
+            (folder / f"{table}.json").write_text(line)
+
+    with using_settings(spark, settings):
+        deliver(score1='{"id":"1"}')
+        report = denormalize.person_scores(spark, folder, target)
+        assert (report["score1"]["bad_keys"], report["pessoa"]["ok_keys"]) == (1, 3)
+        deliver(pessoa='{"id":1,"city":"1"}', score1="junk")
+        report = denormalize.city_scores(spark, folder, target)
+        assert (report["pessoa"]["bad_city"], report["score1"]["broken_lines"]) == (1, 1)
+        target.write(spark.range(1))
+        with pytest.raises(PySparkException, match="pessoa_city is not a 64-bit integer"):
+            denormalize.labelled_scores(spark, folder, target, strict=True)
+        deliver(pessoa='{"id":"7"}')
+        with pytest.raises(PySparkException, match="pessoa_id is not a 64-bit integer"):
+            denormalize.person_scores(spark, folder, target, strict=True)
+    assert bag(target.read()) == bag([(0,)])
+
+
+def test_an_id_that_repeats_on_both_sides_is_written_by_many_tasks(spark, folder, target):
+    for table, field, count in (("pessoa", "score", 2000), ("score1", "score1", 5000)):
+        lines = (json.dumps({"id": 1 if n < count else 2, field: n}) for n in range(count + 1))
+        (folder / f"{table}.json").write_text("\n".join(lines))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        denormalize.person_scores(spark, folder, target)
+    files = [row["count"] for row in target.read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(files) == 10**7 + 1 and max(files) < 10**7 / 2
+    numbered = target.read().where("pessoa_id = 1")
+    assert numbered.selectExpr("sum(pessoa_score * 5000 + score1_score1)").first()[0] == sum(
+        range(10**7)
+    )
+
+
+def test_a_keyed_load_discovers_its_fields(spark, folder):
+    (folder / "pessoa.json").write_text('{"ID":"a","id":1,"city":1}\n{"ID":"b","id":"2"}\n{"ID":"c"}')
+    table = Loader(spark, folder).table("pessoa", None, "id", [CITY_NAMES], key_status=True)
+    assert bag(table.select("pessoa_id", "key_status", "pessoa_ID_2", "pessoa_city")) == bag(
+        [(1, "ok", "a", "Lima"), (None, "bad", "b", None), (None, "missing", "c", None)]
+    )
+
+
 def test_scores_are_nested_in_order_and_split(spark, folder, target):
     denormalize.nested_scores(spark, folder, target, chunking=Chunking(1))
     assert bag(target.read()) == bag(
@@ -183,3 +229,40 @@ def test_rejected_rows_keep_their_text_and_fail_a_strict_load(spark, target, tmp
     assert quarantine.read().isEmpty()
     assert load_validated(rows.limit(0), schema, target, quarantine) == 0
     assert target.read().isEmpty()
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_target_and_quarantine_change_together(spark, target, tmp_path, late):
+    quarantine = Target(spark, tmp_path / "quarantine")
+
+    def load(rejects, *texts):
+        load_validated(frame(spark, zip(texts), "n STRING"), "n BIGINT", target, rejects)
+
+    with pytest.raises(Crash):
+        load(CrashingTarget(quarantine, late), "1", "a")
+    assert not target.exists() and not quarantine.exists()
+    load(quarantine, "2", "b")
+    with pytest.raises(Crash):
+        load(CrashingTarget(quarantine, late), "3", "c")
+    assert (bag(target.read()), bag(quarantine.read()[["n"]])) == (bag([(2,)]), bag([("b",)]))
+
+
+def test_a_delivery_scans_the_ledger_once_and_skips_stored_payments(spark, target):
+    reads = spark.sparkContext.accumulator(0)
+
+    class Watched(Target):
+        def read(self, only=None):
+            def watch(batches):
+                for batch in batches:
+                    reads.add(len(batch))
+                    yield batch
+
+            rows = super().read(only)
+            return rows.mapInArrow(watch, rows.schema)
+
+    columns = ("id AS payment_id", "1L AS account_id", "timestamp_seconds(id) AS booked_at")
+    for count in (4, 6):
+        payments = spark.range(count).selectExpr(*columns)
+        add_to_ledger(Watched(spark, target.path), payments, Chunking(2), once=True)
+    chunks = target.read().select("chunk_no", "payments.payment_id")
+    assert bag(chunks) == bag([(0, [0, 1, 2]), (1, [3, 4]), (2, [5])]) and reads.value == 2

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowloom.functions.lists import Chunking
+from rowloom.jobs.refresh import with_batches_waited
 from rowloom.operators.lookups import load_dictionary
 from rowloom.register import CITY_NAMES, Register
 from rowloom.sources.targets import Target
@@ -84,9 +85,10 @@ def test_scores_meet_static_persons(static, run_with_crashes, assert_target_equa
     assert_target_equals("stream_denormalize_scores")
 
 
-def test_records_wait_for_their_partners_across_restarts(run_with_crashes, assert_target_equals):
+def test_records_wait_for_partners_across_restarts(awkward_register, target, run_with_crashes):
     run_with_crashes(jobs.join_both_streams, "pessoa", "score1")
-    assert_target_equals("stream_denormalize_scores")
+    expected = run_sql(awkward_register, check_sql("stream_join_exports"))
+    assert_same_table(with_batches_waited(target.read()), expected)
 
 
 def test_late_changes_count_in_their_place(static, run_with_crashes, assert_target_equals):
