@@ -27,9 +27,9 @@ PROSE_QUALITY = r"""pow(1 - try_divide(
     length(regexp_replace(text, r'[a-z\s\p{Ll}\p{Lo}\p{M}]+', '')), length(text)), 4)"""
 
 _LEAST_QUALITY = 1e-30
-# Whatever the qualities, a band of the logarithm of the key is expected to hold at most
-# 1 / (e * _BANDS_PER_UNIT) of a source.
-_BANDS_PER_UNIT = 4096
+# Ever finer bands of keys. Whatever the qualities, a band is expected to hold at most a 43rd of
+# its source at the first level, and a 40,000th at the second.
+_BANDS = ("floor(ln(key) * 16)", "floor(ln(key) * 16384)", "key")
 
 
 @dataclass(frozen=True)
@@ -106,28 +106,26 @@ def _budgets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _crossing(parts: DataFrame, order: str) -> DataFrame:
-    """Per source, the part in which the running size reaches the remainder, and what is left."""
-    before = f"sum(size) OVER (PARTITION BY source ORDER BY {order}) - size"
-    summed = parts.selectExpr("source", order, "size", f"remainder - ({before}) AS remainder")
+def _crossing(draws: DataFrame, band: str) -> DataFrame:
+    """Per source, the band in which the running size reaches the remainder, and what is left."""
+    bands = aggregate(draws, ["source", "remainder", f"{band} AS band"], "sum(size) AS size")
+    before = "sum(size) OVER (PARTITION BY source ORDER BY band) - size"
+    summed = bands.selectExpr("source", "band", "size", f"remainder - ({before}) AS remainder")
     return summed.where("remainder > 0 AND remainder <= size")
 
 
 def _quotas(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """The budgets, each with the ``last_key`` that its remainder reaches.
 
-    The prefix sum runs over bands of keys first, and then over the one band where it crosses.
+    The prefix sum runs over wide bands of keys first, and then within the band where it crosses.
     """
     budgets = _budgets(draws, recipe)
-    banded = draws.selectExpr("*", f"floor(ln(key) * {_BANDS_PER_UNIT}) AS band")
-    bands = aggregate(banded, ["source", "band"], "sum(size) AS size")
-    last_bands = store(_crossing(_by_source(bands, budgets), "band"), "bands").selectExpr(
-        "source AS last_source", "band AS last_band", "remainder"
-    )
-    in_band = banded.join(last_bands, F.expr("source <=> last_source AND band = last_band"))
-    keys = aggregate(in_band, ["source", "remainder", "key"], "sum(size) AS size")
-    last_keys = _crossing(keys, "key").selectExpr(
-        "source", "key AS last_key", "remainder >= size / 2 AS takes_last"
+    undecided = _by_source(draws, budgets)
+    for band in _BANDS[:-1]:
+        crossing = store(_crossing(undecided, band).drop("size"), "bands")
+        undecided = _by_source(draws, crossing).where(f"{band} = band").drop("band")
+    last_keys = _crossing(undecided, _BANDS[-1]).selectExpr(
+        "source", "band AS last_key", "remainder >= size / 2 AS takes_last"
     )
     return store(_by_source(budgets, last_keys, "left"), "quotas")
 
