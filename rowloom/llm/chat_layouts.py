@@ -13,10 +13,19 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rowloom.functions.sql import literal, name_list
+from rowloom.functions.sql import literal, quoted
 from rowloom.operators.aggregates import aggregate
 
 
+def set_aside(keys: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Projections that rename key columns out of harm's way, and back.
+
+    Unlike packing them into a struct, this lets Spark keep a partitioning by the keys.
+    """
+    names = [(quoted(key), f"key{i}") for i, key in enumerate(keys)]
+    return [f"{own} AS {safe}" for own, safe in names], [f"{safe} AS {own}" for own, safe in names]
+
+
 def _string_at(value: str, path: str) -> str:
     return f"try_variant_get({value}, {literal(f'$.{path}')}, 'string')"
 
@@ -155,13 +164,14 @@ def canonical_turns(
         f"concat({', '.join(part.turns(layout.optional) for part in layout.parts)})"
         for layout in layouts
     )
+    aside, back = set_aside(keys)
     return (
-        records.selectExpr(f"struct({name_list(keys)}) AS keys", f"{record} AS record")
+        records.selectExpr(*aside, f"{record} AS record")
         .selectExpr("*", f"sort_array({_field_paths('record', depth)}) AS paths")
         .selectExpr("*", rf"sha2(array_join(sort_array({telling}), '\n'), 256) AS fingerprint")
         .selectExpr("*", f"{_lookup(_layout_names(layouts), 'fingerprint')} AS layout")
         .selectExpr("*", f"CASE layout {' '.join(mappings)} END AS turns")
-        .select("keys.*", "paths", "fingerprint", "layout", "turns")
+        .selectExpr(*back, "paths", "fingerprint", "layout", "turns")
     )
 
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowloom.functions.sql import literal, name_list
+from rowloom.functions.sql import literal
+from rowloom.llm.chat_layouts import set_aside
 from rowloom.llm.spans import running, texts_under
 
 
@@ -70,11 +71,12 @@ def format_turns(
     span = f"struct(offsets[i] + length(piece.head) AS start, offsets[i + 1] - {len(tail)} AS end)"
     texts = f"transform(pieces, piece -> concat(piece.head, piece.body, {literal(tail)}))"
     mask = f"array_compact(transform(pieces, (piece, i) -> if(piece.trained, {span}, NULL)))"
+    aside, back = set_aside(keys)
     return (
-        chats.selectExpr(f"struct({name_list(keys)}) AS keys", f"{pieces} AS pieces")
+        chats.selectExpr(*aside, f"{pieces} AS pieces")
         .selectExpr("*", f"{lengths} AS lengths")
         .selectExpr("*", f"{running('lengths')} AS offsets")
-        .selectExpr("keys.*", f"array_join({texts}, '') AS formatted", f"{mask} AS loss_mask")
+        .selectExpr(*back, f"array_join({texts}, '') AS formatted", f"{mask} AS loss_mask")
     )
 
 
@@ -89,8 +91,9 @@ def read_formatted(
         (who, what) -> struct({template.unescaped("who")} AS role,
                               {template.unescaped("what")} AS text))"""
     masked = texts_under("formatted", "loss_mask")
+    aside, back = set_aside(keys)
     return formatted.selectExpr(
-        f"struct({name_list(keys)}) AS keys",
+        *aside,
         f"{turns} AS turns",
         f"transform({masked}, said -> {template.unescaped('said')}) AS loss_texts",
-    ).select("keys.*", "turns", "loss_texts")
+    ).selectExpr(*back, "turns", "loss_texts")
