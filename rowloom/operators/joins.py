@@ -161,11 +161,11 @@ def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str)
     )
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of some keys, found without shuffling all the others.
+def screened_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of some keys, and a few others, found without a shuffle of the rows.
 
     The keys are hashed into a bitmap of bounded size, which is broadcast and tested at the scan.
-    Only rows that pass go into the exact join, so the keys need not be few enough to broadcast.
+    The more keys there are, the more other rows pass: about 4% of them at ten million keys.
     """
     values = (
         f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})"
@@ -174,8 +174,13 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     slot = f"xxhash64({', '.join(values)})"
     word, bit = f"pmod({slot} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
     bitmap = F.broadcast(aggregate(keys, [f"{word} AS _word"], f"bit_or({bit}) AS _bits"))
-    likely = rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
-    return likely.join(keys, keys.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+    return rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that have one of some keys. Only screened rows go into the join."""
+    found = screened_by_keys(rows, keys).join(keys, keys.columns, "left_semi")
+    return found.selectExpr(*map(quoted, rows.columns))
 
 
 def attach(rows: DataFrame, key: str, facts: DataFrame, how: str = "inner") -> DataFrame:
