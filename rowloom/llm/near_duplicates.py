@@ -40,7 +40,7 @@ from rowloom.llm.order_sketch import folded_words, label_occurrences, order_sket
 from rowloom.llm.steps import store
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.graphs import components, with_shared_value
-from rowloom.operators.joins import attach
+from rowloom.operators.joins import attach, screened_by_keys
 
 _BATCH_BYTES = 2**19
 # A text weighs on its block like this many more k-mers, which bounds the number of short ones.
@@ -100,7 +100,8 @@ def _candidates(texts: DataFrame, originals: DataFrame, likeness: Likeness) -> D
     shared = with_shared_value(sketches, "sketch")
     groups = aggregate(shared, ["node"], "collect_set(lowest) AS leaders")
     wanted = store(groups.join(originals.select("node", "version"), "node"), "groups")
-    fetched = texts.join(wanted, ["node", "version"]).select("node", "version", "leaders", "text")
+    likely = screened_by_keys(texts, wanted.select("node"))
+    fetched = likely.join(wanted, ["node", "version"]).select("node", "version", "leaders", "text")
     schema = "node BIGINT, version BIGINT, leaders ARRAY<BIGINT>, length BIGINT, kmers BINARY"
     spell_out = partial(_spell_out, k=likeness.words_per_kmer)
     return store(fetched.mapInArrow(spell_out, schema), "candidates")
