@@ -23,11 +23,13 @@ WORDS_OUTSIDE_REPEATS_SQL = r"""
     ), windows AS (
         SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING)
     ), counted AS (
         SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
     ), marked AS (
-        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS cut
+        SELECT *,
+            bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS cut
         FROM counted
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,

@@ -31,7 +31,7 @@ def edited(rng, words, edits, vocabulary=5000):
 
 @pytest.fixture(scope="module")
 def corpus():
-    """A crowd around the threshold, a chain, a shared passage and pairs, with their true classes."""
+    """A crowd around the threshold, a chain, a shared passage and pairs, with true classes."""
     rng = random.Random(11)
     centre, passage, texts = prose(rng, 70), prose(rng, 45), [prose(rng, 60)]
     for _ in range(12):

@@ -56,7 +56,7 @@ def test_certain_spans_equal_plain_regular_expressions(spark, rng, tmp_path, sam
 
 def test_votes_add_spans_and_masking_leaves_the_rest(spark, untrained):
     masked = {
-        "\ufeff😀 Dear Maria Silva, write to m@x.org\ufeff": "\ufeff😀 Dear [NAME], write to [EMAIL]\ufeff",
+        "\ufeff😀 Dear Maria Silva, m@x.org\ufeff": "\ufeff😀 Dear [NAME], [EMAIL]\ufeff",
         f'api_key = "{"0f" * 20}"': 'api_key = "[SECRET]"',
         "My SSN is 000-12-3456.": "My SSN is [NUMBER].",
         "Who lives at 12 Invented Street now?": "Who lives at [ADDRESS] now?",

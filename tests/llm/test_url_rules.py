@@ -26,7 +26,8 @@ def test_site_rules_come_first_and_the_longest_wins(spark):
         "://org/fr/" + "a/" * 300_000: ("org", "/fr/" + "a/" * 300_000, "allow", "org/fr/"),
         **dict.fromkeys([None, "", "example.net/"], ("", "", "allow", None)),
     }
-    pages = with_clashing_columns(frame(spark, [(n, u) for u in cases for n in (1, 1, None)], PAGES))
+    rows = [(n, url) for url in cases for n in (1, 1, None)]
+    pages = with_clashing_columns(frame(spark, rows, PAGES))
     index = index_rules(crawl_rules(spark), pages)
     judged = judge_urls(pages, index).drop("pattern_rule")
     assert bag(judged) == bag((n, *result) for result in cases.values() for n in (1, 1, None))
