@@ -28,8 +28,8 @@ def read_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
     begin, such marks are dropped at the start of every line.
     """
     lines = spark.read.schema("line STRING").text(export_path(folder, table))
-    unmarked = r"regexp_replace(line, '^﻿+', '')"
-    return lines.selectExpr(rf"if(startswith(line, '﻿'), {unmarked}, line) AS line")
+    unmarked = r"regexp_replace(line, '^\ufeff+', '')"
+    return lines.selectExpr(rf"if(startswith(line, '\ufeff'), {unmarked}, line) AS line")
 
 
 def write_lines(lines: DataFrame, folder: str, table: str) -> None:

@@ -133,7 +133,8 @@ def test_an_id_that_repeats_on_both_sides_is_written_by_many_tasks(spark, folder
 
 
 def test_a_keyed_load_discovers_its_fields(spark, folder):
-    (folder / "pessoa.json").write_text('{"ID":"a","id":1,"city":1}\n{"ID":"b","id":"2"}\n{"ID":"c"}')
+    lines = ['{"ID":"a","id":1,"city":1}', '{"ID":"b","id":"2"}', '{"ID":"c"}']
+    (folder / "pessoa.json").write_text("\n".join(lines))
     table = Loader(spark, folder).table("pessoa", None, "id", [CITY_NAMES], key_status=True)
     assert bag(table.select("pessoa_id", "key_status", "pessoa_ID_2", "pessoa_city")) == bag(
         [(1, "ok", "a", "Lima"), (None, "bad", "b", None), (None, "missing", "c", None)]

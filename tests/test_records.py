@@ -147,7 +147,7 @@ def test_a_negative_zero_keeps_its_sign(spark):
 
 
 def test_a_byte_order_mark_counts_the_same_on_every_line(spark, tmp_path):
-    (tmp_path / "t.json").write_bytes('﻿{"id":1}\n'.encode() * 2)
+    (tmp_path / "t.json").write_bytes('\ufeff{"id":1}\n'.encode() * 2)
     assert bag(read_lines(spark, tmp_path, "t")) == {('{"id":1}',): 2}
 
 
