@@ -161,11 +161,11 @@ def _on_grid(rows: DataFrame, key: str, grids: DataFrame, own: str, other: str)
     )
 
 
-def screened_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that have one of some keys, and a few others, found without a shuffle of the rows.
+def parted_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of some keys and those that surely do not, without a shuffle.
 
     The keys are hashed into a bitmap of bounded size, which is broadcast and tested at the scan.
-    The more keys there are, the more other rows pass: about 4% of them at ten million keys.
+    The more keys there are, the more other rows are in doubt: about 4% at ten million keys.
     """
     values = (
         f"CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})"
@@ -174,7 +174,13 @@ def screened_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     slot = f"xxhash64({', '.join(values)})"
     word, bit = f"pmod({slot} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
     bitmap = F.broadcast(aggregate(keys, [f"{word} AS _word"], f"bit_or({bit}) AS _bits"))
-    return rows.join(bitmap, F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
+    is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def screened_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of some keys, and the few others that the bitmap leaves in doubt."""
+    return parted_by_keys(rows, keys)[0]
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,9 +3,17 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
-from rowloom.operators.joins import inner_join, join_increment, key_by
+from rowloom.operators.joins import inner_join, join_increment, key_by, parted_by_keys
 from rowloom.session import using_settings
-from tests.support import SHUFFLED, SKEW_SENSITIVE, bag, final_plan, frame, largest_partition
+from tests.support import (
+    SHUFFLED,
+    SKEW_SENSITIVE,
+    bag,
+    final_plan,
+    frame,
+    largest_partition,
+    largest_shuffle,
+)
 
 LEFT = [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")]
 RIGHT = [(1, "x"), (1, "y"), (2, None), (4, "z"), (None, "w")]
@@ -71,3 +79,12 @@ def test_an_increment_adds_exactly_the_missing_pairs(spark):
     right = [frame(spark, rows, "r BIGINT, b STRING") for rows in (RIGHT[::2], RIGHT[1::2])]
     added = bag(join_increment(left, right, "l", "r"))
     assert all_pairs(LEFT[::2], RIGHT[::2]) + added == all_pairs(LEFT, RIGHT)
+
+
+def test_parting_by_keys_loses_no_row_and_shuffles_none(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 5) AS k")
+    with using_settings(spark, SHUFFLED):
+        doubtful, clear = parted_by_keys(rows, spark.range(0, 20_000, 200).toDF("k"))
+        assert bag(doubtful) + bag(clear) == bag(rows)
+        assert clear.where("k % 200 = 0").isEmpty() and doubtful.count() < 110
+        assert max(map(largest_shuffle, (doubtful, clear))) <= 100
