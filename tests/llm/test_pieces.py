@@ -1,16 +1,38 @@
 import math
 import os
+import struct
 from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from rowloom.llm.corpus import PIECE_MODEL, piece_vocabulary
-from rowloom.llm.pieces import decode_pieces, encode_pieces
+from rowloom.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
 from rowloom.llm.queries import sampled_pieces
 from tests.llm.support import docs_frame, table_rows
 from tests.support import bag, frame
 
+# Kinds of piece, and the trainer setting ``byte_fallback``, in SentencePiece's protobuf format.
+NORMAL, UNKNOWN, BYTE = 1, 2, 6
+BYTE_FALLBACK = b"\x12\x03\x98\x02\x01"
+
+
+def write_unigram_model(path, probabilities, byte_fallback=True):
+    """A model file whose pieces and probabilities are made up for the test."""
+    pieces = [("<unk>", 0, UNKNOWN)]
+    pieces += [(piece, math.log(share), NORMAL) for piece, share in probabilities.items()]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_fallback]
+
+    def first_field(content):
+        return bytes([0x0A, len(content)]) + content
+
+    entries = (
+        first_field(first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in pieces
+    )
+    path.write_bytes(b"".join(entries) + BYTE_FALLBACK * byte_fallback)
+    return path
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -73,3 +95,27 @@ def test_a_sample_depends_on_id_text_and_seed_alone(spark, vocabulary, model, sa
         return sum(row.piece_ids == sampled[row.doc_id] for row in again) / len(again)
 
     assert agreement(0) == 1 and agreement(1) < 0.1
+
+
+def test_a_unigram_model_is_sampled_by_its_own_probabilities(spark, tmp_path):
+    shares = {"▁": 0.1, "a": 0.15, "b": 0.3, "▁a": 0.25, "ab": 0.18, "▁ab": 0.02}
+    path = write_unigram_model(tmp_path / "unigram.model", shares)
+    vocabulary, model = load_vocabulary(path), SentencePieceProcessor(model_file=str(path))
+    weights = {
+        tuple(model.piece_to_id(pieces)): math.prod(map(shares.get, pieces))
+        for pieces in (["▁", "a", "b"], ["▁a", "b"], ["▁", "ab"], ["▁ab"])
+    }
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'ab' AS text")
+    drawn = bag(encode_pieces(docs, vocabulary, sharpness=1).select("piece_ids"))
+    expected = {(ids,): 20_000 * weight / sum(weights.values()) for ids, weight in weights.items()}
+    assert dict(drawn) == pytest.approx(expected, abs=300)
+
+    text = "abab ba é ab"
+    likeliest = encode_pieces(docs_frame(spark, [(1, text)]), vocabulary, sharpness=200).first()
+    assert likeliest.lossless and likeliest.piece_ids == model.encode(text)
+
+
+def test_a_model_without_byte_fallback_is_refused(tmp_path):
+    path = write_unigram_model(tmp_path / "lossy.model", {"a": 0.5}, byte_fallback=False)
+    with pytest.raises(ValueError, match="no byte fallback"):
+        load_vocabulary(path)
