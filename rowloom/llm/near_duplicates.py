@@ -40,7 +40,7 @@ from rowloom.llm.order_sketch import folded_words, label_occurrences, order_sket
 from rowloom.llm.steps import store
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.graphs import components, with_shared_value
-from rowloom.operators.joins import attach, screened_by_keys
+from rowloom.operators.joins import attach, parted_by_keys, screened_by_keys
 
 _BATCH_BYTES = 2**19
 # A text weighs on its block like this many more k-mers, which bounds the number of short ones.
@@ -237,8 +237,13 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows, unchanged, that are no duplicates. Of rows with one id and text, one stays."""
-    kept = _classified(docs, likeness).where("doc_id = class_id")
+    """The rows, unchanged, that are no duplicates. Of rows with one id and text, one stays.
+
+    Only rows that may have to go are shuffled. The others pass straight through.
+    """
+    key = ["doc_id", "version"]
+    counted = aggregate(_classified(docs, likeness), [*key, "class_id"], "count(*) AS copies")
+    surplus = store(counted.where("doc_id != class_id OR copies > 1"), "surplus")
     rows = docs.where("doc_id IS NOT NULL").selectExpr(
         "struct(*) AS document",
         "bigint(doc_id) AS doc_id",
@@ -246,6 +251,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
         "string(struct(* EXCEPT (text))) AS details",
     )
     copy = "row_number() OVER (PARTITION BY doc_id, version ORDER BY details) AS copy"
-    single = rows.selectExpr("*", copy).where("copy = 1")
-    survivors = single.join(kept.select("doc_id", "version").distinct(), ["doc_id", "version"])
-    return survivors.select("document.*").union(docs.where("doc_id IS NULL"))
+    doubtful, clear = parted_by_keys(rows, surplus.select("doc_id"))
+    single = doubtful.selectExpr("*", copy).where("copy = 1")
+    survivors = single.join(surplus.where("doc_id != class_id"), key, "left_anti")
+    kept = clear.select("document.*").union(survivors.select("document.*"))
+    return kept.union(docs.where("doc_id IS NULL"))

@@ -8,8 +8,9 @@ import pytest
 from rowloom.llm import alignment
 from rowloom.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from rowloom.llm.order_sketch import folded_words, order_sketches, word_kmers
+from rowloom.session import using_settings
 from tests.llm.support import docs_frame, prose
-from tests.support import bag
+from tests.support import SHUFFLED, bag, largest_shuffle
 
 
 def edit_distance(one, other):
@@ -91,3 +92,12 @@ def test_odd_rows(spark, rng):
     assert bag(survivors.select("doc_id", "text")) == bag(kept)
     classes = near_duplicate_classes(docs.where("coalesce(doc_id, 0) < 3"))
     assert bag(classes) == {(1, 1, False): 1, (2, 1, True): 1, (None, None, False): 2}
+
+
+def test_dropping_shuffles_only_the_rows_in_doubt(spark, rng):
+    unique = [(doc_id, " ".join(prose(rng, 30))) for doc_id in range(2000)]
+    copies = [(doc_id + 2000, text + " again") for doc_id, text in unique[:20]]
+    with using_settings(spark, SHUFFLED):
+        kept = drop_near_duplicates(docs_frame(spark, unique + copies + unique[-5:]))
+        assert largest_shuffle(kept) < 30
+        assert bag(kept.select("doc_id", "text")) == bag(unique)
