@@ -1,4 +1,4 @@
-"""The table of current persons: the person export with change records laid over it.
+"""Current persons and their history: the person export with change records laid over it.
 
 An id's records count in this order: its export lines by ``line_id``, then its changes by
 ``changed_at``, null first, and ``line_id``. Each field has the last value that is not null.
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from rowloom.jobs.loader import log_faults
 from rowloom.operators.aggregates import Meter
 from rowloom.operators.changes import LatestValues
+from rowloom.operators.history import join_as_of, versions
 from rowloom.operators.records import health_counts, parse_records
-from rowloom.register import KEY, fields_of
+from rowloom.register import KEY, fields_of, keyed_records
 from rowloom.sources.scratch import materialize, scratch_scope
 from rowloom.sources.targets import Load, Target
 
@@ -59,3 +60,21 @@ def merge_changes(target: Target, lines: DataFrame) -> dict[str, int]:
     counts = meter.read()
     log_faults("pessoa_changes", counts)
     return counts
+
+
+def load_history(target: Target, person_lines: DataFrame, change_lines: DataFrame) -> None:
+    """Create or replace the table of every version of every person, with its period."""
+    needed = ("pessoa_id", "pessoa_changed_at", "is_change", "line_id", *COLUMNS)
+    exported, changed = person_records(person_lines), change_records(change_lines)
+    records = exported.select(*needed).union(changed.select(*needed))
+    with scratch_scope(target.spark):
+        target.write(versions(records, "pessoa_id", "pessoa_changed_at", COLUMNS, RECORD_ORDER))
+
+
+def load_scores_as_of(target: Target, score_lines: DataFrame, history: DataFrame) -> None:
+    """Create or replace the table of all scores, each with its person as known at the time."""
+    scores = keyed_records(score_lines, "score1", "scored_at", "score1", namespace="score1")
+    needed = ("line_id AS score1_line_id", "score1_id", "score1_scored_at", "score1_score1")
+    with scratch_scope(target.spark):
+        parsed = materialize(scores.selectExpr(*needed), "parsed")
+        target.write(join_as_of(parsed, history, "score1_id", "pessoa_id", "score1_scored_at"))

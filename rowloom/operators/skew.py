@@ -59,18 +59,14 @@ def number_in_task(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     return rows.repartition(group[0]).selectExpr("*", position)
 
 
-def number_across_tasks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], tasks: int
-) -> DataFrame:
-    """Add ``_position``, from 0 within each group, for a few groups of any size.
+def sorted_runs(rows: DataFrame, order: Sequence[str], tasks: int) -> DataFrame:
+    """Sort rows by range, and add their task as ``_run`` and a ``_serial`` that counts up in it.
 
-    The rows are sorted by range, so each task holds a run of a group. A row's position is its place
-    in its run plus the lengths of the runs before. The sorted rows are stored because Spark draws
-    new range bounds every time it evaluates a plan.
+    The sorted rows are stored because Spark draws new range bounds every time it evaluates a plan.
     """
     # The input partition comes last in the order so that even identical rows can be parted.
-    sort_key = [*map(F.expr, [*group, *order]), F.col("_origin")]
-    ranged = materialize(
+    sort_key = [*map(F.expr, order), F.col("_origin")]
+    return materialize(
         rows.selectExpr("*", "spark_partition_id() AS _origin")
         .repartitionByRange(tasks, *sort_key)
         .sortWithinPartitions(*sort_key)
@@ -81,6 +77,17 @@ def number_across_tasks(
         ),
         "ranged",
     )
+
+
+def number_across_tasks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], tasks: int
+) -> DataFrame:
+    """Add ``_position``, from 0 within each group, for a few groups of any size.
+
+    The rows are sorted by range, so each task holds a run of a group. A row's position is its place
+    in its run plus the lengths of the runs before.
+    """
+    ranged = sorted_runs(rows, [*group, *order], tasks)
     runs = aggregate(ranged, [*group, "_run"], "count(*) AS _length", "min(_serial) AS _first")
     before = f"sum(_length) OVER (PARTITION BY {', '.join(group)} ORDER BY _run) - _length"
     # Runs end only where a group or a task does, so there are fewer than groups plus tasks.

@@ -97,6 +97,20 @@ def upsert_person_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().selectExpr("pessoa_id", *persons.COLUMNS, "inserted")
 
 
+def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every person, with the period in which it held."""
+    register, target = Register(spark, data_dir), scratch_target(spark, "person-history")
+    persons.load_history(target, register.lines("pessoa"), register.lines("pessoa_changes"))
+    return target.read()
+
+
+def denormalize_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score beside its person as known then, so that no later change leaks into the past."""
+    register, target = Register(spark, data_dir), scratch_target(spark, "scores-as-of")
+    persons.load_scores_as_of(target, register.lines("score1"), person_history(spark, data_dir))
+    return target.read()
+
+
 def payments_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its account, the lender's name and the holder's record."""
     register, target = Register(spark, data_dir), scratch_target(spark, "wide-payments")

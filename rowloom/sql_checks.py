@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries return, written independently of them to check them.
 
 Each ``sql/<query>.sql`` beside the queries reads the register's tables as views. It may also use
-``pairs``, ``readings`` and the views of ``export_records.sql``, which are put in front of it.
+the shared views below and those of ``export_records.sql``, which are put in front of it.
 """
 
 import re
@@ -11,7 +11,7 @@ from string import Template
 from rowloom.register import EXPORT_FIELDS
 
 _FOLDERS = [Path(__file__).parent / package / "sql" for package in ("plans", "streaming")]
-_SHARED_VIEWS = ("pairs", "readings")
+_SHARED_VIEWS = ("pairs", "readings", "person_versions")
 _VALUES = {
     "bigint": "long_value",
     "double": "coalesce(double_value, long_value)",
