@@ -2,7 +2,8 @@
 
 The lattice has a node between any two bytes, and an edge for every piece that matches there. Where
 no edge passes over a node, what lies left and right of it is independent. The lattice is cut at
-such nodes into short *stretches*, and all stretches of a batch advance together.
+such nodes into short *stretches*, and all stretches of a batch advance together. The longest few,
+such as runs of one letter, are finished one by one, which is cheaper and gives the same pieces.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from rowloom.llm.arrays import GOLDEN, from_binary, ranges, scramble, to_binary,
 NO_PIECE = -1
 _SPACE = ord(" ")
 _WORDS_AT_ONCE = 2**18
+_FEW_STRETCHES = 8
+_BYTES_AT_ONCE = 2**13
 
 
 class PieceTrie(NamedTuple):
@@ -53,6 +56,10 @@ def _match(trie: PieceTrie, data: np.ndarray, bounds: np.ndarray) -> tuple[np.nd
     return np.stack(layers), np.flatnonzero(np.concatenate([[True], uncrossed]))
 
 
+def _in_parts(first: int, stop: int) -> list[np.ndarray]:
+    return np.split(np.arange(first, stop), range(_BYTES_AT_ONCE, stop - first, _BYTES_AT_ONCE))
+
+
 def _filter_forward(lattice: np.ndarray, cuts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each byte, the cumulative odds of the lengths of a piece that ends with it.
 
@@ -61,19 +68,43 @@ def _filter_forward(lattice: np.ndarray, cuts: np.ndarray, weights: np.ndarray)
     widest, size = lattice.shape
     log_paths = np.zeros(size + 1)
     odds = np.ones((size, widest), np.float32)
-    at, stops, step = cuts[:-1], cuts[1:], 1
-    while len(at):
-        width = min(step, widest)
+
+    def settle(at: np.ndarray, width: int) -> np.ndarray:
         scores = log_paths[at - np.arange(width)[:, None]] + weights[lattice[:width, at]]
-        top = scores.max(axis=0)
-        totals = np.exp(scores - top).cumsum(axis=0)
+        totals = np.exp(scores - scores.max(axis=0)).cumsum(axis=0)
         odds[at, :width] = (totals / totals[-1]).T
+        return scores
+
+    at, stops, step = cuts[:-1], cuts[1:], 1
+    while len(at) > _FEW_STRETCHES:
+        scores = settle(at, min(step, widest))
         going_on = np.flatnonzero(at + 1 < stops)
         at, stops, step = at[going_on] + 1, stops[going_on], step + 1
-        log_paths[at] = top[going_on] + np.log(totals[-1, going_on])
+        log_paths[at] = np.logaddexp.reduce(scores[:, going_on])
+    for first, stop in zip(at, stops):
+        for part in _in_parts(first, stop):
+            origins, edges = part[:, None] - np.arange(widest), weights[lattice[:, part].T]
+            for node, before, edge in zip(range(part[0] + 1, stop), origins, edges):
+                log_paths[node] = np.logaddexp.reduce(log_paths[before] + edge)
+            settle(part, widest)
     return odds
 
 
+def _draw_lengths(odds: np.ndarray, at: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The length of the piece that ends with each of these bytes, should a path end one there."""
+    draws = (scramble(seeds + at.view(np.uint64) * GOLDEN) >> 40).astype(np.float32) / 2**24
+    return (odds.take(at, axis=0) > draws[:, None]).argmax(axis=1) + 1
+
+
+def _walk_back(odds: np.ndarray, first: int, stop: int, seed: np.uint64) -> np.ndarray:
+    """The nodes of the path drawn through one stretch, from ``first`` to ``stop``."""
+    drawn = [_draw_lengths(odds, part, seed) for part in _in_parts(first, stop)]
+    lengths, nodes = np.concatenate(drawn).tolist(), [int(stop - first)]
+    while nodes[-1]:
+        nodes.append(nodes[-1] - lengths[nodes[-1] - 1])
+    return first + np.array(nodes[::-1])
+
+
 def _sample_words(trie: PieceTrie, words: pa.Array, seeds: np.ndarray) -> np.ndarray:
     """For each byte of the words, the sampled piece that ends with it or ``NO_PIECE``.
 
@@ -92,13 +123,15 @@ def _sample_words(trie: PieceTrie, words: pa.Array, seeds: np.ndarray) -> np.nda
     at, left = cuts[stretches + 1] - 1, np.diff(cuts)[stretches]
     slots = np.cumsum(left) - 1
     chosen = np.full(slots[-1] + 1, NO_PIECE, np.int32)
-    while len(at):
-        draws = (scramble(seeds + at.view(np.uint64) * GOLDEN) >> 40).astype(np.float32) / 2**24
-        lengths = (odds.take(at, axis=0) > draws[:, None]).argmax(axis=1) + 1
+    while len(at) > _FEW_STRETCHES:
+        lengths = _draw_lengths(odds, at, seeds)
         chosen[slots] = lattice[lengths - 1, at]
         going_on = np.flatnonzero(left > lengths)
         at, left, slots = ((values - lengths)[going_on] for values in (at, left, slots))
         seeds = seeds[going_on]
+    for stop, size, slot, seed in zip(at + 1, left, slots, seeds):
+        nodes = _walk_back(odds, stop - size, stop, seed)
+        chosen[slot - stop + nodes[1:]] = lattice[np.diff(nodes) - 1, nodes[1:] - 1]
     return chosen
 
 

@@ -3,11 +3,14 @@ import os
 import struct
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from rowloom.llm import piece_lattice
 from rowloom.llm.corpus import PIECE_MODEL, piece_vocabulary
-from rowloom.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from rowloom.llm.pieces import _trie, decode_pieces, encode_pieces, load_vocabulary
 from rowloom.llm.queries import sampled_pieces
 from tests.llm.support import docs_frame, table_rows
 from tests.support import bag, frame
@@ -57,6 +60,19 @@ def test_decoding_is_lossless(spark, vocabulary, model, rng):
     encoded.unpersist()
 
 
+def test_long_runs_give_the_same_pieces_alone_as_together(monkeypatch, vocabulary, rng):
+    texts = ["a" * 900, " " * 700 + "x", "ha" * 400, "-" * 333, "-" * 333, "", "b", "梦😀 the end"]
+    texts += ["".join(rng.choices("ea ", k=rng.randrange(200))) for _ in range(50)]
+    trie, column = _trie(vocabulary, 0.5), pa.array(texts, pa.binary())
+    monkeypatch.setattr(piece_lattice, "_BYTES_AT_ONCE", 50)
+
+    def sampled(few_stretches):
+        monkeypatch.setattr(piece_lattice, "_FEW_STRETCHES", few_stretches)
+        return piece_lattice.sample_pieces(trie, column, np.arange(len(texts))).to_pylist()
+
+    assert sampled(0) == sampled(3) == sampled(10**6)
+
+
 def test_unknown_ids_decode_to_nothing(spark, vocabulary, model):
     ids = [1, model.piece_to_id("▁the"), None, -5, 10**6, model.piece_to_id("<0xFF>"), 2]
     rows = frame(spark, [(1, ids)], "doc_id BIGINT, piece_ids ARRAY<INT>")
