@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowloom.functions.sql import quoted
-from rowloom.llm.arrays import GOLDEN, list_bounds, owners, text_batches, text_slices, to_lists
+from rowloom.llm.arrays import (
+    GOLDEN,
+    from_binary,
+    owners,
+    text_batches,
+    text_slices,
+    to_binary,
+    to_lists,
+)
 from rowloom.llm.logistic import Cells, dense_cells, fit_logistic, sigmoid
 from rowloom.llm.steps import store
 from rowloom.llm.words import byte_class, find_words, hash_words
@@ -33,6 +41,8 @@ _LETTERS = byte_class(lambda byte: byte.isalnum() or not byte.isascii())
 _SYMBOLS = byte_class(lambda byte: byte.isascii() and not (byte.isalnum() or byte.isspace()))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN\p{So}]"
 _STEM_BYTES = 5
+# The usual k1 of BM25: the most that all further uses of a feature add to its first.
+_SATURATION = 1.2
 _BATCH_BYTES = 2**20
 
 
@@ -63,10 +73,9 @@ class Chain(NamedTuple):
 
 
 class _Examples(NamedTuple):
-    """Example ``rows[i]`` has feature ``columns[i]``, and ``earlier`` has its probabilities."""
+    """The ``features`` of the examples, and their probabilities of the ``earlier`` categories."""
 
-    rows: np.ndarray
-    columns: np.ndarray
+    features: Cells
     earlier: np.ndarray
     folds: np.ndarray
 
@@ -83,20 +92,23 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, hashes.view(np.int64)
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and a position in ``features``, ordered by row."""
+def _strengths(texts: pa.Array, features: np.ndarray) -> Cells:
+    """How strongly each text has each of the ``features``, ordered by row.
+
+    One use counts 1 and further uses ever less, so that length alone cannot make a text toxic.
+    """
     rows, hashes = _features(texts)
     columns = pc.index_in(hashes, value_set=pa.array(features)).fill_null(-1).to_numpy()
-    pairs = np.sort((rows << 32 | columns)[columns >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs.astype(np.int32)
+    pairs, uses = np.unique((rows << 32 | columns)[columns >= 0], return_counts=True)
+    strengths = uses * (1 + _SATURATION) / (uses + _SATURATION)
+    return Cells(pairs >> 32, pairs.astype(np.int32), strengths.astype(np.float16))
 
 
 def _predict(chain: Chain, texts: pa.Array) -> np.ndarray:
-    rows, columns = _present(texts, chain.features)
+    rows, columns, strengths = _strengths(texts, chain.features)
     probabilities = np.zeros((len(texts), len(chain.categories)))
     for link, bias in enumerate(chain.biases):
-        from_text = np.bincount(rows, chain.feature_weights[link, columns], len(texts))
+        from_text = np.bincount(rows, chain.feature_weights[link, columns] * strengths, len(texts))
         from_earlier = (probabilities * chain.chain_weights[link]).sum(axis=1)
         probabilities[:, link] = sigmoid(bias + from_text + from_earlier)
     return probabilities
@@ -125,16 +137,20 @@ def _commonest_features(sample: DataFrame, limit: int) -> np.ndarray:
 
 
 def _training_table(sample: DataFrame, features: np.ndarray, folds: int) -> pa.Table:
-    """Each example's ``targets``, ``fold`` and feature ``columns``. Copies share a fold."""
+    """Each example's ``targets``, ``fold``, ``columns`` and ``strengths``. Copies share a fold."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            rows, columns = _present(batch["text"], features)
-            lists = to_lists(columns, np.searchsorted(rows, np.arange(len(batch) + 1)))
-            yield batch.drop_columns("text").append_column("columns", lists)
+            rows, columns, strengths = _strengths(batch["text"], features)
+            bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+            yield (
+                batch.drop_columns("text")
+                .append_column("columns", to_binary(columns, bounds))
+                .append_column("strengths", to_binary(strengths, bounds))
+            )
 
     folded = sample.selectExpr("*", f"pmod(xxhash64(text), {folds}) AS fold")
-    schema = folded.drop("text").withColumn("columns", F.lit(None).cast("array<int>")).schema
+    schema = folded.drop("text").selectExpr("*", "X'' AS columns", "X'' AS strengths").schema
     return folded.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
 
 
@@ -160,14 +176,15 @@ def _fit_link(
     The weights are the bias, those of the earlier probabilities and those of the features.
     Scaling features by their log ratio makes the penalty lightest on the most telling ones.
     """
-    rows, columns, earlier, _ = examples
+    (rows, columns, strengths), earlier, _ = examples
     classes = np.stack([targets == 0, targets == 1])
     sizes = classes.sum(axis=1)
     hits = np.stack([np.bincount(columns[c[rows]], None, training.max_features) for c in classes])
     ratios = _telling_features(hits, sizes, training.min_evidence)
     dense = np.column_stack([np.ones(len(targets)), earlier])
     used = (ratios > 0)[columns]
-    sparse = Cells(rows[used], columns[used] + dense.shape[1], ratios[columns[used]])
+    values = ratios[columns[used]] * strengths[used]
+    sparse = Cells(rows[used], columns[used] + dense.shape[1], values)
     cells = Cells(*map(np.concatenate, zip(dense_cells(dense), sparse)))
     scales = np.concatenate([np.ones(dense.shape[1]), ratios])
     prior = np.zeros(len(scales))
@@ -195,9 +212,11 @@ def fit_chain(
     sample = _sample(docs, labels, categories, training.max_examples)
     features = _commonest_features(sample, training.max_features)
     table, links = _training_table(sample, features, training.folds), len(categories)
+    columns, bounds = from_binary(table["columns"], np.int32)
+    strengths, _ = from_binary(table["strengths"], np.float16)
+    table = table.select(["targets", "fold"])
     examples = _Examples(
-        rows=owners(list_bounds(table["columns"])).astype(np.int32),
-        columns=pc.list_flatten(table["columns"]).to_numpy(),
+        features=Cells(owners(bounds).astype(np.int32), columns, strengths),
         earlier=np.zeros((len(table), links)),
         folds=table["fold"].to_numpy(),
     )

@@ -4,6 +4,7 @@ import numpy as np
 
 from rowloom.llm import toxicity
 from rowloom.llm.corpus import corpus_table, toxicity_chain
+from rowloom.llm.logistic import Cells
 from rowloom.llm.toxicity import Training, drop_toxic, fit_chain, score_toxicity
 from tests.llm.support import docs_frame, prose
 from tests.support import bag, frame
@@ -31,6 +32,13 @@ def test_odd_rows_are_scored_one_by_one_and_in_full(spark, labelled_corpus, rng)
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_a_repeated_insult_weighs_more_than_a_single_one(spark, labelled_corpus):
+    docs = docs_frame(spark, [(uses, "w1 " + "dolt " * uses) for uses in (0, 1, 4)])
+    scores = score_toxicity(docs, toxicity_chain(spark, labelled_corpus)).orderBy("doc_id")
+    never, once, often = (row.toxic_probability for row in scores.collect())
+    assert never < once < often
+
+
 def test_a_later_category_learns_from_an_earlier_one(spark):
     docs = docs_frame(spark, [(n, f"w{n} " + "dolt" * (n % 2)) for n in range(300)])
     rows = [(n, n % 2, 1 - n % 2, 0) for n in range(300)]
@@ -47,6 +55,7 @@ def test_out_of_fold_predictions_ignore_the_labels_of_their_own_fold():
     folds = np.arange(200) % 4
     targets = (np.arange(200) < 100).astype(float)
     # Each fold's positive examples have a feature of their own, so memorizing it is all there is.
-    examples = toxicity._Examples(np.arange(100), folds[:100], np.zeros((200, 1)), folds)
+    features = Cells(np.arange(100), folds[:100], np.ones(100))
+    examples = toxicity._Examples(features, np.zeros((200, 1)), folds)
     assert np.ptp(toxicity._fit_link(examples, targets, Training())[1]) > 0.9
     assert np.ptp(toxicity._out_of_fold(examples, targets, Training())) < 1e-3
