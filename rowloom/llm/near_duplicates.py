@@ -37,7 +37,7 @@ from rowloom.llm.arrays import (
     to_lists,
 )
 from rowloom.llm.order_sketch import folded_words, label_occurrences, order_sketches, word_kmers
-from rowloom.llm.steps import store
+from rowloom.llm.steps import bound_arrow_batches, store
 from rowloom.operators.aggregates import aggregate
 from rowloom.operators.graphs import components, with_shared_value
 from rowloom.operators.joins import attach, parted_by_keys, screened_by_keys
@@ -214,6 +214,7 @@ def _classes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``doc_id``, ``version`` and ``class_id`` for each row that has an id."""
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").selectExpr(
         "bigint(doc_id) AS node", _VERSION, "make_valid_utf8(text) AS text"
     )

@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from rowloom.llm.arrays import from_binary, list_bounds, text_batches, to_binary
 from rowloom.llm.piece_lattice import NO_PIECE, PieceTrie, sample_pieces
+from rowloom.llm.steps import bound_arrow_batches
 
 _SPACE_MARK = "▁"
 _BATCH_BYTES = 3 * 2**19
@@ -130,6 +131,7 @@ def encode_pieces(
                 }
             )
 
+    bound_arrow_batches(docs.sparkSession)
     seeded = docs.selectExpr("doc_id", "text", f"xxhash64({int(seed)}L, doc_id) AS seed")
     columns = "piece_ids ARRAY<INT>, n_pieces BIGINT, lossless BOOLEAN"
     return seeded.mapInArrow(encode, _after_id(seeded, columns))
@@ -144,6 +146,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             spelled = _spell(surfaces, batch["piece_ids"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "spelled": spelled})
 
+    bound_arrow_batches(encoded.sparkSession)
     rows = encoded.select("doc_id", "piece_ids")
     decoded = rows.mapInArrow(decode, _after_id(rows, "spelled BINARY"))
     return decoded.selectExpr("doc_id", "make_valid_utf8(string(spelled)) AS text")

@@ -1,11 +1,13 @@
-"""Stored steps of jobs that shuffle a corpus more than once."""
+"""Keep the disk and the memory that a step over a corpus needs small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rowloom.session import using_settings
 from rowloom.sources.scratch import materialize
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 2**22
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -15,3 +17,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """
     with using_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows, label)
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few MB at a time, unless the session has chosen a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, where Spark cannot spill them.
+    The setting stays in the session, since a frame is run after its operator has returned.
+    """
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, str(TEXT_BATCH_BYTES))

@@ -33,7 +33,7 @@ from rowloom.llm.arrays import (
     to_lists,
 )
 from rowloom.llm.logistic import Cells, dense_cells, fit_logistic, sigmoid
-from rowloom.llm.steps import store
+from rowloom.llm.steps import bound_arrow_batches, store
 from rowloom.llm.words import byte_class, find_words, hash_words
 from rowloom.operators.aggregates import aggregate
 
@@ -209,6 +209,7 @@ def fit_chain(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], training: Training = Training()
 ) -> Chain:
     """Learn ``categories``, in this order, from the 0/1 or boolean columns of ``labels``."""
+    bound_arrow_batches(docs.sparkSession)
     sample = _sample(docs, labels, categories, training.max_examples)
     features = _commonest_features(sample, training.max_features)
     table, links = _training_table(sample, features, training.folds), len(categories)
@@ -250,6 +251,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
     The last category of the chain, which has seen all the others, decides on ``is_toxic``.
     """
+    bound_arrow_batches(docs.sparkSession)
     probabilities = _probabilities(chain)
     return docs.select(
         "doc_id",
@@ -260,4 +262,5 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
 
 def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that :func:`score_toxicity` does not call toxic."""
+    bound_arrow_batches(docs.sparkSession)
     return docs.where(_probabilities(chain)[chain.categories[-1]] < threshold)
