@@ -30,6 +30,13 @@ def _string_at(value: str, path: str) -> str:
     return f"try_variant_get({value}, {literal(f'$.{path}')}, 'string')"
 
 
+def _message_at(value: str, path: str) -> str:
+    pieces = f"try_variant_get({value}, {literal(f'$.{path}')}, 'array<variant>')"
+    piece = f"coalesce({_string_at('piece', 'text')}, try_cast(piece AS STRING))"
+    lines = rf"array_join(transform({pieces}, piece -> {piece}), '\n')"
+    return f"coalesce({lines}, {_string_at(value, path)})"
+
+
 def _turn(role: str, text: str) -> str:
     return f"named_struct('role', coalesce({role}, ''), 'text', coalesce({text}, ''))"
 
@@ -58,7 +65,11 @@ class OneTurn:
 
 @dataclass(frozen=True)
 class TurnList:
-    """A list at ``path`` of objects with a ``role`` and a ``text`` field. Roles may be renamed."""
+    """A list at ``path`` of objects with a ``role`` and a ``text`` field. Roles may be renamed.
+
+    A text may be a list of pieces, such as ``[{"type": "text", "text": "Hi"}]``, which become its
+    lines. A piece without a text stays as JSON, and a null piece is left out.
+    """
 
     path: str
     role: str
@@ -74,7 +85,7 @@ class TurnList:
         """An array of the turns, in the order of the list."""
         items = f"try_variant_get(record, {literal(f'$.{self.path}')}, 'array<variant>')"
         role = _string_at("item", self.role)
-        turn = _turn(f"nvl({_lookup(self.renamed, role)}, {role})", _string_at("item", self.text))
+        turn = _turn(f"nvl({_lookup(self.renamed, role)}, {role})", _message_at("item", self.text))
         return f"coalesce(transform({items}, item -> {turn}), array())"
 
 
@@ -151,8 +162,8 @@ def canonical_turns(
 
     The ``record`` column is JSON text, a variant or a struct. A record that is null, malformed or
     of no known layout keeps its row, with a null layout and null turns; its ``paths`` show what
-    to declare. A null role or text is empty, and one that is no string is taken as JSON text.
-    Rows are converted one by one, so repeated rows repeat.
+    to declare. A null role or text is empty, and one that is no string is taken as JSON text, but
+    see :class:`TurnList` for lists. Rows are converted one by one, so repeated rows repeat.
     """
     as_variant = {T.StringType: "try_parse_json(record)", T.StructType: "to_variant_object(record)"}
     record = as_variant.get(type(records.schema["record"].dataType), "record")

@@ -37,6 +37,19 @@ def test_the_fingerprint_selects_a_layout(spark):
     assert bag(converted.select("id", "layout", "turns")) == bag(expected)
 
 
+def test_a_message_may_come_in_pieces(spark):
+    cases = [
+        ([{"type": "text", "text": "a"}, None, "b", {"text": ""}], "a\nb\n"),
+        ([{"type": "image"}, {"type": "text", "text": "c"}], '{"type":"image"}\nc'),
+        ([], ""),
+        ('["only a string"]', '["only a string"]'),
+    ]
+    texts = [json.dumps({"messages": [{"role": "user", "content": said}]}) for said, _ in cases]
+    converted = canonical_turns(frame(spark, enumerate(texts), "id INT, record STRING"), ["id"])
+    expected = [(n, [("user", text)]) for n, (_, text) in enumerate(cases)]
+    assert bag(converted.select("id", "turns")) == bag(expected)
+
+
 def test_a_deeper_layout_takes_one_declaration(spark):
     layout = Layout("log", [TurnList("data.log", "by", "body.text", {"bot": "assistant"})])
     record = {"data": {"log": [{"by": "bot", "body": {"text": "a"}}]}}
