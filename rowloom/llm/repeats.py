@@ -38,7 +38,7 @@ from rowloom.llm.arrays import (
     to_binary,
     to_lists,
 )
-from rowloom.llm.steps import store
+from rowloom.llm.steps import bound_arrow_batches, store
 from rowloom.llm.words import find_words, hash_words, rabin_karp, window_starts
 
 # Arbitrary odd numbers.
@@ -77,11 +77,21 @@ def _count(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new[:-1]], repeats
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Whole texts in full chunks, however small the batches, so that packets stay few."""
+    unfinished = []
+    for batch in batches:
+        chunks = list(text_batches([pa.concat_batches([*unfinished, batch])], chunk_bytes))
+        yield from chunks[:-1]
+        unfinished = chunks[-1:]
+    yield from unfinished
+
+
 def _send_windows(
     batches: Iterator[pa.RecordBatch], width: int, buckets: int, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     first_chunk = TaskContext.get().partitionId() << 32
-    for chunk, batch in enumerate(text_batches(batches, chunk_bytes), first_chunk):
+    for chunk, batch in enumerate(_chunks(batches, chunk_bytes), first_chunk):
         words = find_words(batch["text"])
         symbols = hash_words(words)
         places = window_starts(words.bounds, width)[0].astype(np.uint32)
@@ -141,8 +151,10 @@ def _repeated_intervals(keyed: DataFrame, width: int, chunk_bytes: int) -> DataF
     buckets = math.ceil(total_bytes / chunk_bytes)
     send = partial(_send_windows, width=width, buckets=buckets, chunk_bytes=chunk_bytes)
     packet = from_arrow_schema(_PACKET)
+    # Fewer bytes cannot spell a window, and any number of such texts would fit in one chunk.
+    windowed = keyed.where(f"octet_length(text) >= {2 * width - 1}")
     # Sorting makes a retried task cut the same chunks, in whatever order its rows arrive.
-    ordered = keyed.select("row_key", "text").sortWithinPartitions("row_key")
+    ordered = windowed.select("row_key", "text").sortWithinPartitions("row_key")
     replies = ordered.mapInArrow(send, packet).groupBy("bucket").applyInArrow(_count_bucket, packet)
     intervals = replies.groupBy("chunk").applyInArrow(merge, f"row_key BINARY, {_REMOVED}")
     return store(intervals.distinct(), "repeats")
@@ -182,6 +194,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, chunk_bytes: int = 2**23) -
     """
     if width < 1:
         raise ValueError("width must be at least 1")
+    bound_arrow_batches(docs.sparkSession)
     keyed = docs.selectExpr("doc_id", "text", _ROW_KEY)
     marked = keyed.join(_repeated_intervals(keyed, width, chunk_bytes), "row_key", "left")
     columns = f"text STRING, n_words BIGINT, n_removed BIGINT, {_REMOVED}"

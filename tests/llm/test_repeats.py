@@ -2,9 +2,10 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
-from rowloom.llm.repeats import remove_repeats
+from rowloom.llm.repeats import _chunks, remove_repeats
 from tests.llm.support import docs_frame, prose
 from tests.support import bag
 
@@ -47,3 +48,16 @@ def test_a_hot_passage_and_the_far_end_of_a_long_text(spark, rng):
         (400_035, ((400_000, 400_035),)): 1,
         (34, ()): 1,
     }
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 100])
+def test_chunks_do_not_depend_on_the_size_of_batches(batch_rows):
+    texts = pa.table({"text": ["aa", "b", "cc", "d" * 9, "e", "ff", "gg", "h"]})
+    chunks = [chunk["text"].to_pylist() for chunk in _chunks(texts.to_batches(batch_rows), 5)]
+    assert chunks == [["aa", "b", "cc"], ["d" * 9], ["e", "ff", "gg"], ["h"]]
+
+
+def test_the_shortest_text_that_holds_a_window_is_cut(spark):
+    docs = docs_frame(spark, enumerate(["a b c", "a b c", "a bc", "a bc"]))
+    cut = remove_repeats(docs, width=3).select("doc_id", "n_removed")
+    assert dict(cut.collect()) == {0: 3, 1: 3, 2: 0, 3: 0}
